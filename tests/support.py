@@ -1,13 +1,48 @@
-"""Helpers that the tests share: DuckDB over a data folder, and comparison of results."""
+"""Helpers that the tests share: running small inputs, DuckDB, and comparison of results."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string"
+) -> list:
+    """The result of a column function for each value, with structs as dicts."""
+    frame = spark.createDataFrame(pa.table({"value": values}), f"value {kind}")
+    return frame.select(function(F.col("value")).alias("result")).toArrow()["result"].to_pylist()
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def accuracy_of(scored: DataFrame) -> float:
+    rows = scored.where("label IN (0, 1)").collect()
+    return sum((row.score > 0.5) == (row.label == 1) for row in rows) / len(rows)
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
@@ -42,10 +77,11 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    return f"{_type_name(kind.value_type)}[]" if pa.types.is_list(kind) else str(kind)
 
 
 def _has_floats(kind: pa.DataType) -> bool:

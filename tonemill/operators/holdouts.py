@@ -9,7 +9,7 @@ from math import floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.operators.joins import join_many_to_one
+from tonemill.operators.joins import fits_broadcast
 from tonemill.operators.ordering import top_k, with_position
 from tonemill.storage import checkpoint
 
@@ -53,12 +53,9 @@ def rows_at(df: DataFrame, positions: Sequence[int], key: str, group: str) -> Da
     Only keys are ranked. The range of those chosen then prunes the scan for the other columns.
     """
     ranked = top_k(df.select(group, key), max(positions, default=0) + 1, [key], [group])
-    chosen = checkpoint(
-        ranked.select(F.struct(group, key).alias("_id"), (F.col("rank") - 1).alias("pos")).where(
-            F.col("pos").isin(*positions)
-        )
-    )
-    low, high = chosen.agg(F.min(f"_id.{key}"), F.max(f"_id.{key}")).first()
+    placed = ranked.select(group, key, (F.col("rank") - 1).cast("bigint").alias("pos"))
+    chosen = checkpoint(placed.where(F.col("pos").isin(*positions)))
+    low, high = chosen.agg(F.min(key), F.max(key)).first()
     nearby = df.where(F.col(key).between(F.lit(low), F.lit(high)))
-    rows = join_many_to_one(nearby.withColumn("_id", F.struct(group, key)), chosen, "_id")
-    return rows.select(*df.columns, F.col("pos").cast("bigint"))
+    rows = nearby.join(F.broadcast(chosen) if fits_broadcast(chosen) else chosen, [group, key])
+    return rows.select(*df.columns, "pos")

@@ -27,6 +27,9 @@ def write_feature_lines(docs: DataFrame, path: str, divide_by: str) -> None:
 def read_lines(spark: SparkSession, path: str, divide_by: str) -> DataFrame:
     """Every raw ``line`` with the name of its folder."""
     rows = spark.read.schema(f"value string, {divide_by} string").text(path)
+    if not rows.inputFiles():
+        # Without any folder, the text source would look for the second column in the lines.
+        rows = spark.createDataFrame([], rows.schema)
     return rows.select(divide_by, F.col("value").alias("line"))
 
 
