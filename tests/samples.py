@@ -44,7 +44,7 @@ ODD_TEXTS = [
     "the a br AND",
     "  Great   FILM\tgreat\r\ncast ",
     "don't shouldn't've he'dn't it's 's n't 'tis actors' well-made -x a--b x-n't",
-    "café café no break ＯＫ 👍 ￭ it’s ½ 𝒜𝒷",
+    "café cafe\u0301 no\u00a0break ＯＫ 👍 ￭ it’s ½ 𝒜𝒷",
     'say "so", then \\"so\\" <br /><br />1,000 80s 1987',
     "films film's FILMS boss bosses s ss lens the's __",
     "<INTERCEPT> <START> <unk> null nan",
@@ -137,16 +137,17 @@ def _odd_csv_records() -> list[tuple]:
     records = [None, "", ",reviews,labels", "7,reviews,labels", '"index","reviews","labels"']
     records += ["1,first,0", "1,corrected,1", "1,bad correction,2", "01,zeros,0", "2,,1", '3,"",0']
     records += ['4,"a, ""b""\r\nc\\",1', '"5"," x ","1"', '6,"open,1', '7,"a"b,1', '8,a"b,1']
-    records += ["9,few", "10,too,many,1", "r11,x,1", " 12,x,1", "13,x,1 ", "14,x,", ",,", "15,x,1\n"]
+    records += ["9,few", "10,too,many,1", "r11,x,1", " 12,x,1", "13,x,1 ", "14,x,"]
+    records += [",,", "15,x,1\n"]
     records += ["9" * 18 + ",x,1", "9" * 19 + ",x,1", "١,x,1", '16,"' + 'q""' * 20_000 + '",1']
     rows = [(split, record) for split in ("train", "test") for record in records]
     return [(2 * key, *row) for key, row in enumerate(rows)][::-1]
 
 
 def _odd_label_lines() -> list[tuple]:
-    lines = [None, "", " \t", "great film", "__LABEL__1 x", "__label__2 x", "__label__", "__label__1"]
+    lines = [None, "", " \t", "great film", "__LABEL__1 x", "__label__2 x", "__label__"]
     lines += ["  __label__0\tDull  dull __label__1\r", "__label__1 twice twice", "__label__01 dull"]
-    rows = [("train", line) for line in lines + ["__label__1 once dull"]]
+    rows = [("train", line) for line in lines + ["__label__1", "__label__1 once dull"]]
     rows += [("validation", line) for line in lines + ["__label__0 new new once"]]
     return [(key, *row) for key, row in enumerate(rows)]
 
@@ -157,12 +158,13 @@ def _odd_feature_rows() -> list[tuple]:
     lines = [f"{key % 2},{number_row(cell)}" for key, cell in enumerate(cells)]
     lines += [None, "", "1", f"2,{number_row()}", f"1.0,{number_row()}", f"1,{number_row()}\n"]
     lines += [f"1,{number_row(width=499)}", f"1,{number_row(width=501)}", f"x,{number_row('nan')}"]
-    return [(key, "validation" if key % 3 == 0 else "train", line) for key, line in enumerate(lines)]
+    return [(key, "train" if key % 3 else "validation", line) for key, line in enumerate(lines)]
 
 
 def _odd_requests() -> list[tuple]:
     texts = [text for text in ODD_TEXTS if text is not None]
-    bodies = [json.dumps({"instances": texts}), '{ "k": {"instances": 1},\n"instances": ["great"] } ']
+    bodies = [json.dumps({"instances": texts})]
+    bodies += ['{ "k": {"instances": 1},\n"instances": ["great"] } ']
     bodies += [None, "", "null", '["great"]', '{"instances": []}', '{"instances": "great"}']
     bodies += ['{"instances": ["great", null]}', '{"instances": ["great", 1]}', '{"inputs": ["a"]}']
     bodies += ['{"instances": ["great"', '{"instances": ["great"]} x', "{'instances': ['great']}"]
@@ -171,7 +173,8 @@ def _odd_requests() -> list[tuple]:
     bodies = [number_row(1), f"\n{number_row('1e-3')}\n\n{number_row(-2)}\n", None, "", "\n"]
     bodies += [f"{number_row()}\n{number_row('nan')}", number_row(width=499), f"{number_row()}\r\n"]
     rows += [("text/csv", body) for body in bodies]
-    rows += [(kind, '{"instances": ["great"]}') for kind in (None, "text/plain", "APPLICATION/JSON")]
+    wrong_types = (None, "text/plain", "APPLICATION/JSON")
+    rows += [(kind, '{"instances": ["great"]}') for kind in wrong_types]
     requests = [(BIG_ID + key, START, *row) for key, row in enumerate(rows)]
     return requests + requests[::-1]
 
@@ -180,7 +183,8 @@ def _odd_replies(rng: random.Random, reviews: list[tuple]) -> list[tuple]:
     faulty = [None, "", '{"error": "timed out"}', '{"predictions": []}', '{"predictions": [{"pre']
     faulty += ['{"predictions": [null, 3, {"score": 1e-3}]}', '{"predictions": {"prediction": 1}}']
     faulty += [reply("1", "0.5"), reply(True, True), reply(2, 0.5), reply(0.5, 0.5), reply(1.0, 1)]
-    faulty += [reply(1, 1.01), reply(0, -0.1), reply(None, 0.5), reply(1, [0.5]), reply(1, 0.5) + "}"]
+    faulty += [reply(1, 1.01), reply(0, -0.1), reply(None, 0.5), reply(1, [0.5])]
+    faulty += [reply(1, 0.5) + "}", reply(1, "NaN"), reply(1, 0.5).replace("0.5", "0.5x")]
     scores = [0, 0.07, 0.29, 0.5, 0.5, 0.57, 0.570001, 0.999, 1]
     bodies = faulty * 2 + [reply(rng.randint(0, 1), rng.choice(scores)) for _ in range(400)]
     positive = next(row[0] for row in reviews if row[5] == 1)

@@ -54,8 +54,8 @@ def test_feature_lines(spark):
         "2,nan,0": ("bad_label", None, None),
         "2,0": ("bad_width", None, None),
     }
-    parsed = _parsed(spark, lambda line: records.parse_feature_line(line, width=2), cases)
-    assert parsed == list(cases.values())
+    raw = spark.createDataFrame([(line,) for line in cases], ["line"])
+    assert {row[0]: row[1:] for row in lines.parse_feature_lines(raw, width=2).collect()} == cases
 
 
 def test_sparse_vectors_are_written_with_all_their_zeros(spark):
@@ -186,5 +186,5 @@ def test_vector_payloads_decode_to_the_dense_features(spark, odd_data):
 def test_padded_sequences_come_with_the_index_that_decodes_them(spark, tmp_path):
     folder = samples.write_tables(tmp_path / "in", reviews=samples.train_reviews("b A b"))
     (row,) = exports.text_to_padded_sequences(spark, folder, f"{tmp_path}/out").collect()
-    words = {entry.id: entry.word for entry in spark.read.parquet(f"{tmp_path}/out/word_index").collect()}
+    words = dict(spark.read.parquet(f"{tmp_path}/out/word_index").select("id", "word").collect())
     assert [words[entry] for entry in row.ids] == ["<START>", "b", "a", "b"] + ["<PAD>"] * 252

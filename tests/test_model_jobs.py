@@ -172,7 +172,7 @@ def test_sequence_jobs_learn_and_keep_a_history(spark, separable_data, tmp_path,
 
 def test_validation_rows_never_change_the_weights(spark, separable_data, tmp_path):
     last_fitted = sorted(row[0] for row in TABLES["review_sequences"] if row[1] == "train")[191]
-    labels = [(key, label if key <= last_fitted else 1 - label) for key, label in TABLES["sequence_labels"]]
+    labels = [(key, label ^ (key > last_fitted)) for key, label in TABLES["sequence_labels"]]
     folder = samples.write_tables(
         tmp_path, review_sequences=TABLES["review_sequences"], sequence_labels=labels
     )

@@ -52,7 +52,8 @@ def test_text_is_split_at_most_once(plans, name):
 
 
 def test_replies_are_parsed_once(plans):
-    assert plans["endpoint_accuracy"].count("parseJson") == 1
+    (node,) = [node for node in plans["endpoint_accuracy"].splitlines() if "from_json" in node]
+    assert node.count("StructField(score,DoubleType") == node.count("VariantType,true),true)") == 1
 
 
 def test_filters_and_columns_reach_the_scan(plans):

@@ -13,7 +13,9 @@ def test_list_describes_every_task(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(tasks())
 
 
-@pytest.mark.parametrize(("name", "table"), [("top_terms", "top_terms"), ("score_reviews", "scores")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("top_terms", "top_terms"), ("score_reviews", "scores")]
+)
 def test_run_writes_under_the_output_folder(spark, small_data, tmp_path, name, table):
     cli.main(["run", name, "--input", small_data, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/{table}").count() > 0

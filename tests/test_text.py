@@ -13,7 +13,7 @@ from tonemill.functions.sequences import Padding
 CLITICS = ("n't", "'s", "'re", "'ve", "'ll", "'d", "'m")
 SPACES = " \t\n\x0b\x0c\r"
 
-fragments = st.sampled_from([*CLITICS, *SPACES, *"nts'-_.É1½ ́’👍𝒷", "do", "N'T"])
+fragments = st.sampled_from([*CLITICS, *SPACES, *"nts'-_.É1½\u00a0\u0301’👍𝒷", "do", "N'T"])
 texts = st.lists(st.lists(fragments, max_size=12).map("".join), min_size=100, max_size=100)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -35,7 +35,7 @@ def _scan_treebank(raw):
 
     while at < len(low):
         end = at + len(clitic(at) or " ")
-        while continues(at) and (continues(end) or low[end : end + 1] == "-" and continues(end + 1)):
+        while continues(at) and continues(end + low.startswith("-", end)):
             end += 1
         tokens.append(low[at:end])
         at = end

@@ -15,21 +15,26 @@ from tonemill.functions.records import FEATURE_WIDTH, is_number_row
 JSON_TYPE = "application/json"
 CSV_TYPE = "text/csv"
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-def _json_member(body: Column, name: str) -> Column:
-    """A member of a JSON object as a variant; null unless the whole body is valid JSON.
 
-    A variant keeps JSON's own types, where ``from_json`` would turn numbers into strings. Its
-    parser stops at the end of the first value, so the body is parsed as the head of a list that
-    ends in the body's hash: the hash is only reached if nothing trails the object.
+def _json_member(body: Column, name: str, kind: str) -> Column:
+    """A member of a JSON object; null unless the whole body is valid and the member has that type.
+
+    Spark's parser stops at the end of the first value and would overlook what trails it. So the
+    body is parsed inside an object that ends in the body's hash, which only a clean parse reaches.
     """
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit('{"body":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    schema = f"body struct<{name}: {kind}>, seal bigint, fault string"
     return let(
-        F.try_parse_json(sealed),
+        F.from_json(sealed, schema, _STRICT_JSON),
         lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.try_variant_get(parsed, f"$[0].{name}", "variant"),
+            parsed["fault"].isNull() & (parsed["seal"] == seal), parsed["body"][name]
         ),
     )
 
@@ -45,8 +50,9 @@ def encode_text_request(texts: Column) -> Column:
 
 def decode_text_request(body: Column) -> Column:
     """The request's texts; null unless they are a non-empty list of strings without nulls."""
+    # A variant keeps JSON's own types, where a list of strings would also take numbers.
     texts = let(
-        _json_member(body, "instances"),
+        _json_member(body, "instances", "variant"),
         lambda member: F.when(
             F.schema_of_variant(member) == "ARRAY<STRING>", member.try_cast("array<string>")
         ),
@@ -79,11 +85,14 @@ def decode_reply(body: Column) -> Column:
     A prediction other than the number 0 or 1, and a score that is not a number, become null.
     """
 
-    def typed(entry: Column) -> Column:
-        prediction = let(
-            _json_number(entry, "prediction"),
-            lambda number: F.when(number == 0, 0).when(number == 1, 1),
-        )
-        return F.struct(prediction.alias("prediction"), _json_number(entry, "score").alias("score"))
+    def numbers(entry: Column) -> Column:
+        return F.struct(*(_json_number(entry, key).alias(key) for key in ("prediction", "score")))
+
+    def checked(entry: Column) -> Column:
+        prediction = F.when(entry["prediction"] == 0, 0).when(entry["prediction"] == 1, 1)
+        return F.struct(prediction.alias("prediction"), entry["score"].alias("score"))
 
-    return F.transform(_json_member(body, "predictions").try_cast("array<variant>"), typed)
+    # Only a body that does not fit the expected types is examined value by value.
+    typed = _json_member(body, "predictions", "array<struct<prediction: double, score: double>>")
+    examined = F.transform(_json_member(body, "predictions", "array<variant>"), numbers)
+    return F.transform(F.coalesce(typed, examined), checked)

@@ -31,8 +31,8 @@ def _binary_label(field: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def parse_corpus_record(record: Column) -> Column:
@@ -92,7 +92,8 @@ def parse_label_line(line: Column) -> Column:
 
 def is_number_row(line: Column, width: int) -> Column:
     """Whether the line is exactly ``width`` decimal numbers separated by commas."""
-    return line.rlike(rf"\A{_NUMBER}(?:,{_NUMBER}){{{width - 1}}}+\z")
+    # Most cells are zeros, which a literal matches fastest.
+    return line.rlike(rf"\A(?:0\.0,|{_NUMBER},){{{width - 1}}}+{_NUMBER}\z")
 
 
 def parse_number_row(line: Column, precision: Precision = "double") -> Column:
@@ -122,36 +123,25 @@ def format_number_row(vector: Column) -> Column:
     return let(F.unwrap_udt(vector), formatted)
 
 
-def parse_feature_line(
-    line: Column, width: int = FEATURE_WIDTH, precision: Precision = "float"
-) -> Column:
-    """A label followed by ``width`` numbers, as ``struct<status, label, features>``.
+def feature_values(line: Column, width: int, precision: Precision) -> Column:
+    """The numbers of a line that is a 0/1 label followed by ``width`` of them; else null."""
+    is_sound = F.substring(line, 1, 2).isin("0,", "1,") & is_number_row(line, width + 1)
+    return F.when(is_sound, F.slice(parse_number_row(line, precision), 2, width))
 
-    Faults are ``bad_width``, ``bad_label`` and ``bad_value``. A value must be a decimal number
-    that is finite in the given precision.
-    """
-
-    def typed(cells: Column) -> Column:
-        has_width = F.array_size(cells).eqNullSafe(width + 1)
-        label = _binary_label(F.get(cells, 0))
-
-        def checked(values: Column) -> Column:
-            finite = F.greatest(F.array_max(values), -F.array_min(values)) < float("inf")
-            fault = (
-                F.when(~has_width, "bad_width")
-                .when(label.isNull(), "bad_label")
-                .otherwise("bad_value")
-            )
-            return F.when(finite, _feature_record(F.lit(OK), label, values)).otherwise(
-                _feature_record(fault, F.lit(None), F.lit(None))
-            )
 
-        well_formed = has_width & label.isNotNull() & is_number_row(line, width + 1)
-        values = F.slice(cells, 2, width).try_cast(f"array<{precision}>")
-        return let(F.when(well_formed, values), checked)
+def feature_record(line: Column, values: Column, width: int) -> Column:
+    """A line and its ``feature_values`` as ``struct<status, label, features>``.
 
-    return let(F.split(line, ","), typed)
-
-
-def _feature_record(status: Column, label: Column, values: Column) -> Column:
-    return F.struct(status.alias("status"), label.alias("label"), values.alias("features"))
+    Faults are ``bad_width``, ``bad_label`` and ``bad_value``. A value must be a decimal number
+    that is finite in the precision it was read in.
+    """
+    label = _binary_label(F.substring_index(line, ",", 1))
+    is_finite = F.greatest(F.array_max(values), -F.array_min(values)) < float("inf")
+    fault = (
+        F.when(~F.regexp_count(line, F.lit(",")).eqNullSafe(width), "bad_width")
+        .when(label.isNull(), "bad_label")
+        .otherwise("bad_value")
+    )
+    sound = F.struct(F.lit(OK).alias("status"), label.alias("label"), values.alias("features"))
+    nothing = (F.lit(None).alias(name) for name in ("label", "features"))
+    return F.when(is_finite, sound).otherwise(F.struct(fault.alias("status"), *nothing))

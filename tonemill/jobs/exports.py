@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions import payloads
 from tonemill.functions.labels import has_label
+from tonemill.functions.payloads import CSV_TYPE, JSON_TYPE
 from tonemill.functions.records import format_number_row, parse_number_row
 from tonemill.functions.sequences import KEEP_TAIL, without_start_marks
 from tonemill.functions.text import join_tokens
@@ -14,7 +16,8 @@ from tonemill.models.featurizer import UNIT_TFIDF
 from tonemill.models.ngram import prepare_tokens
 from tonemill.operators import sequences
 from tonemill.operators.joins import attach_labels
-from tonemill.operators.traffic import pack_requests
+from tonemill.operators.lexicon import stop_list
+from tonemill.operators.traffic import pack_requests, packed_instances
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources import lines
 from tonemill.sources.corpus_csv import read_corpus_csv, write_corpus_csv
@@ -31,8 +34,9 @@ def corpus_export_job(
     """
     path = f"{output_folder(spark, output_dir, 'corpus-export')}/corpus"
     tables = Tables(spark, input_dir)
-    encoded, labels = tables.spread("review_sequences"), tables.scan("sequence_labels")
-    texts = sequences.decode_ids(attach_labels(encoded, labels, "seq_id"), tables.scan("word_index"))
+    encoded = tables.spread("review_sequences")
+    labelled = attach_labels(encoded, tables.scan("sequence_labels"), "seq_id")
+    texts = sequences.decode_ids(labelled, tables.scan("word_index"))
     write_corpus_csv(texts.withColumn("text", without_start_marks("text")), path, key="seq_id")
     stored = read_corpus_csv(spark, path).fillna({"text": ""})
     return stored.select(F.col("review_id").alias("seq_id"), "split", "text", "label")
@@ -54,7 +58,8 @@ def label_lines_export(
     path = f"{output_folder(spark, output_dir, 'label-lines')}/lines"
     tables = Tables(spark, input_dir)
     labelled = tables.spread("reviews").where(has_label()).select("split", "label", "text")
-    lines.write_label_lines(prepare_tokens(labelled, tables.stop_words()), path, "split")
+    prepared = prepare_tokens(labelled, stop_list(tables.stop_words()))
+    lines.write_label_lines(prepared, path, "split")
     return lines.read_lines(spark, path, "split")
 
 
@@ -68,13 +73,20 @@ def feature_csv_export(
     path = f"{output_folder(spark, output_dir, 'feature-csv')}/features"
     tables = Tables(spark, input_dir)
     labelled = tables.spread("reviews").where(has_label())
-    lines.write_feature_lines(fitted_featurizer(tables, UNIT_TFIDF).vectors(labelled), path, "split")
+    featurizer = fitted_featurizer(tables, UNIT_TFIDF)
+    lines.write_feature_lines(featurizer.vectors(labelled), path, "split")
+
     stored = lines.read_feature_lines(spark, path, "split")
-    cells = stored.select("split", "label", F.posexplode("features").alias("pos", "value"))
-    return cells.groupBy("split", "label", "pos").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("value") != 0).alias("n_nonzero"),
-        F.sum("value").alias("total"),
+    totals = Summarizer.metrics("count", "numNonZeros", "sum").summary(array_to_vector("features"))
+    groups = stored.groupBy("split", "label").agg(totals.alias("totals"))
+    cells = F.arrays_zip(*(vector_to_array(f"totals.{name}") for name in ("numNonZeros", "sum")))
+    return groups.select("*", F.posexplode(cells).alias("pos", "cell")).select(
+        "split",
+        "label",
+        "pos",
+        F.col("totals.count").alias("n_lines"),
+        F.col("cell.0").cast("bigint").alias("n_nonzero"),
+        F.col("cell.1").alias("total"),
     )
 
 
@@ -103,10 +115,9 @@ def text_payloads_encode(
     """
     path = f"{output_folder(spark, output_dir, 'text-payloads')}/requests"
     tables = Tables(spark, input_dir)
-    test = prepare_tokens(tables.test_reviews(), tables.stop_words())
+    test = prepare_tokens(tables.test_reviews(), stop_list(tables.stop_words()))
     instances = test.select("review_id", join_tokens("tokens").alias("instance"))
-    stored = write_table(pack_requests(instances, "review_id", payloads.encode_text_request), path)
-    return _members(stored.withColumn("instances", payloads.decode_text_request(F.col("body"))))
+    return _write_requests(instances, path, JSON_TYPE)
 
 
 def vector_payloads_encode(
@@ -120,16 +131,10 @@ def vector_payloads_encode(
     tables = Tables(spark, input_dir)
     test = fitted_featurizer(tables, UNIT_TFIDF).vectors(tables.test_reviews())
     instances = test.select("review_id", format_number_row(F.col("features")).alias("instance"))
-    stored = write_table(pack_requests(instances, "review_id", payloads.encode_vector_request), path)
-    rows = _members(stored.withColumn("instances", payloads.decode_vector_request(F.col("body"))))
-    return rows.withColumn("features", parse_number_row(F.col("instance"), "float")).drop("instance")
+    features = parse_number_row(F.col("instance"), "float").alias("features")
+    return _write_requests(instances, path, CSV_TYPE).select("*", features).drop("instance")
 
 
-def _members(requests: DataFrame) -> DataFrame:
-    members = F.posexplode(F.arrays_zip("keys", "instances")).alias("pos", "member")
-    return requests.select("request_no", members).select(
-        F.col("member.keys").alias("review_id"),
-        "request_no",
-        "pos",
-        F.col("member.instances").alias("instance"),
-    )
+def _write_requests(instances: DataFrame, path: str, content_type: str) -> DataFrame:
+    stored = write_table(pack_requests(instances, "review_id", content_type), path)
+    return packed_instances(stored, "review_id", content_type)

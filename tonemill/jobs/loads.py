@@ -22,7 +22,7 @@ def corpus_csv_load(
     Writes ``corpus``: accepted and quarantined records, each divided by split.
     """
     folder = output_folder(spark, output_dir, "corpus-csv-load")
-    records = parse_corpus_records(Tables(spark, input_dir).scan("review_csv"))
+    records = parse_corpus_records(Tables(spark, input_dir).spread("review_csv"))
     return write_validated(records, "record", f"{folder}/corpus", "split")
 
 
@@ -34,7 +34,7 @@ def label_lines_load(
     Writes ``lines``: accepted and quarantined lines, each divided by channel.
     """
     folder = output_folder(spark, output_dir, "label-lines-load")
-    parsed = lines.parse_label_lines(Tables(spark, input_dir).scan("label_lines"))
+    parsed = lines.parse_label_lines(Tables(spark, input_dir).spread("label_lines"))
     return write_validated(parsed, "line", f"{folder}/lines", "channel")
 
 

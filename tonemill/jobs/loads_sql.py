@@ -27,7 +27,8 @@ SELECT row_id, channel,
             ELSE 'ok' END AS status,
        CASE WHEN status = 'ok' THEN cells[1]::INT END AS label,
        CASE WHEN status = 'ok' THEN numbers END AS features,
-       CASE WHEN status = 'ok' THEN len(list_filter(numbers, lambda x: x <> 0))::INT END AS n_nonzero
+       CASE WHEN status = 'ok' THEN len(list_filter(numbers, lambda x: x <> 0))::INT END
+         AS n_nonzero
 FROM cut
 """
 

@@ -9,7 +9,8 @@ from tonemill.functions.payloads import JSON_TYPE
 from tonemill.jobs.reporting import publish_predictions, publish_report, publish_request_scores
 from tonemill.models.ngram import NgramModel, fit_ngram_model, prepare_tokens
 from tonemill.operators import traffic
-from tonemill.operators.holdouts import VALIDATION, hashed_channel
+from tonemill.operators.holdouts import VALIDATION, hold_out_by_hash
+from tonemill.operators.lexicon import stop_list
 from tonemill.sources import lines
 from tonemill.sources.tables import Tables
 from tonemill.storage import output_folder
@@ -23,14 +24,13 @@ def ngram_bag_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "ngram-bag")
     tables = Tables(spark, input_dir)
-    labelled = tables.train_reviews().where(has_label())
-    texts = labelled.select(hashed_channel("review_id").alias("channel"), "label", "text")
-    lines.write_label_lines(prepare_tokens(texts, tables.stop_words()), f"{folder}/lines", "channel")
+    stop = stop_list(tables.stop_words())
+    labelled = hold_out_by_hash(tables.train_reviews().where(has_label()), "review_id")
+    lines.write_label_lines(prepare_tokens(labelled, stop), f"{folder}/lines", "channel")
     _train_with_early_stopping(lines.read_label_lines(spark, f"{folder}/lines", "channel"), folder)
 
     model = NgramModel.load(spark, f"{folder}/model")
-    scored = model.score(prepare_tokens(tables.test_reviews(), tables.stop_words()))
-    return publish_predictions(scored, folder)
+    return publish_predictions(model.score(prepare_tokens(tables.test_reviews(), stop)), folder)
 
 
 def ngram_early_stopping(
@@ -59,7 +59,7 @@ def score_text_requests(
     fit_ngram_model(sound.where(in_channel("train"))).model.save(f"{folder}/model")
 
     instances = traffic.valid_instances(tables.spread("scoring_requests"), JSON_TYPE)
-    requests = prepare_tokens(instances, tables.stop_words(), text="instance")
+    requests = prepare_tokens(instances, stop_list(tables.stop_words()), text="instance")
     validation = sound.where(in_channel(VALIDATION))
     waiting = traffic.with_validation_rows(requests, validation, "line_id", "tokens")
     return publish_request_scores(NgramModel.load(spark, f"{folder}/model").score(waiting), folder)

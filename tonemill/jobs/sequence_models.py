@@ -46,7 +46,7 @@ def embedding_bag_job(
 def embedding_deep_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train the deeper, batch-normalised embedding classifier on squared error; score the test split.
+    """Train the batch-normalised embedding classifier on squared error; score the test split.
 
     Writes ``history``, ``predictions`` and ``test_metrics``.
     """

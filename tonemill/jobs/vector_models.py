@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.labels import has_label, in_channel
 from tonemill.functions.payloads import CSV_TYPE
-from tonemill.functions.records import FEATURE_WIDTH, parse_number_row
+from tonemill.functions.records import parse_number_row
 from tonemill.jobs.reporting import publish_predictions, publish_report, publish_request_scores
-from tonemill.models import vector_classifiers as classifiers
 from tonemill.models.featurizer import COUNTS, TFIDF, UNIT_TFIDF
 from tonemill.models.term_model import extreme_weights
+from tonemill.models.vector_classifiers import (
+    TextClassifier,
+    as_vectors,
+    fit_logistic,
+    fit_perceptron,
+    fit_ridge_logistic,
+    score_vectors,
+    steepest_ridge_slope,
+)
 from tonemill.operators import metrics, traffic
-from tonemill.operators.holdouts import VALIDATION, hashed_channel
+from tonemill.operators.holdouts import VALIDATION, hold_out_by_hash
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources import lines
 from tonemill.sources.tables import Tables
-from tonemill.storage import checkpoint, output_folder, write_table
+from tonemill.storage import output_folder, stage, write_table
 
 CONVERGENCE_ITERATIONS = 1000
 CONVERGENCE_TOLERANCE = 1e-12
+CONVERGED_SLOPE = 1e-7
 
 
 def logistic_counts_job(
@@ -35,14 +44,10 @@ def logistic_counts_job(
     folder = output_folder(spark, output_dir, "logistic-counts")
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, COUNTS).require_terms()
-    examples = classifiers.linear_examples(featurizer.vectors(tables.train_reviews()))
-    model = classifiers.fit_logistic(examples)
-
-    weights = classifiers.term_weights(spark, model, featurizer.vocabulary)
-    weights = write_table(weights, f"{folder}/term_weights")
+    classifier = TextClassifier.fit(tables.train_reviews(), featurizer, fit_logistic)
+    weights = write_table(classifier.term_weights(spark), f"{folder}/term_weights")
     publish_report(extreme_weights(weights), f"{folder}/telling_terms")
-    scored = classifiers.score_vectors(model, featurizer.vectors(tables.test_reviews()))
-    return publish_predictions(scored, folder)
+    return publish_predictions(classifier.score(tables.test_reviews()), folder)
 
 
 def perceptron_tfidf_job(
@@ -56,9 +61,8 @@ def perceptron_tfidf_job(
     folder = output_folder(spark, output_dir, "perceptron-tfidf")
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, TFIDF).require_terms()
-    model = classifiers.fit_perceptron(featurizer.vectors(tables.train_reviews()), featurizer.width)
-    scored = classifiers.score_vectors(model, featurizer.vectors(tables.test_reviews()))
-    return publish_predictions(scored, folder)
+    classifier = TextClassifier.fit(tables.train_reviews(), featurizer, fit_perceptron)
+    return publish_predictions(classifier.score(tables.test_reviews()), folder)
 
 
 def linear_tfidf_job(
@@ -73,15 +77,14 @@ def linear_tfidf_job(
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, UNIT_TFIDF)
     featurizer.save(f"{folder}/featurizer")
-    train = tables.train_reviews().where(has_label())
-    vectors = featurizer.vectors(train.withColumn("channel", hashed_channel("review_id")))
-    lines.write_feature_lines(vectors, f"{folder}/features", "channel")
+    labelled = hold_out_by_hash(tables.train_reviews().where(has_label()), "review_id")
+    lines.write_feature_lines(featurizer.vectors(labelled), f"{folder}/features", "channel")
 
-    rows = classifiers.as_vectors(lines.read_feature_lines(spark, f"{folder}/features", "channel"))
+    rows = as_vectors(lines.read_feature_lines(spark, f"{folder}/features", "channel"))
     model = _saved_linear_model(rows.where(in_channel("train")), f"{folder}/model")
-    held_out = classifiers.score_vectors(model, rows.where(in_channel(VALIDATION)))
+    held_out = score_vectors(model, rows.where(in_channel(VALIDATION)))
     publish_report(metrics.summary(held_out), f"{folder}/validation_metrics")
-    scored = classifiers.score_vectors(model, featurizer.vectors(tables.test_reviews()))
+    scored = TextClassifier(featurizer, model).score(tables.test_reviews())
     return publish_predictions(scored, folder)
 
 
@@ -90,19 +93,19 @@ def score_vector_requests(
 ) -> DataFrame:
     """Train the linear classifier on ready-made feature rows and classify CSV requests.
 
-    The validation rows are scored too. Writes ``model``, ``scores`` and ``validation_metrics``.
+    Rows and requests that are not 500 numbers wide are left out. The validation rows are scored
+    too. Writes ``model``, ``scores`` and ``validation_metrics``.
     """
     folder = output_folder(spark, output_dir, "vector-requests")
     tables = Tables(spark, input_dir)
-    rows = classifiers.as_vectors(lines.valid_feature_lines(tables.spread("feature_rows")))
+    rows = as_vectors(lines.valid_feature_lines(tables.spread("feature_rows")))
     model = _saved_linear_model(rows.where(in_channel("train")), f"{folder}/model")
 
     instances = traffic.valid_instances(tables.spread("scoring_requests"), CSV_TYPE)
-    requests = instances.withColumn("features", parse_number_row(F.col("instance")))
-    waiting = traffic.with_validation_rows(
-        classifiers.as_vectors(requests), rows.where(in_channel(VALIDATION)), "row_id", "features"
-    )
-    return publish_request_scores(classifiers.score_vectors(model, waiting), folder)
+    requests = as_vectors(instances.withColumn("features", parse_number_row(F.col("instance"))))
+    validation = rows.where(in_channel(VALIDATION))
+    waiting = traffic.with_validation_rows(requests, validation, "row_id", "features")
+    return publish_request_scores(score_vectors(model, waiting), folder)
 
 
 def linear_converged_fit(
@@ -110,32 +113,31 @@ def linear_converged_fit(
 ) -> DataFrame:
     """Fit the linear classifier to its unique minimum and score every sound feature row.
 
-    The scores are therefore the same on any cluster. Writes ``scores`` and ``convergence``. Without
-    both classes among the training rows there is no minimum, and no row is scored.
+    The scores are therefore the same on any cluster. Writes ``scores`` and ``convergence``, which
+    is judged by the remaining gradient. Without both classes among the training rows there is no
+    minimum, and no row is scored.
     """
     folder = output_folder(spark, output_dir, "linear-converged")
-    valid = lines.valid_feature_lines(Tables(spark, input_dir).spread("feature_rows"))
-    rows = checkpoint(classifiers.as_vectors(valid))
-    train = rows.where(in_channel("train"))
-
-    iterations, scored = None, rows.withColumn("score", F.lit(0.5)).limit(0)
+    valid = stage(lines.valid_feature_lines(Tables(spark, input_dir).spread("feature_rows")))
+    train = as_vectors(valid.where(in_channel("train")))
     if train.select("label").distinct().count() == 2:
-        examples = classifiers.linear_examples(train)
-        model = classifiers.fit_ridge_logistic(
-            examples, CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE
-        )
-        iterations, scored = model.summary.totalIterations, classifiers.score_vectors(model, rows)
-
-    converged = iterations is not None and iterations < CONVERGENCE_ITERATIONS
-    outcome = {"iterations": F.lit(iterations or 0), "converged": F.lit(converged)}
-    publish_report(spark.range(1).withColumns(outcome).drop("id"), f"{folder}/convergence")
+        model = fit_ridge_logistic(train, CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE)
+        iterations, slope = model.summary.totalIterations, steepest_ridge_slope(model, train)
+        scored = score_vectors(model, as_vectors(valid))
+    else:
+        iterations, slope = 0, float("inf")
+        scored = valid.limit(0).withColumn("score", F.lit(None).cast("double"))
+
+    outcome = spark.range(1, numPartitions=1).select(
+        F.lit(iterations).alias("iterations"),
+        F.lit(slope).alias("steepest_slope"),
+        F.lit(slope < CONVERGED_SLOPE).alias("converged"),
+    )
+    publish_report(outcome, f"{folder}/convergence")
     return write_table(scored.select("row_id", "channel", "label", "score"), f"{folder}/scores")
 
 
 def _saved_linear_model(train: DataFrame, path: str) -> LogisticRegressionModel:
     """Fit and save a model, and return it as loaded, so that scores come from the saved one."""
-    classifiers.fit_ridge_logistic(classifiers.linear_examples(train)).write().overwrite().save(path)
-    model = LogisticRegressionModel.load(path)
-    if model.numFeatures != FEATURE_WIDTH:
-        raise ValueError(f"The model at {path} has {model.numFeatures} features, not {FEATURE_WIDTH}.")
-    return model
+    fit_ridge_logistic(train).write().overwrite().save(path)
+    return LogisticRegressionModel.load(path)

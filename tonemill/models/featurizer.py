@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.records import FEATURE_WIDTH
 from tonemill.functions.text import whitespace_tokens, word_tokens
 from tonemill.operators import terms
-from tonemill.operators.lexicon import Lexicon
+from tonemill.operators.lexicon import stop_list
 from tonemill.storage import Location, write_table
 
 _TOKENIZERS = {"whitespace": whitespace_tokens, "words": word_tokens}
@@ -36,7 +36,7 @@ class FeatureSpec:
     size: int = 1024
     min_documents: int = 5
     fixed_layout: bool = False
-    stop_list: Literal["general", "wide"] = "general"
+    stop_list_name: Literal["general", "wide"] = "general"
 
     def tokens(self, text: str = "text") -> Column:
         return _TOKENIZERS[self.tokenizer](text)
@@ -50,7 +50,7 @@ class FeatureSpec:
 COUNTS = FeatureSpec()
 TFIDF = FeatureSpec(weighting="tfidf")
 UNIT_TFIDF = FeatureSpec(
-    "words", "unit_tfidf", FEATURE_WIDTH, min_documents=1, fixed_layout=True, stop_list="wide"
+    "words", "unit_tfidf", FEATURE_WIDTH, min_documents=1, fixed_layout=True, stop_list_name="wide"
 )
 
 
@@ -133,13 +133,14 @@ class Featurizer:
         kept = [name for name in docs.columns if name != text]
         counts, features = F.unwrap_udt("counts"), F.unwrap_udt("features")
         cells = F.arrays_zip(counts["indices"], counts["values"], features["values"])
-        rows = self._transform(docs, text).select(*kept, F.inline(cells).alias("slot", "n", "value"))
+        entry = F.inline(cells).alias("slot", "n", "value")
+        rows = self._transform(docs, text).select(*kept, entry)
         vocabulary = F.from_json(F.lit(json.dumps(self.vocabulary)), "array<string>")
         return rows.withColumns({"term": vocabulary[F.col("slot")], "n": F.col("n").cast("int")})
 
     def sparsity(self, docs: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """How much of each group's text the vocabulary covers, and how full its matrix is."""
-        filtered = Lexicon(self.stop_words, "term").remove(docs, self.spec.tokens(), "tokens")
+        filtered = stop_list(self.stop_words).remove(docs, self.spec.tokens(), "tokens")
         counts = F.unwrap_udt("counts")["values"]
         measured = self.stages.transform(filtered).select(
             *groups,

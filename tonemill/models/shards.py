@@ -86,7 +86,7 @@ def average_changes(
             sums[part], examples[part] = np.zeros(3 * (extent.stop - extent.start)), 0
         changed = np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=len(sums[part]))
         changes = np.frombuffer(row["changes"], np.float32).astype(np.float64)
-        sums[part][changed.view(bool)] += row["examples"] * changes
+        np.add.at(sums[part], np.flatnonzero(changed.view(bool)), row["examples"] * changes)
         examples[part] += row["examples"]
     for part, total in sums.items():
         yield part, examples[part], (total / examples[part]).astype(np.float32).reshape(3, -1)
@@ -124,7 +124,7 @@ def _change_row(part: int, examples: int, changes: np.ndarray) -> pa.RecordBatch
             "part": pa.array([part], pa.int32()),
             "examples": [examples],
             "changed": [np.packbits(changed).tobytes()],
-            "changes": [changes[changed].tobytes()],
+            "changes": [changes.take(np.flatnonzero(changed)).tobytes()],
         }
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import with_successors
 from tonemill.functions.text import cloud_words, join_tokens, singular, whitespace_tokens
 from tonemill.operators.joins import join_many_to_one
-from tonemill.operators.lexicon import Lexicon
+from tonemill.operators.lexicon import stop_list
 from tonemill.operators.ordering import most_frequent_first, top_k
 from tonemill.operators.terms import without_terms
 from tonemill.storage import checkpoint
@@ -42,9 +42,9 @@ def words_and_collocations(
     The texts are read once: each word is counted with its successor, and the word counts are the
     margins of that table. The pairs have the columns ``first_word, second_word, n, score``.
     """
-    stop_list = Lexicon(stop_words, "term")
-    texts = stop_list.remove(docs.select("text"), whitespace_tokens("text"), "terms")
-    texts = stop_list.remove(texts.select("terms"), cloud_words(join_tokens("terms")), "words")
+    stop = stop_list(stop_words)
+    texts = stop.remove(docs.select("text"), whitespace_tokens("text"), "terms")
+    texts = stop.remove(texts.select("terms"), cloud_words(join_tokens("terms")), "words")
     bigrams = checkpoint(
         texts.select(F.inline(with_successors("words")).alias("word", "successor"))
         .groupBy("word", singular(F.col("successor")).alias("second_stem"))

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import floor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.operators.joins import fits_broadcast
-from tonemill.operators.ordering import top_k, with_position
+from tonemill.operators.ordering import first_rows, top_k, with_position
 from tonemill.storage import checkpoint
 
 FIT, VALIDATION = "fit", "validation"
@@ -25,7 +25,7 @@ def hold_out_head(
     Only the last validating key is looked for, so the rows themselves stay where they are.
     """
     held_out = min(max_rows, floor(df.count() * share))
-    last = df.select(key).orderBy(key).limit(held_out).agg(F.max(key)).first()[0]
+    last = first_rows(df.select(key), held_out, [key]).agg(F.max(key)).first()[0]
     return df.withColumn("role", F.when(F.col(key) <= F.lit(last), VALIDATION).otherwise(FIT))
 
 
@@ -42,9 +42,13 @@ def hold_out_tail(df: DataFrame, key: str, share: Fraction = VALIDATION_SHARE) -
     return df.withColumn("role", F.when(F.col(key) <= F.lit(last), FIT).otherwise(VALIDATION))
 
 
-def hashed_channel(key: str, percent: int = 10) -> Column:
-    """``validation`` for about ``percent`` of all keys, else ``train``; stable as data is added."""
-    return F.when(F.pmod(F.xxhash64(key), F.lit(100)) < percent, VALIDATION).otherwise("train")
+def hold_out_by_hash(df: DataFrame, key: str, percent: int = 10) -> DataFrame:
+    """Add ``channel``: ``validation`` for about ``percent`` of the keys, else ``train``.
+
+    A row keeps its channel as the table grows, and no pass over the table is needed.
+    """
+    is_held_out = F.pmod(F.xxhash64(key), F.lit(100)) < percent
+    return df.withColumn("channel", F.when(is_held_out, VALIDATION).otherwise("train"))
 
 
 def rows_at(df: DataFrame, positions: Sequence[int], key: str, group: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonemill import settings
 from tonemill.operators.joins import join_many_to_one
-from tonemill.operators.ordering import Order
+from tonemill.operators.ordering import Order, first_rows
 from tonemill.storage import checkpoint
 
 _ENTRIES_PER_BUCKET = 4
@@ -27,19 +27,14 @@ class Lexicon:
     """
 
     def __init__(self, table: DataFrame, key: str, value: str | None = None, priority: Order = ()):
-        spark = table.sparkSession
         entry = [F.col(key).alias("key"), (F.col(value) if value else F.lit(True)).alias("value")]
         self._entries = table.select(*entry)
 
-        room = settings.INLINE_ENTRIES.get(spark)
-        leading = (table.orderBy(*priority) if priority else table).limit(room + 1).select(*entry)
-        packed = F.to_json(F.collect_list(F.struct(F.hash("key").alias("hash"), "key", "value")))
-        fitting = F.when(F.octet_length(packed) <= settings.INLINE_BYTES.get(spark), packed)
-        payload = leading.agg(fitting).first()[0]
-        inline = json.loads(payload or "[]")
-
-        self.is_inline = payload is not None and len(inline) <= room
-        self._inline_value = _hashed_lookup(inline[:room], dict(self._entries.dtypes)["value"])
+        room = settings.INLINE_ENTRIES.get(table.sparkSession)
+        leading = first_rows(table, room + 1, priority) if priority else table.limit(room + 1)
+        inline = _collect_if_small(leading.select(*entry))
+        self.is_inline = inline is not None and len(inline) <= room
+        self._inline_value = _hashed_lookup((inline or [])[:room], self._entries.dtypes[1][1])
 
     def translate(self, df: DataFrame, words: Column, target: str) -> DataFrame:
         """Add ``target``: the value of each of ``words``, or null where the table has none."""
@@ -95,11 +90,23 @@ class Lexicon:
         return resolved.drop("_row", "_slots", "_joined")
 
 
+def stop_list(stop_words: DataFrame) -> Lexicon:
+    """The lexicon of a table of ``term``s that may repeat."""
+    return Lexicon(stop_words.distinct(), "term")
+
+
+def _collect_if_small(entries: DataFrame) -> list[dict] | None:
+    """A limited number of entries with their key hashes, unless they exceed the byte limit too."""
+    packed = F.to_json(F.collect_list(F.struct(F.hash("key").alias("hash"), "key", "value")))
+    fits = F.octet_length(packed) <= settings.INLINE_BYTES.get(entries.sparkSession)
+    payload = entries.dropna(subset="key").agg(F.when(fits, packed)).first()[0]
+    return payload and json.loads(payload)
+
+
 def _hashed_lookup(entries: list[dict], value_type: str) -> Callable[[Column], Column]:
     """A constant-time lookup expression: many tiny maps, since Spark scans a map key by key."""
     buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
     for entry in entries:
-        if "key" in entry:
-            buckets[entry["hash"] % len(buckets)][entry["key"]] = entry.get("value")
+        buckets[entry["hash"] % len(buckets)][entry["key"]] = entry.get("value")
     maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
     return lambda word: maps[F.pmod(F.hash(word), F.lit(len(buckets)))][word]

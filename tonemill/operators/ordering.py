@@ -11,12 +11,22 @@ from tonemill.storage import checkpoint
 
 Order = Sequence[Column | str]
 
+_MAX_MERGED_ROWS = 20_000_000
+
 
 def most_frequent_first(item: str = "term") -> Order:
     """By ``n`` descending, with ties in code point order so that results are reproducible."""
     return [F.desc("n"), F.asc(item)]
 
 
+def first_rows(df: DataFrame, k: int, order: Order) -> DataFrame:
+    """The first ``k`` rows under ``order``.
+
+    Every task sends its own first ``k`` to one last task, so a large ``k`` is given fewer tasks.
+    """
+    return df.coalesce(max(2, _MAX_MERGED_ROWS // max(k, 1))).orderBy(*order).limit(k)
+
+
 def top_k(df: DataFrame, k: int, order: Order, groups: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, with their ``rank`` from 1.
 
@@ -24,7 +34,7 @@ def top_k(df: DataFrame, k: int, order: Order, groups: Sequence[str] = ()) -> Da
     that only up to a configured ``k``; beyond it the groups are ranked by a distributed sort.
     """
     if not groups:
-        df = df.orderBy(*order).limit(k)
+        df = first_rows(df, k, order)
     elif k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = with_total_before(df, "rank", F.lit(1), order, groups).where(F.col("rank") < k)
         return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))

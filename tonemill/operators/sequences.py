@@ -43,7 +43,7 @@ def with_reserved_tokens(word_index: DataFrame) -> DataFrame:
 def encode_texts(
     docs: DataFrame, word_index: DataFrame, vocabulary_size: int = CORPUS_VOCABULARY
 ) -> DataFrame:
-    """Replace ``text`` with ``ids``: the start mark, then the id of each token or the unknown id."""
+    """Replace ``text`` with ``ids``: the start mark, then each token's id or the unknown id."""
     words = _word_ids(word_index.where(F.col("word_rank") < vocabulary_size - RANK_OFFSET))
     lexicon = Lexicon(words.withColumn("id", F.col("id").try_cast("int")), "word", "id", ["id"])
     known = lexicon.translate(docs, whitespace_tokens("text"), "ids")

@@ -26,7 +26,7 @@ def _lane() -> Column:
 
 
 def heavy_hitters(df: DataFrame, item: str, k: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group, its ``total`` of non-null items and its ``leaders``, ``array<struct<item, count>>``.
+    """Per group, its ``total`` of non-null items and ``leaders``, a list of ``item, count``.
 
     The list is in descending order and has at most ``k`` entries. It omits items whose count is
     lost in the sketch's error.

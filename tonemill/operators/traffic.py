@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions import payloads
 from tonemill.functions.arrays import once
 from tonemill.functions.labels import has_label
+from tonemill.functions.payloads import CSV_TYPE, JSON_TYPE
 from tonemill.functions.records import OK
 from tonemill.operators.joins import join_many_to_one
 
 REQUEST_SIZE = 100
 
+_ENCODERS = {JSON_TYPE: payloads.encode_text_request, CSV_TYPE: payloads.encode_vector_request}
+_DECODERS = {JSON_TYPE: payloads.decode_text_request, CSV_TYPE: payloads.decode_vector_request}
+
 
 def pack_requests(
-    instances: DataFrame,
-    key: str,
-    encode: Callable[[Column], Column],
-    request_size: int = REQUEST_SIZE,
+    instances: DataFrame, key: str, content_type: str, request_size: int = REQUEST_SIZE
 ) -> DataFrame:
     """Group ``instance`` strings into requests: ``request_no``, the ``keys`` in order, ``body``.
 
@@ -37,23 +36,32 @@ def pack_requests(
         .select(
             (F.col("turn") * lanes + F.col("lane")).alias("request_no"),
             F.col(f"members.{key}").alias("keys"),
-            encode(F.col("members.instance")).alias("body"),
+            _ENCODERS[content_type](F.col("members.instance")).alias("body"),
         )
     )
 
 
+def packed_instances(requests: DataFrame, key: str, content_type: str) -> DataFrame:
+    """Undo ``pack_requests``: each key with its ``request_no``, ``pos`` and ``instance``."""
+    members = F.zip_with(
+        "keys",
+        _DECODERS[content_type](F.col("body")),
+        lambda member, instance: F.struct(member.alias(key), instance.alias("instance")),
+    )
+    placed = requests.select("request_no", F.posexplode(members).alias("pos", "member"))
+    return placed.select(f"member.{key}", "request_no", "pos", "member.instance")
+
+
 def unpack_requests(requests: DataFrame) -> DataFrame:
     """One row of ``request_id, pos, status, instance`` per instance.
 
     An invalid request gives a single row at ``pos`` -1 with status ``bad_type`` or ``bad_body``.
     """
     kind, body = F.col("content_type"), F.col("body")
-    instances = F.when(kind == payloads.JSON_TYPE, payloads.decode_text_request(body)).when(
-        kind == payloads.CSV_TYPE, payloads.decode_vector_request(body)
-    )
+    instances = F.coalesce(*(F.when(kind == name, read(body)) for name, read in _DECODERS.items()))
     status = (
         F.when(F.col("pos").isNotNull(), OK)
-        .when(kind.isin(payloads.JSON_TYPE, payloads.CSV_TYPE), "bad_body")
+        .when(kind.isin(*_DECODERS), "bad_body")
         .otherwise("bad_type")
     )
     return (
@@ -65,14 +73,9 @@ def unpack_requests(requests: DataFrame) -> DataFrame:
 
 def valid_instances(requests: DataFrame, content_type: str) -> DataFrame:
     """``request_id, pos, instance`` for the valid requests of one type; retries count once."""
-    decode = {
-        payloads.JSON_TYPE: payloads.decode_text_request,
-        payloads.CSV_TYPE: payloads.decode_vector_request,
-    }[content_type]
     bodies = requests.where(F.col("content_type") == content_type).select("request_id", "body")
-    return bodies.distinct().select(
-        "request_id", F.posexplode(decode(F.col("body"))).alias("pos", "instance")
-    )
+    instances = _DECODERS[content_type](F.col("body"))
+    return bodies.distinct().select("request_id", F.posexplode(instances).alias("pos", "instance"))
 
 
 def with_validation_rows(
@@ -96,14 +99,14 @@ def pack_replies(scored: DataFrame) -> DataFrame:
 
 
 def unpack_replies(replies: DataFrame) -> DataFrame:
-    """Replace ``body`` with one row of ``pos, prediction, score`` per entry, or one at ``pos`` -1."""
+    """Replace ``body`` with a row of ``pos, prediction, score`` per entry, or one at -1."""
     kept = [name for name in replies.columns if name != "body"]
     entries = F.posexplode_outer(payloads.decode_reply(F.col("body"))).alias("pos", "entry")
     return replies.select(*kept, entries).select(*kept, "pos", "entry.*").fillna({"pos": -1})
 
 
 def review_verdicts(replies: DataFrame) -> DataFrame:
-    """Replace ``body`` with its first ``prediction`` and ``score``, for usable replies to reviews."""
+    """The usable replies to reviews, with the first ``prediction`` and ``score`` of their body."""
     first = F.get(payloads.decode_reply(F.col("body")), 0)
     return (
         replies.where(F.col("review_id").isNotNull())

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a scan over all cores if it has too few splits for half of them.
 
-    A table of any real size has enough splits and is returned as it is, without a shuffle.
+    A table of any real size has enough splits and is returned as it is, without a shuffle. With a
+    key, a row's partition does not depend on the other rows; without, rows are dealt in rotation.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores, *unique_key) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

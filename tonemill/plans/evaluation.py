@@ -46,11 +46,10 @@ def score_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 def accuracy_by_length(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each endpoint's accuracy per 50 words of review length; 250 stands for all longer ones."""
     tables = Tables(spark, input_dir)
-    band = F.least(F.floor(text_length("text") / LENGTH_STEP) * LENGTH_STEP, F.lit(KEEP_HEAD.length))
-    reviews = tables.spread("reviews").select(
-        "review_id", "label", band.cast("int").alias("length_from")
-    )
-    judged = traffic.judged_replies(tables.scan("endpoint_replies").drop("answered_at"), reviews)
+    length = F.least(text_length("text"), F.lit(KEEP_HEAD.length))
+    band = (F.floor(length / LENGTH_STEP) * LENGTH_STEP).cast("int")
+    reviews = tables.spread("reviews").select("review_id", "label", band.alias("length_from"))
+    judged = traffic.judged_replies(tables.spread("endpoint_replies").drop("answered_at"), reviews)
     return judged.groupBy("endpoint", "length_from").agg(
         F.count("*").alias("n"), metrics.accuracy().alias("accuracy")
     )
@@ -61,7 +60,7 @@ def endpoint_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     last_answer = F.max(F.struct("answered_at", "reply_id", "prediction"))
     latest = (
-        traffic.review_verdicts(tables.scan("endpoint_replies"))
+        traffic.review_verdicts(tables.spread("endpoint_replies"))
         .groupBy("review_id", "endpoint")
         .agg(last_answer["prediction"].alias("prediction"))
     )
@@ -72,4 +71,4 @@ def endpoint_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
 def _judged(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     labels = tables.scan("reviews").select("review_id", "label")
-    return traffic.judged_replies(tables.scan("endpoint_replies").drop("answered_at"), labels)
+    return traffic.judged_replies(tables.spread("endpoint_replies").drop("answered_at"), labels)

@@ -36,7 +36,8 @@ WITH {JUDGED},
                rank() OVER (PARTITION BY endpoint ORDER BY score)
                  + (count(*) OVER (PARTITION BY endpoint, score) - 1) / 2 AS mid_rank
         FROM judged)
-SELECT endpoint, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+SELECT endpoint,
+       count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
        (sum(mid_rank) FILTER (label = 1) - n_positive * (n_positive + 1) / 2)
          / nullif(n_positive * n_negative, 0) AS auc
 FROM ranked GROUP BY endpoint

@@ -13,7 +13,7 @@ from tonemill.sources.tables import Tables
 
 def fitted_featurizer(tables: Tables, spec: FeatureSpec) -> Featurizer:
     """Fit on the training reviews, whatever their label, with the stop list that suits the spec."""
-    return Featurizer.fit(tables.train_reviews(), tables.stop_words(spec.stop_list), spec)
+    return Featurizer.fit(tables.train_reviews(), tables.stop_words(spec.stop_list_name), spec)
 
 
 def fit_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tonemill.functions.arrays import with_successors
 from tonemill.functions.labels import has_label
 from tonemill.functions.text import whitespace_tokens
 from tonemill.operators import cloud, distributions, joins, sketches, terms
-from tonemill.operators.lexicon import Lexicon
+from tonemill.operators.lexicon import stop_list
 from tonemill.sources.tables import Tables
 
 
@@ -93,7 +93,7 @@ def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated numbers of distinct terms and adjacent pairs, overall and per class."""
     tables = Tables(spark, input_dir)
     train = tables.train_reviews().select("label", "text")
-    docs = Lexicon(tables.stop_words(), "term").remove(train, whitespace_tokens("text"), "terms")
+    docs = stop_list(tables.stop_words()).remove(train, whitespace_tokens("text"), "terms")
     successions = docs.select("label", F.inline(with_successors("terms")).alias("term", "next"))
     values = {
         "distinct_terms": F.xxhash64("term"),

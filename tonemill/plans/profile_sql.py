@@ -13,7 +13,8 @@ _CLOUD_WORDS = rf"""{TERMS},
     runs AS (
         SELECT review_id, place, generate_subscripts(parts, 1) AS part,
                regexp_replace(ltrim(unnest(parts), ''''), '''s$', '') AS word
-        FROM (SELECT *, regexp_extract_all(term, '[\p{{L}}\p{{N}}_'']+') AS parts FROM train_terms)),
+        FROM (SELECT *, regexp_extract_all(term, '[\p{{L}}\p{{N}}_'']+') AS parts
+              FROM train_terms)),
     remaining AS (
         SELECT * FROM runs
         WHERE NOT regexp_full_match(word, '[0-9]*') AND word NOT IN (SELECT term FROM stop)),
@@ -35,12 +36,14 @@ _PHRASES = f"""{_CLOUD_WORDS},
     cells AS (
         SELECT first_word, second_word, n, total,
                unnest([n, a - n, b - n, total - a - b + n]) AS observed,
-               unnest([a * b, a * (total - b), (total - a) * b, (total - a) * (total - b)]) AS product
+               unnest([a * b, a * (total - b),
+                       (total - a) * b, (total - a) * (total - b)]) AS product
         FROM (SELECT pairs.*, one.n AS a, two.n AS b, (SELECT count(*) FROM folded) AS total
               FROM pairs JOIN words one ON one.word = first_word
                          JOIN words two ON two.word = second_word)),
     phrases AS (
-        SELECT first_word, second_word, n, 2 * sum(observed * ln(observed * total / product)) AS score
+        SELECT first_word, second_word, n,
+               2 * sum(observed * ln(observed * total / product)) AS score
         FROM cells WHERE observed > 0 GROUP BY ALL HAVING score > 30)"""
 
 TERM_FREQ_RAW = f"""
@@ -124,7 +127,8 @@ CLOUD_PHRASES = f"WITH {_PHRASES} SELECT * FROM phrases"
 CLOUD_MERGED_ENTRIES = f"""
 WITH {_PHRASES},
     taken AS (SELECT word, sum(n) AS lost
-              FROM (SELECT unnest([first_word, second_word]) AS word, n FROM phrases) GROUP BY word),
+              FROM (SELECT unnest([first_word, second_word]) AS word, n FROM phrases)
+              GROUP BY word),
     entries AS (
         SELECT word AS entry, 'word' AS kind, (n - coalesce(lost, 0))::BIGINT AS n
         FROM words LEFT JOIN taken USING (word)

@@ -19,7 +19,7 @@ def scoring_requests_decode(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def endpoint_replies_decode(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per prediction of each logged reply, or an empty one for a reply without any."""
-    replies = Tables(spark, input_dir).scan("endpoint_replies")
+    replies = Tables(spark, input_dir).spread("endpoint_replies")
     entries = traffic.unpack_replies(replies.select("reply_id", "endpoint", "body")).distinct()
     return entries.select("reply_id", "pos", "endpoint", "prediction", "score")
 

@@ -12,8 +12,10 @@ WITH {TEXT_INSTANCES},
     instances AS (
         SELECT request_id, pos, text AS instance FROM text_instances
         UNION ALL
-        SELECT request_id, pos, line FROM (SELECT *, string_split(line, ',') AS cells FROM vector_rows)
-        QUALIFY bool_and(len(cells) = 500 AND {are_numbers("cells")}) OVER (PARTITION BY request_id))
+        SELECT request_id, pos, line
+        FROM (SELECT *, string_split(line, ',') AS cells FROM vector_rows)
+        QUALIFY bool_and(len(cells) = 500 AND {are_numbers("cells")})
+                  OVER (PARTITION BY request_id))
 SELECT request_id, coalesce(pos, -1) AS pos,
        CASE WHEN instance IS NOT NULL THEN 'ok'
             WHEN content_type IN ('application/json', 'text/csv') THEN 'bad_body'
@@ -44,7 +46,8 @@ WITH {RAW_TERMS},
         FROM raw_terms JOIN saved_model USING (term) WHERE weight <> 0
         GROUP BY review_id, term, weight)
 SELECT review_id,
-       row_number() OVER (PARTITION BY review_id ORDER BY abs(contribution) DESC, term)::INT AS rank,
+       row_number() OVER (PARTITION BY review_id
+                          ORDER BY abs(contribution) DESC, term)::INT AS rank,
        term, n, contribution
 FROM effects QUALIFY rank <= 10
 """

@@ -77,8 +77,8 @@ WITH {_LENGTHS},
                least(9, floor(10 * (length - lo) / (hi - lo))) AS bin
         FROM lengths WHERE split = 'train'),
     bins AS (SELECT *, unnest(range(10))::INT AS bin FROM (SELECT DISTINCT lo, hi FROM train))
-SELECT bins.bin, lo + bins.bin * (hi - lo) / 10 AS low, lo + (bins.bin + 1) * (hi - lo) / 10 AS high,
-       count(length) AS n
+SELECT bins.bin, lo + bins.bin * (hi - lo) / 10 AS low,
+       lo + (bins.bin + 1) * (hi - lo) / 10 AS high, count(length) AS n
 FROM bins LEFT JOIN train USING (lo, hi, bin) GROUP BY ALL
 """
 

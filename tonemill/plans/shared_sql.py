@@ -87,7 +87,8 @@ UNIT_TFIDF = f"""
         FROM (SELECT term, count(DISTINCT review_id) AS df FROM words WHERE split = 'train'
               GROUP BY term ORDER BY count(*) DESC, term LIMIT 500)),
     unit_tfidf AS (
-        SELECT review_id, term, pos, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS value
+        SELECT review_id, term, pos,
+               raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS value
         FROM (SELECT review_id, term, pos, sum(idf) AS raw
               FROM words JOIN kept USING (term) GROUP BY ALL))"""
 

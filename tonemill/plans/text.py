@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions import text
+from tonemill.functions.labels import in_channel
 from tonemill.models.ngram import common_terms, term_lexicon
-from tonemill.operators.lexicon import Lexicon
+from tonemill.operators.lexicon import stop_list
 from tonemill.sources.lines import valid_label_lines
 from tonemill.sources.tables import Tables
 from tonemill.storage import checkpoint
@@ -34,7 +35,7 @@ def remove_stopwords(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each review without stop words and line-break remnants, and how many tokens that removed."""
     tables = Tables(spark, input_dir)
     tokenized = tokenize_whitespace(spark, input_dir)
-    filtered = Lexicon(tables.stop_words(), "term").remove(tokenized, F.col("tokens"), "kept")
+    filtered = stop_list(tables.stop_words()).remove(tokenized, F.col("tokens"), "kept")
     return filtered.select(
         "review_id",
         text.join_tokens("kept").alias("clean_text"),
@@ -52,7 +53,7 @@ def word_ngrams(spark: SparkSession, input_dir: str) -> DataFrame:
 def prune_rare_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sound label line without the tokens that the training channel has fewer than twice."""
     lines = valid_label_lines(Tables(spark, input_dir).spread("label_lines"))
-    common = checkpoint(common_terms(lines.where(F.col("channel") == "train")))
+    common = checkpoint(common_terms(lines.where(in_channel("train"))))
     pruned = term_lexicon(common).keep(lines, F.col("tokens"), "kept")
     dropped = F.size("tokens") - F.size("kept")
     return pruned.select("line_id", F.col("kept").alias("tokens"), dropped.alias("n_dropped"))

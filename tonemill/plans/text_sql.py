@@ -33,7 +33,8 @@ FROM lines
 
 PRUNE_RARE_TERMS = f"""
 WITH {_LINES},
-    uses AS (SELECT line_id, channel, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS place
+    uses AS (SELECT line_id, channel, unnest(tokens) AS term,
+                    generate_subscripts(tokens, 1) AS place
              FROM lines),
     common AS (SELECT term FROM uses WHERE channel = 'train' GROUP BY term HAVING count(*) >= 2),
     kept AS (SELECT line_id, list(term ORDER BY place) AS survivors

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import has_label, is_train
-from tonemill.models import vector_classifiers
 from tonemill.models.featurizer import COUNTS
 from tonemill.models.sequence_classifiers import EMBEDDING_BAG
+from tonemill.models.vector_classifiers import TextClassifier, fit_logistic, sweep_lasso
 from tonemill.operators.holdouts import FIT, hold_out_tail
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources.tables import Tables
@@ -19,9 +19,7 @@ def logistic_term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vocabulary term's log-odds per occurrence in the unpenalised logistic count model."""
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, COUNTS)
-    examples = vector_classifiers.linear_examples(featurizer.vectors(tables.train_reviews()))
-    model = vector_classifiers.fit_logistic(examples)
-    return vector_classifiers.term_weights(spark, model, featurizer.vocabulary)
+    return TextClassifier.fit(tables.train_reviews(), featurizer, fit_logistic).term_weights(spark)
 
 
 def logistic_penalty_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def logistic_penalty_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     vectors = checkpoint(fitted_featurizer(tables, COUNTS).vectors(labelled))
     rows = hold_out_tail(vectors, "review_id")
     is_fitted = F.col("role") == FIT
-    return vector_classifiers.sweep_lasso(rows.where(is_fitted), rows.where(~is_fitted))
+    return sweep_lasso(rows.where(is_fitted), rows.where(~is_fitted))
 
 
 def training_history(spark: SparkSession, input_dir: str) -> DataFrame:

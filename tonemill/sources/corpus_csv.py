@@ -1,12 +1,12 @@
 """The labelled corpus as CSV with the header ``index,reviews,labels``.
 
-Quoted text may span lines, so Spark cannot split such a file: a large corpus should be a folder of
-many files, which is what the writer produces.
+Quoted text may span lines, and Spark cannot split a file in which it does. Such a corpus should be
+a folder of many files, which is what the writer produces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.records import CSV_HEADER, parse_corpus_record
@@ -33,7 +33,7 @@ def write_corpus_csv(corpus: DataFrame, path: str, key: str = "review_id") -> No
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """``review_id, text, label, split`` from one CSV folder per split. Empty text reads as null."""
-    rows = _reader(spark).schema(f"{_FILE_SCHEMA}, split string").csv(path)
+    rows = spark.read.csv(path, f"{_FILE_SCHEMA}, split string", multiLine=True, **_DIALECT)
     return rows.withColumnsRenamed(_TABLE_NAMES)
 
 
@@ -43,10 +43,8 @@ def read_corpus_csv_pair(spark: SparkSession, train_path: str, test_path: str) -
     Columns go by position, so the index may be unnamed. An index or label that is not a number
     reads as null. The index counts within its split.
     """
-    train, test = (
-        _reader(spark).schema(_FILE_SCHEMA).csv(path).withColumn("split", F.lit(split))
-        for split, path in (("train", train_path), ("test", test_path))
-    )
+    train = _read_split(spark, train_path).withColumn("split", F.lit("train"))
+    test = _read_split(spark, test_path).withColumn("split", F.lit("test"))
     return train.union(test).withColumnsRenamed(_TABLE_NAMES)
 
 
@@ -55,5 +53,7 @@ def parse_corpus_records(records: DataFrame) -> DataFrame:
     return with_parsed(records, parse_corpus_record(F.col("record")))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True)
+def _read_split(spark: SparkSession, path: str) -> DataFrame:
+    """Let many tasks share a file, unless one of its lines ends inside quotes."""
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return spark.read.csv(path, _FILE_SCHEMA, multiLine=not unclosed.isEmpty(), **_DIALECT)

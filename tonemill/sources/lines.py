@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions import records
+from tonemill.functions.arrays import once
 from tonemill.functions.records import FEATURE_WIDTH, Precision
 from tonemill.sources.validation import is_ok, require_ok, with_parsed
 
@@ -55,7 +56,10 @@ def parse_feature_lines(
     lines: DataFrame, width: int = FEATURE_WIDTH, precision: Precision = "float"
 ) -> DataFrame:
     """Add ``status, label, features`` to a table of raw ``line``s."""
-    return with_parsed(lines, records.parse_feature_line(F.col("line"), width, precision))
+    line = F.col("line")
+    valued = lines.withColumn("_values", once(records.feature_values(line, width, precision)))
+    parsed = with_parsed(valued, records.feature_record(line, F.col("_values"), width))
+    return parsed.drop("_values")
 
 
 def valid_label_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import Literal
 
 from pyspark.ml.feature import StopWordsRemover
@@ -12,7 +13,7 @@ from tonemill.functions.labels import has_label, is_test, is_train
 from tonemill.operators.joins import attach_labels
 from tonemill.parallel import spread
 from tonemill.sources.corpus_csv import read_corpus_csv, read_corpus_csv_pair
-from tonemill.storage import Location
+from tonemill.storage import Location, stage
 
 # The first column of each table is its key. Timestamps carry no zone and mean UTC.
 SCHEMAS = {
@@ -34,6 +35,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int",
 }
 
+# The tables in which a row may come again under the same key.
+_REPEATING = ("sequence_labels", "scoring_requests", "endpoint_replies")
+
 # What is left of an HTML line break in cleaned review text.
 LINE_BREAK_REMNANT = "br"
 
@@ -41,7 +45,11 @@ StopList = Literal["general", "wide"]
 
 
 class Tables:
-    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``."""
+    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``.
+
+    In place of ``reviews.parquet`` it may hold the corpus as ``train.csv`` and ``test.csv``, or as
+    the CSV folders ``split=train`` and ``split=test`` that the export jobs write.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -53,13 +61,13 @@ class Tables:
     def scan(self, name: str) -> DataFrame:
         """The table as it is stored, for light work per row."""
         if name == "reviews" and not self._holds("reviews.parquet"):
-            return self._csv_reviews()
+            return self._csv_reviews
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
         """The table in enough partitions for heavy work per row, such as tokenising."""
         table = self.scan(name)
-        return spread(table, table.columns[0])
+        return spread(table) if name in _REPEATING else spread(table, table.columns[0])
 
     def train_reviews(self) -> DataFrame:
         return self.spread("reviews").where(is_train())
@@ -74,24 +82,25 @@ class Tables:
         return attach_labels(self.spread("review_sequences"), labels, "seq_id")
 
     def stop_words(self, list_name: StopList = "general") -> DataFrame:
-        """The distinct lower-cased ``term``s of a stop list.
+        """The lower-cased ``term``s of a stop list.
 
         The general list also gets the line-break remnant. A folder without stop lists uses Spark's
         English list.
         """
         extra = [LINE_BREAK_REMNANT] if list_name == "general" else []
         if not self._holds("stop_words.parquet"):
-            return self._terms(StopWordsRemover.loadDefaultStopWords("english") + extra).distinct()
+            return self._terms(StopWordsRemover.loadDefaultStopWords("english") + extra)
         listed = self.scan("stop_words").where(F.col("list_name") == list_name)
-        return listed.select(F.lower("word").alias("term")).union(self._terms(extra)).distinct()
+        return listed.select(F.lower("word").alias("term")).union(self._terms(extra))
 
+    @cached_property
     def _csv_reviews(self) -> DataFrame:
-        """The corpus as ``train.csv`` and ``test.csv``, or as one exported CSV folder per split."""
+        """A CSV corpus, parsed once however often a job reads it."""
         if self._holds("train.csv"):
             train, test = f"{self._folder}/train.csv", f"{self._folder}/test.csv"
-            return read_corpus_csv_pair(self.spark, train, test)
+            return stage(read_corpus_csv_pair(self.spark, train, test))
         if self._holds("split=train"):
-            return read_corpus_csv(self.spark, self._folder)
+            return stage(read_corpus_csv(self.spark, self._folder))
         raise FileNotFoundError(f"{self._folder} holds neither reviews.parquet nor a CSV corpus.")
 
     def _holds(self, entry: str) -> bool:

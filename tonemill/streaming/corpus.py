@@ -66,8 +66,14 @@ def stream_label_balance(
 ) -> DataFrame:
     """Keep ``daily_balance``: the reviews of each class per UTC day of posting and split."""
     folder = output_folder(spark, output_dir, "balance-stream")
-    schema = "day date, split string, n_positive bigint, n_negative bigint, n_other bigint"
-    daily = MergedTable(spark, f"{folder}/daily_balance", schema, summed("day", "split"))
+    share = F.try_divide("n_positive", F.col("n_positive") + F.col("n_negative"))
+    daily = MergedTable(
+        spark,
+        f"{folder}/daily_balance",
+        "day date, split string, n_positive bigint, n_negative bigint, n_other bigint, "
+        "positive_share double",
+        summed("day", "split", positive_share=share),
+    )
 
     positive, negative = (F.col("label").eqNullSafe(label).cast("bigint") for label in (1, 0))
     reviews = read_stream(Tables(spark, input_dir), "reviews", folder).dropna(subset="posted_at")
@@ -79,5 +85,4 @@ def stream_label_balance(
         (1 - positive - negative).alias("n_other"),
     )
     catch_up(votes, folder, daily.apply)
-    share = F.try_divide("n_positive", F.col("n_positive") + F.col("n_negative"))
-    return daily.read().withColumn("positive_share", share)
+    return daily.read()

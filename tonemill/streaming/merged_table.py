@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import settings
@@ -18,12 +18,13 @@ _PART_NAME = re.compile(r"(?P<batch>\d{12})-(?P<kind>snapshot|changes)-\w+")
 _COMMITTED = "_COMMITTED"
 
 
-def summed(*keys: str) -> Merge:
-    """Rows with equal keys are added up."""
+def summed(*keys: str, **derived: Column) -> Merge:
+    """Rows with equal keys are added up, and the ``derived`` columns are computed from the sums."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        measures = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        measures = [name for name in rows.columns if name not in (*keys, *derived)]
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        return sums.withColumns(derived)
 
     return merge
 
@@ -69,7 +70,7 @@ class MergedTable:
             return
         rewrite = self._is_rewrite_due()
         if rewrite and self._parts:
-            changes = self._stored().unionByName(changes)
+            changes = self._stored().unionByName(changes, allowMissingColumns=True)
         kind = "snapshot" if rewrite else "changes"
         folder = DisposableFolder(self._spark, f"{self._path}/{batch_id:012}-{kind}")
         self._merge(changes).write.parquet(folder.path)

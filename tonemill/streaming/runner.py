@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tonemill.sources.tables import SCHEMAS, Tables
@@ -34,6 +36,20 @@ def read_stream(tables: Tables, name: str, folder: str) -> DataFrame:
     return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
+def without_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    Spark sends all copies in a batch to the task that remembers their key. Each task thins its own
+    first, so that a storm of retries does not swamp that one.
+    """
+
+    def thinned(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in records:
+            yield rows.take(np.unique(rows[key], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Give each unprocessed batch to ``handle``, which must cope with a repeat of the last one."""
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tonemill.functions.labels import has_label
 from tonemill.functions.payloads import JSON_TYPE, decode_text_request
 from tonemill.models.term_model import TermModel
-from tonemill.operators.joins import join_many_to_one
 from tonemill.operators.metrics import is_correct
 from tonemill.operators.traffic import review_verdicts
 from tonemill.sources.tables import Tables
 from tonemill.storage import output_folder
 from tonemill.streaming.merged_table import MergedTable, summed
-from tonemill.streaming.runner import cached, catch_up, read_batches, read_stream, write_batch
+from tonemill.streaming.runner import (
+    cached,
+    catch_up,
+    read_batches,
+    read_stream,
+    without_repeats,
+    write_batch,
+)
 
 
 def stream_score_requests(
@@ -36,7 +42,7 @@ def stream_score_requests(
             write_batch(model.score(texts), f"{folder}/scores", batch_id)
 
     stream = read_stream(tables, "scoring_requests", folder)
-    first_tries = stream.where(F.col("content_type") == JSON_TYPE).dropDuplicates(["request_id"])
+    first_tries = without_repeats(stream.where(F.col("content_type") == JSON_TYPE), "request_id")
     catch_up(first_tries, folder, score)
     schema = "request_id bigint, pos int, margin double, score double, prediction int"
     return read_batches(spark, f"{folder}/scores", schema)
@@ -49,19 +55,22 @@ def stream_daily_accuracy(
     folder = output_folder(spark, output_dir, "accuracy-stream")
     tables = Tables(spark, input_dir)
     labels = tables.scan("reviews").where(has_label()).select("review_id", "label")
-    schema = "day date, endpoint string, n bigint, n_correct bigint"
-    daily = MergedTable(spark, f"{folder}/daily_accuracy", schema, summed("day", "endpoint"))
+    daily = MergedTable(
+        spark,
+        f"{folder}/daily_accuracy",
+        "day date, endpoint string, n bigint, n_correct bigint, accuracy double",
+        summed("day", "endpoint", accuracy=F.col("n_correct") / F.col("n")),
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as verdicts:
-            votes = join_many_to_one(verdicts, labels, "review_id").select(
-                F.to_date("answered_at").alias("day"),
-                "endpoint",
-                F.lit(1).alias("n"),
-                is_correct().cast("int").alias("n_correct"),
-            )
-            daily.apply(votes, batch_id)
+        # Counting first leaves a much-requested review only a few rows for the join.
+        day = F.to_date("answered_at").alias("day")
+        counts = batch.groupBy("review_id", day, "endpoint", "prediction").count()
+        with cached(counts.withColumnRenamed("count", "n")) as votes:
+            n_correct = F.when(is_correct(), F.col("n")).otherwise(0).alias("n_correct")
+            judged = votes.join(labels, "review_id").select("day", "endpoint", "n", n_correct)
+            daily.apply(judged, batch_id)
 
     stream = review_verdicts(read_stream(tables, "endpoint_replies", folder))
-    catch_up(stream.dropDuplicates(["reply_id"]), folder, add)
-    return daily.read().withColumn("accuracy", F.col("n_correct") / F.col("n"))
+    catch_up(without_repeats(stream, "reply_id"), folder, add)
+    return daily.read()
