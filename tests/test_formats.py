@@ -72,6 +72,7 @@ def test_sparse_vectors_are_written_with_all_their_zeros(spark):
 def test_text_requests_must_be_strict_json(spark):
     sound = '{"instances": ["a\\n", ""], "other": 1}'
     faulty = [sound + "]", sound + ", 1", sound + sound, sound[:-1], '{"instances": [1]}', "[]"]
+    faulty += [sound + ', "more": 1', f"{sound},{sound}", '{}],"items":[{},' + sound, f"[{sound}]"]
     decoded = evaluate(spark, payloads.decode_text_request, [sound, *faulty])
     assert decoded == [["a\n", ""]] + [None] * len(faulty)
 

@@ -11,7 +11,9 @@ from tests.samples import BIG_ID
 from tests.support import accuracy_of, assert_same_rows, rows_of
 from tonemill.jobs import comparison, ngram_models, sequence_models, vector_models
 from tonemill.models.ngram import NgramModel
+from tonemill.models.sequence_classifiers import CONVOLUTIONAL, DEEP_EMBEDDING_BAG, EMBEDDING_BAG
 from tonemill.models.term_model import TermModel
+from tonemill.models.vector_classifiers import TextClassifier
 from tonemill.plans import training
 from tonemill.sources.lines import valid_label_lines
 from tonemill.sources.tables import Tables
@@ -59,6 +61,16 @@ def test_a_csv_corpus_with_other_test_rows_gives_the_same_model(
     assert {key: from_csv[key] for key in from_table} == pytest.approx(from_table, abs=1e-6)
 
 
+def test_perceptron_layers_follow_the_vocabulary_and_survive_saving(
+    spark, separable_data, tmp_path
+):
+    result = vector_models.perceptron_tfidf_job(spark, separable_data, str(tmp_path))
+    saved = TextClassifier.load(spark, f"{tmp_path}/model")
+    assert saved.model.getLayers() == [36, 9, 16, 2]
+    scores = _scores(saved.score(Tables(spark, separable_data).test_reviews()))
+    assert scores == _scores(result) and scores[BIG_ID + 3] == scores[BIG_ID + 4]
+
+
 def test_written_term_weights_reproduce_the_logistic_scores(spark, medium_data, tmp_path):
     result = vector_models.logistic_counts_job(spark, medium_data, str(tmp_path))
     assert accuracy_of(result) >= 0.65
@@ -153,14 +165,16 @@ def test_early_stopping_saves_the_best_epoch(spark, medium_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "epochs"),
+    ("job", "recipe", "epochs"),
     [
-        (sequence_models.conv_sequence_job, 10),
-        (sequence_models.embedding_bag_job, 40),
-        (sequence_models.embedding_deep_job, 40),
+        (sequence_models.conv_sequence_job, CONVOLUTIONAL, 10),
+        (sequence_models.embedding_bag_job, EMBEDDING_BAG, 40),
+        (sequence_models.embedding_deep_job, DEEP_EMBEDDING_BAG, 40),
     ],
 )
-def test_sequence_jobs_learn_and_keep_a_history(spark, separable_data, tmp_path, job, epochs):
+def test_sequence_jobs_learn_and_keep_their_model_and_history(
+    spark, separable_data, tmp_path, job, recipe, epochs
+):
     result = job(spark, separable_data, str(tmp_path))
     scores = _scores(result)
     assert result.count() == 82 and scores[BIG_ID] == scores[BIG_ID + 1]
@@ -168,6 +182,8 @@ def test_sequence_jobs_learn_and_keep_a_history(spark, separable_data, tmp_path,
     history = sorted(spark.read.parquet(f"{tmp_path}/history").collect())
     assert [row[:3] for row in history] == [(epoch + 1, 192, 128) for epoch in range(epochs)]
     assert history[-1].loss < history[0].loss and history[-1].val_acc > 0.95
+    test = Tables(spark, separable_data).labelled_sequences().where("split = 'test'")
+    assert _scores(recipe.load(spark, f"{tmp_path}/model").score(test)) == scores
 
 
 def test_validation_rows_never_change_the_weights(spark, separable_data, tmp_path):

@@ -14,10 +14,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """``value`` as a column of its own that later filters reuse.
+    """``value`` as a column of its own that later expressions reuse.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse or tokenise each row twice. It pushes nothing below a generator.
+    Spark copies a projected expression into the filters and lambdas that use it, which would
+    compute it several times for each row. It copies nothing out of a generator.
     """
     return F.explode(F.array(value))
 

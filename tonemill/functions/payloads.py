@@ -26,17 +26,19 @@ def _json_member(body: Column, name: str, kind: str) -> Column:
     """A member of a JSON object; null unless the whole body is valid and the member has that type.
 
     Spark's parser stops at the end of the first value and would overlook what trails it. So the
-    body is parsed inside an object that ends in the body's hash, which only a clean parse reaches.
+    body is parsed as the middle of a list of three, between two seals that hold its hash.
     """
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit('{"body":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    schema = f"body struct<{name}: {kind}>, seal bigint, fault string"
-    return let(
-        F.from_json(sealed, schema, _STRICT_JSON),
-        lambda parsed: F.when(
-            parsed["fault"].isNull() & (parsed["seal"] == seal), parsed["body"][name]
-        ),
-    )
+    digest = F.xxhash64(body)
+    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+
+    def member(parsed: Column) -> Column:
+        first, middle, last = (F.get(parsed["items"], place) for place in range(3))
+        is_intact = (first["_seal"] == digest) & (last["_seal"] == first["_seal"])
+        return F.when(parsed["fault"].isNull() & is_intact, middle[name])
+
+    schema = f"items array<struct<_seal: bigint, {name}: {kind}>>, fault string"
+    return let(F.from_json(sealed, schema, _STRICT_JSON), member)
 
 
 def _json_number(entry: Column, name: str) -> Column:

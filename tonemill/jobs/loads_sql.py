@@ -1,6 +1,6 @@
 """The results of ``loads``, stated in DuckDB SQL."""
 
-from tonemill.plans.shared_sql import CSV_RECORDS, RESERVED_INDEX, are_numbers, pieces
+from tonemill.plans.shared_sql import CSV_RECORDS, are_numbers, pieces
 
 CORPUS_CSV_LOAD = f"WITH {CSV_RECORDS} SELECT * FROM records"
 
@@ -32,4 +32,8 @@ SELECT row_id, channel,
 FROM cut
 """
 
-WORD_INDEX_JSON_LOAD = RESERVED_INDEX
+WORD_INDEX_JSON_LOAD = """
+SELECT word, word_rank + 3 AS id FROM word_index
+WHERE word NOT IN ('<PAD>', '<START>', '<UNK>', '<UNUSED>')
+UNION ALL VALUES ('<PAD>', 0), ('<START>', 1), ('<UNK>', 2), ('<UNUSED>', 3)
+"""

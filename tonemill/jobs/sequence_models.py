@@ -16,7 +16,7 @@ from tonemill.models.sequence_classifiers import (
     EMBEDDING_BAG,
     Recipe,
 )
-from tonemill.models.training import EpochStore, scores
+from tonemill.models.training import EpochStore, save_weights, scores
 from tonemill.sources.tables import Tables
 from tonemill.storage import output_folder, write_table
 
@@ -28,7 +28,7 @@ def conv_sequence_job(
 ) -> DataFrame:
     """Train the convolutional classifier on the first 250 ids of each review; score the test split.
 
-    Writes ``history``, ``predictions`` and ``test_metrics``.
+    Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
     return _train_and_test(spark, input_dir, output_dir, CONVOLUTIONAL)
 
@@ -38,7 +38,7 @@ def embedding_bag_job(
 ) -> DataFrame:
     """Train the averaged-embedding classifier on the last 256 ids; score the test split.
 
-    Writes ``history``, ``predictions`` and ``test_metrics``.
+    Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
     return _train_and_test(spark, input_dir, output_dir, EMBEDDING_BAG)
 
@@ -48,7 +48,7 @@ def embedding_deep_job(
 ) -> DataFrame:
     """Train the batch-normalised embedding classifier on squared error; score the test split.
 
-    Writes ``history``, ``predictions`` and ``test_metrics``.
+    Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
     return _train_and_test(spark, input_dir, output_dir, DEEP_EMBEDDING_BAG)
 
@@ -72,8 +72,8 @@ def resume_embedding_training(
         restart.save(RESUME_AFTER_EPOCH, saved)
     resumed = EMBEDDING_BAG.fit(train, "seq_id", f"{folder}/resumed_states")
 
-    padded = EMBEDDING_BAG.padding.padded("ids")
-    both = scores(spark, EMBEDDING_BAG.network, [unbroken.weights, resumed.weights], padded)
+    weights = [unbroken.model.weights, resumed.model.weights]
+    both = scores(spark, EMBEDDING_BAG.network, weights, EMBEDDING_BAG.padding.padded("ids"))
     test = sequences.where(is_test()).withColumn("scores", both)
     scored = test.selectExpr("seq_id", "label", "scores[0] AS score", "scores[1] AS resumed_score")
     return write_table(scored, f"{folder}/predictions")
@@ -85,6 +85,7 @@ def _train_and_test(
     folder = output_folder(spark, output_dir, "sequence-model")
     sequences = Tables(spark, input_dir).labelled_sequences()
     fit = recipe.fit(sequences.where(is_train()), "seq_id", f"{folder}/states")
+    save_weights(spark, fit.model.weights, f"{folder}/model")
     publish_report(fit.history(), f"{folder}/history")
     test = sequences.where(is_test()).select("seq_id", "label", "ids")
-    return publish_predictions(fit.score(test), folder)
+    return publish_predictions(fit.model.score(test), folder)

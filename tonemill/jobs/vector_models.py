@@ -55,13 +55,14 @@ def perceptron_tfidf_job(
 ) -> DataFrame:
     """Train a multilayer perceptron on TF-IDF features and score the test reviews.
 
-    Writes ``predictions`` and ``test_metrics``, whose ``hard_label_auc`` is the ROC area of the
-    0/1 predictions.
+    Writes ``model``, ``predictions`` and ``test_metrics``, whose ``hard_label_auc`` is the ROC area
+    of the 0/1 predictions.
     """
     folder = output_folder(spark, output_dir, "perceptron-tfidf")
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, TFIDF).require_terms()
     classifier = TextClassifier.fit(tables.train_reviews(), featurizer, fit_perceptron)
+    classifier.save(f"{folder}/model")
     return publish_predictions(classifier.score(tables.test_reviews()), folder)
 
 
@@ -70,22 +71,23 @@ def linear_tfidf_job(
 ) -> DataFrame:
     """Train a linear classifier from files of unit-length TF-IDF and score the test reviews.
 
-    A tenth of the training reviews is held out. Writes ``features``, ``featurizer``, ``model``,
+    A tenth of the training reviews is held out. Writes ``features``, ``model``,
     ``validation_metrics``, ``predictions`` and ``test_metrics``.
     """
     folder = output_folder(spark, output_dir, "linear-tfidf")
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, UNIT_TFIDF)
-    featurizer.save(f"{folder}/featurizer")
     labelled = hold_out_by_hash(tables.train_reviews().where(has_label()), "review_id")
     lines.write_feature_lines(featurizer.vectors(labelled), f"{folder}/features", "channel")
 
     rows = as_vectors(lines.read_feature_lines(spark, f"{folder}/features", "channel"))
-    model = _saved_linear_model(rows.where(in_channel("train")), f"{folder}/model")
+    model = fit_ridge_logistic(rows.where(in_channel("train")))
+    TextClassifier(featurizer, model).save(f"{folder}/model")
     held_out = score_vectors(model, rows.where(in_channel(VALIDATION)))
     publish_report(metrics.summary(held_out), f"{folder}/validation_metrics")
-    scored = TextClassifier(featurizer, model).score(tables.test_reviews())
-    return publish_predictions(scored, folder)
+
+    classifier = TextClassifier.load(spark, f"{folder}/model")
+    return publish_predictions(classifier.score(tables.test_reviews()), folder)
 
 
 def score_vector_requests(
@@ -99,8 +101,9 @@ def score_vector_requests(
     folder = output_folder(spark, output_dir, "vector-requests")
     tables = Tables(spark, input_dir)
     rows = as_vectors(lines.valid_feature_lines(tables.spread("feature_rows")))
-    model = _saved_linear_model(rows.where(in_channel("train")), f"{folder}/model")
+    fit_ridge_logistic(rows.where(in_channel("train"))).write().overwrite().save(f"{folder}/model")
 
+    model = LogisticRegressionModel.load(f"{folder}/model")
     instances = traffic.valid_instances(tables.spread("scoring_requests"), CSV_TYPE)
     requests = as_vectors(instances.withColumn("features", parse_number_row(F.col("instance"))))
     validation = rows.where(in_channel(VALIDATION))
@@ -135,9 +138,3 @@ def linear_converged_fit(
     )
     publish_report(outcome, f"{folder}/convergence")
     return write_table(scored.select("row_id", "channel", "label", "score"), f"{folder}/scores")
-
-
-def _saved_linear_model(train: DataFrame, path: str) -> LogisticRegressionModel:
-    """Fit and save a model, and return it as loaded, so that scores come from the saved one."""
-    fit_ridge_logistic(train).write().overwrite().save(path)
-    return LogisticRegressionModel.load(path)

@@ -28,7 +28,7 @@ def incremental_vocabulary_refresh(
     """
     folder = output_folder(spark, output_dir, "vocabulary-refresh")
     tables = Tables(spark, input_dir)
-    reviews = tables.train_reviews().dropna(subset="posted_at")
+    reviews = tables.train_reviews().where(F.isnotnull("posted_at"))
     reviews = reviews.withColumn("month", F.trunc(F.to_date("posted_at"), "month"))
     # One row per calendar month.
     monthly = dict(sorted(reviews.groupBy("month").count().collect()))

@@ -1,6 +1,7 @@
 """What a Spark task does with its shard: Adam steps, averaging of weight changes, and scoring.
 
-Training state is one ``3 x P`` matrix: the P weights and Adam's two moment estimates for each.
+Training state is a matrix with one column per weight. Its first row holds the weights, and two more
+hold Adam's moment estimates if the shards share those.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ _SCORING_BATCH = 256
 
 @dataclass(frozen=True)
 class Layout:
-    """Where each named array lies in a flat vector, and into how many parts it is cut to merge."""
+    """The arrays in each of a state's ``depth`` rows, and the ``parts`` it is merged in."""
 
     shapes: dict[str, tuple[int, ...]]
-    parts: int = 1
+    depth: int
+    parts: int
 
     @property
     def size(self) -> int:
@@ -54,25 +56,31 @@ class LocalSteps:
         self, start: np.ndarray, steps_taken: int, records: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Emit what the shard changed, one row per part of the layout."""
-        state = start.copy()
+        state = np.zeros((3, self.layout.size), np.float32)
+        state[: len(start)] = start
         weights, means, squares = (self.layout.views(row) for row in state)
         examples = 0
         for step, rows in enumerate(_mini_batches(records, self.batch_size), steps_taken + 1):
-            labels = rows["label"].to_numpy().astype(np.float32)
-            gradient = self.network.gradient(weights, _batch(rows["ids"]), labels)
-            rate = self.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
-            for name, slope in gradient.values.items():
-                at = gradient.rows if name == "embedding" else slice(None)
-                # A short last batch counts for the rows that it has.
-                slope = slope.astype(np.float32) * (len(rows) / self.batch_size)
-                mean = _BETA_1 * means[name][at] + (1 - _BETA_1) * slope
-                square = _BETA_2 * squares[name][at] + (1 - _BETA_2) * slope * slope
-                means[name][at], squares[name][at] = mean, square
-                weights[name][at] -= rate * mean / (np.sqrt(square) + _EPSILON)
+            self._step(weights, means, squares, rows, step)
             examples += len(rows)
-        state -= start
+        changes = state[: len(start)] - start
         for part in range(self.layout.parts if examples else 0):
-            yield _change_row(part, examples, state[:, self.layout.part(part)])
+            yield _change_row(part, examples, changes[:, self.layout.part(part)])
+
+    def _step(
+        self, weights: Weights, means: Weights, squares: Weights, rows: pa.RecordBatch, step: int
+    ) -> None:
+        labels = rows["label"].to_numpy().astype(np.float32)
+        gradient = self.network.gradient(weights, _batch(rows["ids"]), labels)
+        rate = self.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
+        for name, values in gradient.values.items():
+            at = gradient.rows if name == "embedding" else slice(None)
+            # A short last batch counts only for the rows that it has.
+            slope = values.astype(np.float32) * (len(rows) / self.batch_size)
+            mean = _BETA_1 * means[name][at] + (1 - _BETA_1) * slope
+            square = _BETA_2 * squares[name][at] + (1 - _BETA_2) * slope * slope
+            means[name][at], squares[name][at] = mean, square
+            weights[name][at] -= rate * mean / (np.sqrt(square) + _EPSILON)
 
 
 def average_changes(
@@ -83,13 +91,14 @@ def average_changes(
     for row in (row for batch in records for row in batch.to_pylist()):
         part, extent = row["part"], layout.part(row["part"])
         if part not in sums:
-            sums[part], examples[part] = np.zeros(3 * (extent.stop - extent.start)), 0
+            sums[part], examples[part] = np.zeros(layout.depth * (extent.stop - extent.start)), 0
         changed = np.unpackbits(np.frombuffer(row["changed"], np.uint8), count=len(sums[part]))
         changes = np.frombuffer(row["changes"], np.float32).astype(np.float64)
         np.add.at(sums[part], np.flatnonzero(changed.view(bool)), row["examples"] * changes)
         examples[part] += row["examples"]
     for part, total in sums.items():
-        yield part, examples[part], (total / examples[part]).astype(np.float32).reshape(3, -1)
+        mean = (total / examples[part]).astype(np.float32)
+        yield part, examples[part], mean.reshape(layout.depth, -1)
 
 
 def merge_changes(layout: Layout, records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

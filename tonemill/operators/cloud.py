@@ -53,7 +53,8 @@ def words_and_collocations(
     words = checkpoint(_fold_plurals(bigrams))
     total = words.agg(F.sum("n")).first()[0] or 0
 
-    stems = bigrams.withColumn("first_stem", singular(F.col("word"))).dropna(subset="second_stem")
+    followed = bigrams.where(F.isnotnull("second_stem"))
+    stems = followed.withColumn("first_stem", singular(F.col("word")))
     pairs = stems.groupBy("first_stem", "second_stem").agg(F.sum("n").alias("n"))
     for side in ("first", "second"):
         member = words.toDF(*(f"{side}_{name}" for name in words.columns))

@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill import settings
+from tonemill.functions.arrays import once
 from tonemill.operators.joins import join_many_to_one
 from tonemill.operators.ordering import Order, first_rows
 from tonemill.storage import checkpoint
 
-_ENTRIES_PER_BUCKET = 4
+_ENTRIES_PER_BUCKET = 8
+
+# Inline entries travel as JSON objects, whose parser refuses very long names.
+_MAX_INLINE_KEY_LENGTH = 10_000
 
 
 class Lexicon:
@@ -32,15 +36,16 @@ class Lexicon:
 
         room = settings.INLINE_ENTRIES.get(table.sparkSession)
         leading = first_rows(table, room + 1, priority) if priority else table.limit(room + 1)
-        inline = _collect_if_small(leading.select(*entry))
-        self.is_inline = inline is not None and len(inline) <= room
-        self._inline_value = _hashed_lookup((inline or [])[:room], self._entries.dtypes[1][1])
+        fetched = _collect_if_small(leading.select(*entry))
+        inline = [row for row in fetched or [] if len(row["key"]) <= _MAX_INLINE_KEY_LENGTH][:room]
+        self.is_inline = inline == fetched
+        self._inline_value = _hashed_lookup(inline, dict(self._entries.dtypes)["value"])
 
     def translate(self, df: DataFrame, words: Column, target: str) -> DataFrame:
         """Add ``target``: the value of each of ``words``, or null where the table has none."""
         if self.is_inline:
             return df.withColumn(target, F.transform(words, self._inline_value))
-        return self._resolve(df, words, target, lambda slots: slots["value"])
+        return self._with_join(df, words, target, F.col("_values"))
 
     def keep(self, df: DataFrame, words: Column, target: str) -> DataFrame:
         """Add ``target``: those of ``words`` that are in the table."""
@@ -56,38 +61,35 @@ class Lexicon:
         if self.is_inline:
             kept = F.filter(words, lambda word: wanted(self._inline_value(word)))
             return df.withColumn(target, kept)
+        kept = F.filter("_words", lambda _, place: wanted(F.col("_values")[place]))
+        return self._with_join(df, words, target, kept)
 
-        def kept_keys(slots: Column) -> Column:
-            return F.filter(slots, lambda slot: wanted(slot["value"]))["key"]
-
-        return self._resolve(df, words, target, kept_keys)
+    def _with_join(self, df: DataFrame, words: Column, target: str, result: Column) -> DataFrame:
+        """Add ``result``, an expression over the parallel arrays ``_words`` and ``_values``."""
+        numbered = df.withColumns({"_row": F.monotonically_increasing_id(), "_words": words})
+        # The checkpoint pins the row numbers, which a recomputed task might assign differently.
+        rows = checkpoint(numbered.withColumn("_inline", F.transform("_words", self._inline_value)))
 
-    def _resolve(
-        self, df: DataFrame, words: Column, target: str, finish: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add ``finish`` of each row's ordered array of ``struct<place, key, value>``."""
+        def missed(value: Column, place: Column) -> Column:
+            word = F.col("_words")[place]
+            return F.when(value.isNull(), F.struct(place.alias("place"), word.alias("key")))
 
-        def slot(word: Column, place: Column) -> Column:
-            value = self._inline_value(word)
-            return F.struct(place.alias("place"), word.alias("key"), value.alias("value"))
+        def found(value: Column, place: Column) -> Column:
+            return F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))
 
-        # The checkpoint pins the row numbers, which a recomputed task might assign differently.
-        rows = checkpoint(
-            df.withColumns(
-                {"_row": F.monotonically_increasing_id(), "_slots": F.transform(words, slot)}
-            )
-        )
-        missed = F.filter("_slots", lambda entry: entry["value"].isNull())
-        misses = rows.select("_row", F.inline(missed)).drop("value")
+        misses = rows.select("_row", F.inline(F.array_compact(F.transform("_inline", missed))))
         joined = (
             join_many_to_one(misses, self._entries, "key", "left")
             .groupBy("_row")
-            .agg(F.collect_list(F.struct("place", "key", "value")).alias("_joined"))
+            .agg(F.collect_list(F.struct("place", "value")).alias("_joined"))
+        )
+        merged = F.sort_array(F.concat(F.array_compact(F.transform("_inline", found)), "_joined"))
+        return (
+            rows.join(joined, "_row", "left")
+            .withColumn("_values", once(F.coalesce(merged["value"], "_inline")))
+            .withColumn(target, result)
+            .drop("_row", "_words", "_inline", "_joined", "_values")
         )
-        found = F.filter("_slots", lambda entry: entry["value"].isNotNull())
-        slots = F.coalesce(F.sort_array(F.concat(found, "_joined")), "_slots")
-        resolved = rows.join(joined, "_row", "left").withColumn(target, finish(slots))
-        return resolved.drop("_row", "_slots", "_joined")
 
 
 def stop_list(stop_words: DataFrame) -> Lexicon:
@@ -99,7 +101,7 @@ def _collect_if_small(entries: DataFrame) -> list[dict] | None:
     """A limited number of entries with their key hashes, unless they exceed the byte limit too."""
     packed = F.to_json(F.collect_list(F.struct(F.hash("key").alias("hash"), "key", "value")))
     fits = F.octet_length(packed) <= settings.INLINE_BYTES.get(entries.sparkSession)
-    payload = entries.dropna(subset="key").agg(F.when(fits, packed)).first()[0]
+    payload = entries.where(F.isnotnull("key")).agg(F.when(fits, packed)).first()[0]
     return payload and json.loads(payload)
 
 
@@ -108,5 +110,6 @@ def _hashed_lookup(entries: list[dict], value_type: str) -> Callable[[Column], C
     buckets = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
     for entry in entries:
         buckets[entry["hash"] % len(buckets)][entry["key"]] = entry.get("value")
-    maps = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
+    schema = f"array<map<string,{value_type}>>"
+    maps = F.from_json(F.lit(json.dumps(buckets)), schema, {"mode": "FAILFAST"})
     return lambda word: maps[F.pmod(F.hash(word), F.lit(len(buckets)))][word]

@@ -86,11 +86,9 @@ def _mentions(docs: DataFrame, tokens: Column, kept: Sequence[str]) -> DataFrame
     Summing these yields both counts from one aggregation, where counting distinct documents would
     shuffle a row per document and term.
     """
-    terms = docs.select(*kept, tokens.alias("_tokens")).select(
-        *kept,
-        F.size("_tokens").alias("_length"),
-        F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"))).alias("_place", "term"),
-    )
+    texts = docs.select(*kept, tokens.alias("_tokens")).withColumn("_length", F.size("_tokens"))
+    mentions = F.concat("_tokens", F.array_distinct("_tokens"))
+    terms = texts.select(*kept, "_length", F.posexplode(mentions).alias("_place", "term"))
     occurrence = (F.col("_place") < F.col("_length")).cast("int")
     return terms.select(*kept, "term", occurrence.alias("n"), (1 - occurrence).alias("df"))
 

@@ -38,7 +38,7 @@ def top_terms(spark: SparkSession, input_dir: str) -> DataFrame:
 def top_terms_by_label(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 25 most frequent filtered terms per class of a text table whose labels are kept apart."""
     tables = Tables(spark, input_dir)
-    labels = tables.scan("labels").withColumnRenamed("quality", "label").dropna(subset="label")
+    labels = tables.scan("labels").withColumnRenamed("quality", "label").where(F.isnotnull("label"))
     labelled = joins.attach_labels(tables.spread("documents"), labels, "doc_id")
     leaders = terms.leading_terms(_filtered_counts_by_label(tables, labelled), groups=["label"])
     return leaders.select("label", "rank", "term", "n")
@@ -47,7 +47,7 @@ def top_terms_by_label(spark: SparkSession, input_dir: str) -> DataFrame:
 def top_terms_by_film(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 25 most frequent filtered terms of each film, and how many of its reviews use them."""
     tables = Tables(spark, input_dir)
-    reviews = tables.spread("reviews").dropna(subset="film_id")
+    reviews = tables.spread("reviews").where(F.isnotnull("film_id"))
     counts = terms.term_statistics(reviews, whitespace_tokens("text"), ["film_id"])
     filtered = terms.without_terms(counts, tables.stop_words())
     leaders = terms.leading_terms(filtered, groups=["film_id"])

@@ -39,8 +39,8 @@ def explain_review_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 def film_score_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The saved model's opinion of each film, and its accuracy on the film's labelled reviews."""
     tables = Tables(spark, input_dir)
-    reviews = tables.spread("reviews").dropna(subset="film_id").select("film_id", "label", "text")
-    scored = TermModel(tables.scan("saved_model")).score(reviews)
+    reviews = tables.spread("reviews").where(F.isnotnull("film_id"))
+    scored = TermModel(tables.scan("saved_model")).score(reviews.select("film_id", "label", "text"))
     return scored.groupBy("film_id").agg(
         F.count("*").alias("n_reviews"),
         F.sum("prediction").alias("n_predicted_positive"),

@@ -29,11 +29,6 @@ def rank_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     return terms.ranked_terms(terms.term_counts(train, whitespace_tokens("text")))
 
 
-def reserve_token_ids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The stored word index as ids, shifted to make room for the four reserved tokens."""
-    return sequences.with_reserved_tokens(Tables(spark, input_dir).scan("word_index"))
-
-
 def encode_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each review as ids of the stored word index, and how many of its tokens are unknown."""
     tables = Tables(spark, input_dir)

@@ -1,14 +1,6 @@
 """The results of ``sequences``, stated in DuckDB SQL."""
 
-from tonemill.plans.shared_sql import (
-    DECODED,
-    RANKS,
-    RAW_TERMS,
-    RESERVED_INDEX,
-    TOKENS,
-    last,
-    padded,
-)
+from tonemill.plans.shared_sql import DECODED, RANKS, RAW_TERMS, TOKENS, last, padded
 
 _CAPPED = """
     capped AS (
@@ -21,8 +13,6 @@ _LENGTHS = "lengths AS (SELECT *, coalesce(len(ids), 0) AS length FROM review_se
 
 RANK_VOCABULARY = f"WITH {RANKS} SELECT term, n, rank FROM ranks"
 
-RESERVE_TOKEN_IDS = RESERVED_INDEX
-
 ENCODE_SEQUENCES = f"""
 WITH {RAW_TERMS},
     encoded AS (

@@ -98,11 +98,6 @@ PREPARED_REVIEWS = f"""{STOP},
                list_filter({TREEBANK}, lambda t: NOT list_contains(stop_list, t)) AS tokens
         FROM (SELECT *, (SELECT list(term) FROM stop) AS stop_list FROM reviews))"""
 
-RESERVED_INDEX = """
-    SELECT word, word_rank + 3 AS id FROM word_index
-    WHERE word NOT IN ('<PAD>', '<START>', '<UNK>', '<UNUSED>')
-    UNION ALL VALUES ('<PAD>', 0), ('<START>', 1), ('<UNK>', 2), ('<UNUSED>', 3)"""
-
 DECODED = """
     entries AS (SELECT seq_id, unnest(ids) AS id, generate_subscripts(ids, 1) AS place
                 FROM review_sequences),

@@ -54,9 +54,9 @@ def prune_rare_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sound label line without the tokens that the training channel has fewer than twice."""
     lines = valid_label_lines(Tables(spark, input_dir).spread("label_lines"))
     common = checkpoint(common_terms(lines.where(in_channel("train"))))
-    pruned = term_lexicon(common).keep(lines, F.col("tokens"), "kept")
-    dropped = F.size("tokens") - F.size("kept")
-    return pruned.select("line_id", F.col("kept").alias("tokens"), dropped.alias("n_dropped"))
+    measured = lines.select("line_id", "tokens", F.size("tokens").alias("length"))
+    pruned = term_lexicon(common).keep(measured, F.col("tokens"), "tokens")
+    return pruned.withColumn("n_dropped", F.col("length") - F.size("tokens")).drop("length")
 
 
 def _tokenized(spark: SparkSession, input_dir: str, tokens: Callable[[str], Column]) -> DataFrame:

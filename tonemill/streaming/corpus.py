@@ -76,8 +76,8 @@ def stream_label_balance(
     )
 
     positive, negative = (F.col("label").eqNullSafe(label).cast("bigint") for label in (1, 0))
-    reviews = read_stream(Tables(spark, input_dir), "reviews", folder).dropna(subset="posted_at")
-    votes = reviews.select(
+    reviews = read_stream(Tables(spark, input_dir), "reviews", folder)
+    votes = reviews.where(F.isnotnull("posted_at")).select(
         F.to_date("posted_at").alias("day"),
         "split",
         positive.alias("n_positive"),
