@@ -1,8 +1,8 @@
 """Tokenisers. Each lower-cases its text, keeps order and repeats, and gives null text no tokens.
 
 White space means the six ASCII characters of Java's ``\\s``; a no-break space does not separate.
-Text is never Unicode-normalised. Repetitions are possessive, so that a token of any length is
-matched without backtracking or recursion.
+Text is never Unicode-normalised. Repeated groups are possessive, so that a token of any length is
+matched without recursion.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from tonemill.functions.arrays import adjacent, let
 _WORD = r"\p{L}\p{N}_"
 _CLITIC = rf"(?:n't|'s|'re|'ve|'ll|'d|'m)(?![{_WORD}])"
 _RUN_BEFORE_CLITIC = rf"(?:[{_WORD}&&[^n]]++|n(?!'t(?![{_WORD}])))++"
-_TREEBANK_TOKEN = rf"{_RUN_BEFORE_CLITIC}(?:-{_RUN_BEFORE_CLITIC})*+|{_CLITIC}|\S"
+_HYPHENATED = rf"{_RUN_BEFORE_CLITIC}(?:-{_RUN_BEFORE_CLITIC})*+"
+# A special case of the above that covers most words at half the cost.
+_PLAIN_WORD = r"[a-z]+(?=[ ,.])"
+_TREEBANK_TOKEN = rf"({_PLAIN_WORD}|{_HYPHENATED}|{_CLITIC}|\S)\s*"
 
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), group)
 
 
 def fields(text: Column | str) -> Column:
@@ -42,17 +45,17 @@ def treebank_tokens(text: Column | str) -> Column:
 
     ``shouldn't've`` gives ``should``, ``n't`` and ``'ve``. Only white space is lost.
     """
-    return _matches(F.lower(text), _TREEBANK_TOKEN)
+    return _matches(F.lower(text), _TREEBANK_TOKEN, group=1)
 
 
 def word_tokens(text: Column | str) -> Column:
     """Runs of two or more letters, numbers or underscores."""
-    return _matches(F.lower(text), rf"[{_WORD}]{{2,}}+")
+    return _matches(F.lower(text), rf"[{_WORD}][{_WORD}]+")
 
 
 def cloud_words(text: Column | str) -> Column:
     """The words that a word cloud shows: no punctuation, possessive ``'s`` or plain numbers."""
-    words = _matches(F.lower(text), rf"[{_WORD}][{_WORD}']*+")
+    words = _matches(F.lower(text), rf"[{_WORD}][{_WORD}']*")
     words = F.transform(words, lambda word: _without_suffix(word, word.endswith("'s"), 2))
     return F.filter(words, lambda word: F.ltrim(word, F.lit("0123456789")) != "")
 

@@ -4,5 +4,8 @@ A job writes named tables, files and models under ``output_dir`` and returns its
 stored. A rerun replaces them and leaves anything else in that folder alone. Without ``output_dir``
 the job uses a new folder under ``spark.checkpoint.dir``.
 
+Jobs that profile, export or train on reviews also take an ``input_dir`` that holds the corpus as
+``train.csv`` and ``test.csv``; see ``sources.tables.Tables``.
+
 A module ``<name>_sql`` states the results of ``<name>`` in DuckDB SQL, for the tests to compare.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrays import with_successors
+from tonemill.functions.arrays import once, with_successors
 from tonemill.functions.labels import has_label
 from tonemill.functions.text import whitespace_tokens
 from tonemill.operators import cloud, distributions, joins, sketches, terms
@@ -91,9 +91,7 @@ def cloud_merged_entries(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated numbers of distinct terms and adjacent pairs, overall and per class."""
-    tables = Tables(spark, input_dir)
-    train = tables.train_reviews().select("label", "text")
-    docs = stop_list(tables.stop_words()).remove(train, whitespace_tokens("text"), "terms")
+    docs = _filtered_training_terms(Tables(spark, input_dir))
     successions = docs.select("label", F.inline(with_successors("terms")).alias("term", "next"))
     values = {
         "distinct_terms": F.xxhash64("term"),
@@ -107,14 +105,18 @@ def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each class's 25 leading terms from a sketch, each count within 0.01% of the class total."""
-    tables = Tables(spark, input_dir)
-    train = tables.train_reviews().where(has_label())
-    tokens = train.select("label", F.explode(whitespace_tokens("text")).alias("term"))
-    filtered = terms.without_terms(tokens, tables.stop_words())
-    leaders = sketches.frequent_items(filtered, "term", terms.LEADING_TERMS, ["label"])
+    docs = _filtered_training_terms(Tables(spark, input_dir)).where(has_label())
+    uses = docs.select("label", F.explode("terms").alias("term"))
+    leaders = sketches.frequent_items(uses, "term", terms.LEADING_TERMS, ["label"])
     return leaders.select("label", "rank", "term", "estimate", "total")
 
 
+def _filtered_training_terms(tables: Tables) -> DataFrame:
+    train = tables.train_reviews().select("label", "text")
+    docs = stop_list(tables.stop_words()).remove(train, whitespace_tokens("text"), "terms")
+    return docs.select("label", once(F.col("terms")).alias("terms"))
+
+
 def _filtered_counts_by_label(tables: Tables, docs: DataFrame) -> DataFrame:
     counts = terms.term_counts(docs, whitespace_tokens("text"), ["label"])
     return terms.without_terms(counts, tables.stop_words())
