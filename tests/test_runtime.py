@@ -21,6 +21,12 @@ def test_run_writes_under_the_output_folder(spark, small_data, tmp_path, name, t
     assert spark.read.parquet(f"{tmp_path}/{table}").count() > 0
 
 
+def test_run_passes_parameters_on(spark, small_data, tmp_path):
+    places = ["--input", small_data, "--output", str(tmp_path)]
+    cli.main(["run", "lookup_rows", *places, "--parameters", '{"positions": [5]}'])
+    assert [row.pos for row in spark.read.parquet(f"{tmp_path}/lookup_rows").collect()] == [5, 5]
+
+
 def _cluster(settings):
     """Made up: just enough of a session on a cluster."""
     chosen = []

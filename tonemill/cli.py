@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,20 +15,9 @@ from tonemill.storage import write_table
 
 def main(arguments: Sequence[str] | None = None) -> None:
     available = tasks()
-    parser = argparse.ArgumentParser(prog="tonemill", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every query and job")
-    run = commands.add_parser("run", help="run one of them and show the start of its result")
-    run.add_argument("name", choices=available, metavar="NAME")
-    run.add_argument(
-        "--input", required=True, help="folder of Parquet tables, or of train.csv and test.csv"
-    )
-    run.add_argument("--output", help="folder for a job's outputs, or for a query's result")
-    options = parser.parse_args(arguments)
-
+    options = _parser(available).parse_args(arguments)
     if options.command == "list":
-        for name, task in available.items():
-            print(f"{name:32}{task.summary}")
+        print("\n".join(f"{name:32}{task.summary}" for name, task in available.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -35,9 +25,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tonemill {options.name}").getOrCreate()
     task = available[options.name]
     if task.writes_output:
-        result = task.run(spark, options.input, options.output)
+        result = task.run(spark, options.input, options.output, **options.parameters)
     else:
-        result = task.run(spark, options.input)
+        result = task.run(spark, options.input, **options.parameters)
         if options.output:
             result = write_table(result, f"{options.output}/{options.name}")
     result.show()
+
+
+def _parser(names: Collection[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tonemill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="name and describe every query and job")
+    run = commands.add_parser("run", help="run one of them and show the start of its result")
+    run.add_argument("name", choices=names, metavar="NAME")
+    run.add_argument(
+        "--input", required=True, help="folder of Parquet tables, or of train.csv and test.csv"
+    )
+    run.add_argument("--output", help="folder for a job's outputs, or for a query's result")
+    run.add_argument(
+        "--parameters",
+        type=json.loads,
+        default={},
+        help='further arguments as JSON, such as {"positions": [5, 9]} for lookup_rows',
+    )
+    return parser

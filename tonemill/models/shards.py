@@ -74,13 +74,16 @@ class LocalSteps:
         gradient = self.network.gradient(weights, _batch(rows["ids"]), labels)
         rate = self.learning_rate * math.sqrt(1 - _BETA_2**step) / (1 - _BETA_1**step)
         for name, values in gradient.values.items():
-            at = gradient.rows if name == "embedding" else slice(None)
             # A short last batch counts only for the rows that it has.
-            slope = values.astype(np.float32) * (len(rows) / self.batch_size)
-            mean = _BETA_1 * means[name][at] + (1 - _BETA_1) * slope
-            square = _BETA_2 * squares[name][at] + (1 - _BETA_2) * slope * slope
-            means[name][at], squares[name][at] = mean, square
-            weights[name][at] -= rate * mean / (np.sqrt(square) + _EPSILON)
+            slope = values.astype(np.float32, order="C") * (len(rows) / self.batch_size)
+            arrays = weights[name], means[name], squares[name]
+            if name == "embedding" and gradient.rows is not None:
+                touched = [array.take(gradient.rows, axis=0) for array in arrays]
+                _adam(*touched, slope, rate)
+                for array, updated in zip(arrays, touched):
+                    array[gradient.rows] = updated
+            else:
+                _adam(*arrays, slope, rate)
 
 
 def average_changes(
@@ -125,6 +128,14 @@ def margins(network: Network, snapshots: Sequence[Weights], ids: pa.ListArray) -
     return pa.ListArray.from_arrays(offsets, logits.ravel())
 
 
+def _adam(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, slope: np.ndarray, rate: float
+) -> None:
+    mean += (1 - _BETA_1) * (slope - mean)
+    square += (1 - _BETA_2) * (slope * slope - square)
+    weights -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+
 def _change_row(part: int, examples: int, changes: np.ndarray) -> pa.RecordBatch:
     """Only the entries that moved, with a bit mask that says which they are."""
     changed = changes != 0
