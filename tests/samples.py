@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import random
 from datetime import datetime, timedelta
@@ -67,6 +68,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_csv_pair(folder: Path, reviews: list[tuple]) -> None:
+    """Write reviews as ``train.csv`` and ``test.csv``, with an unnamed index column."""
+    for split in ("train", "test"):
+        rows = [(row[0], *row[4:]) for row in reviews if row[2] == split]
+        with (folder / f"{split}.csv").open("w", newline="", encoding="utf-8") as stream:
+            csv.writer(stream).writerows([("", "reviews", "labels"), *rows])
+
+
 def deliver(folder: Path, name: str, rows: list[tuple]) -> None:
     """Add one file to a table that is stored as a folder."""
     table = folder / f"{name}.parquet"

@@ -7,9 +7,10 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from tests import samples
-from tests.support import assert_matches_sql, evaluate, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, evaluate, rows_of
 from tonemill.functions import payloads, records
 from tonemill.jobs import exports, loads
+from tonemill.jobs.profile import corpus_profile_job
 from tonemill.plans import features, profile
 from tonemill.plans.shared_sql import PREPARED_REVIEWS
 from tonemill.sources import lines
@@ -128,6 +129,18 @@ def test_an_exported_corpus_is_accepted_as_input(spark, small_data, tmp_path):
     assert rows_of(from_csv) == rows_of(profile.term_freq_raw(spark, small_data))
 
 
+@pytest.mark.parametrize(
+    "job", [corpus_profile_job, exports.label_lines_export, exports.feature_csv_export]
+)
+def test_jobs_give_the_same_result_for_a_csv_pair(spark, odd_data, tmp_path, job):
+    samples.write_tables(tmp_path, stop_words=samples.STOP_WORDS)
+    samples.write_csv_pair(tmp_path, samples.odd_tables()["reviews"])
+    from_csv, from_table = job(spark, str(tmp_path)), job(spark, odd_data)
+    if "split" in from_table.columns:
+        from_table = from_table.where("split IN ('train', 'test')")
+    assert_same_rows(from_csv, from_table)
+
+
 def test_a_csv_pair_is_read_by_position_with_the_default_stop_list(spark, tmp_path):
     (tmp_path / "train.csv").write_bytes(b',reviews,labels\n0,"The ""cast""\nbr",1\nx,so\\,pos\n')
     (tmp_path / "test.csv").write_bytes(b"index,reviews,labels\r\n0, dull ,0\r\n")

@@ -9,6 +9,7 @@ from tests import samples
 from tests.support import assert_matches_sql, rows_of
 from tonemill.jobs import vocabulary_refresh
 from tonemill.jobs.vocabulary_refresh_sql import INCREMENTAL_VOCABULARY_REFRESH
+from tonemill.plans.shared_sql import CSV_RECORDS
 from tonemill.streaming import corpus, corpus_sql, runner, traffic, traffic_sql
 from tonemill.streaming.merged_table import MergedTable, latest, summed
 
@@ -60,6 +61,14 @@ def test_a_finished_stream_reruns_unchanged_and_keeps_its_quarantine(spark, odd_
     assert quarantined == sorted(sent - {row[0] for row in first})
 
 
+def test_invalid_records_are_quarantined_and_the_corpus_can_be_reopened(spark, odd_data, tmp_path):
+    result = corpus.stream_corpus_upsert(spark, odd_data, str(tmp_path))
+    assert rows_of(corpus.corpus_table(spark, str(tmp_path)).read()) == rows_of(result)
+    faulty = f"""WITH {CSV_RECORDS} SELECT record_id, split, status, record
+        FROM records JOIN review_csv USING (record_id, split) WHERE status <> 'ok'"""
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine").drop("batch"), faulty, odd_data)
+
+
 def test_a_large_table_stores_changes_and_folds_them_later(spark, tmp_path, large_scale_plans):
     def opened():
         return MergedTable(spark, str(tmp_path), "id bigint, n bigint", summed("id"))

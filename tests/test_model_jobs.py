@@ -1,7 +1,5 @@
 """The training jobs from end to end, judged on rows that they did not fit."""
 
-import csv
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,10 +51,7 @@ def test_a_csv_corpus_with_other_test_rows_gives_the_same_model(
     spark, separable_data, tmp_path, job
 ):
     misleading = [(-key, 1, "test", None, "great unheard " * 9, 0) for key in range(1, 200)]
-    for split in ("train", "test"):
-        rows = [(row[0], *row[4:]) for row in TABLES["reviews"] + misleading if row[2] == split]
-        with (tmp_path / f"{split}.csv").open("w", newline="") as stream:
-            csv.writer(stream).writerows([("", "reviews", "labels"), *rows])
+    samples.write_csv_pair(tmp_path, TABLES["reviews"] + misleading)
     from_csv, from_table = _scores(job(spark, str(tmp_path))), _scores(job(spark, separable_data))
     assert {key: from_csv[key] for key in from_table} == pytest.approx(from_table, abs=1e-6)
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
+from tonemill.jobs.profile import corpus_profile_job
 from tonemill.models.featurizer import UNIT_TFIDF, FeatureSpec, Featurizer
 from tonemill.models.term_model import TermModel
 from tonemill.operators import distributions, metrics
@@ -89,6 +90,20 @@ def test_density_integrates_to_one_and_needs_two_values(spark):
     assert distributions.density_curve(_spectrum(spark, [4, 4]), "name").isEmpty()
 
 
+def test_the_profile_job_stores_what_the_single_queries_return(spark, odd_data, tmp_path):
+    corpus_profile_job(spark, odd_data, str(tmp_path))
+    stored = {
+        "raw_frequencies": profile.term_freq_raw,
+        "filtered_frequencies": profile.term_freq_filtered,
+        "class_frequencies": profile.term_freq_by_label,
+        "log_frequency_histogram": profile.log_freq_histogram,
+        "log_frequency_density": profile.log_freq_density,
+        "cloud_weights": profile.cloud_weights,
+    }
+    for table, query in stored.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{table}"), query(spark, odd_data))
+
+
 def test_plurals_fold_only_into_a_singular_that_occurs(spark, tmp_path):
     reviews = samples.train_reviews("Films film's film, lens boss bos 1987")
     folder = samples.write_tables(tmp_path, reviews=reviews, stop_words=[])

@@ -7,11 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.functions.labels import has_label
 from tonemill.functions.text import whitespace_tokens
 from tonemill.operators import cloud, distributions, terms
 from tonemill.parallel import concurrently
 from tonemill.sources.tables import Tables
-from tonemill.storage import checkpoint, output_folder, write_table
+from tonemill.storage import checkpoint, output_folder, stage, write_table
 
 SPECTRUM_LEADERS = 5
 
@@ -27,8 +28,9 @@ def corpus_profile_job(
     folder = output_folder(spark, output_dir, "corpus-profile")
     tables = Tables(spark, input_dir)
     train, stop_words = tables.train_reviews(), tables.stop_words()
-    raw = checkpoint(terms.class_counts(train, whitespace_tokens("text")))
-    filtered = checkpoint(terms.without_terms(raw, stop_words))
+    marks = stop_words.distinct().withColumn("stop_mark", F.lit(True))
+    raw = stage(terms.class_counts(train, whitespace_tokens("text")).join(marks, "term", "left"))
+    filtered = raw.where(F.isnull("stop_mark"))
     spectra = checkpoint(terms.scope_spectra(filtered))
     by_label = filtered.selectExpr("term", "stack(2, 0, n_negative, 1, n_positive) AS (label, n)")
     by_label = by_label.where(F.col("n") > 0).select("label", "term", "n")
@@ -56,8 +58,8 @@ def _report(
         "labels": terms.ranked_terms(labels),
         "raw": terms.leading_terms(raw),
         "filtered": terms.leading_terms(filtered),
-        "positive": terms.leading_terms(by_label.where(F.col("label") == 1)),
-        "negative": terms.leading_terms(by_label.where(F.col("label") == 0)),
+        "positive": terms.leading_terms(by_label.where(has_label(1))),
+        "negative": terms.leading_terms(by_label.where(has_label(0))),
         "spectrum": terms.leading_terms(spectrum, SPECTRUM_LEADERS),
     }
     item = F.col("term").cast("string").alias("item")

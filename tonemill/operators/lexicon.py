@@ -31,6 +31,7 @@ class Lexicon:
     """
 
     def __init__(self, table: DataFrame, key: str, value: str | None = None, priority: Order = ()):
+        table = table.where(F.isnotnull(key))
         entry = [F.col(key).alias("key"), (F.col(value) if value else F.lit(True)).alias("value")]
         self._entries = table.select(*entry)
 
@@ -101,7 +102,7 @@ def _collect_if_small(entries: DataFrame) -> list[dict] | None:
     """A limited number of entries with their key hashes, unless they exceed the byte limit too."""
     packed = F.to_json(F.collect_list(F.struct(F.hash("key").alias("hash"), "key", "value")))
     fits = F.octet_length(packed) <= settings.INLINE_BYTES.get(entries.sparkSession)
-    payload = entries.where(F.isnotnull("key")).agg(F.when(fits, packed)).first()[0]
+    payload = entries.agg(F.when(fits, packed)).first()[0]
     return payload and json.loads(payload)
 
 

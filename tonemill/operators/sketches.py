@@ -46,20 +46,20 @@ def heavy_hitters(df: DataFrame, item: str, k: int, groups: Sequence[str] = ())
 def frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str]) -> DataFrame:
     """Each group's ``k`` leading items, with ``rank``, ``estimate`` and the group's ``total``.
 
-    A group so flat that its sketch cannot tell ``k`` leaders from noise is counted exactly.
+    If a group is so flat that its sketch cannot tell ``k`` leaders from noise, the items are
+    counted exactly instead.
     """
+    order = [F.desc("estimate"), item]
     sketched = checkpoint(heavy_hitters(df, item, k, groups))
     listed = F.aggregate("leaders.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    is_settled = (F.size("leaders") == k) | (listed == F.col("total"))
-    estimates = sketched.where(is_settled).select(
-        *groups, "total", F.inline("leaders").alias(item, "estimate")
-    )
-    flat = sketched.where(~is_settled).select(F.struct(*groups).alias("_group"), "total")
-    if not flat.isEmpty():
-        counts = df.groupBy(*groups, item).agg(F.count(item).alias("estimate"))
-        exact = counts.where(F.col("estimate") > 0).join(flat, F.struct(*groups) == F.col("_group"))
-        estimates = estimates.unionByName(exact.drop("_group"))
-    return top_k(estimates, k, [F.desc("estimate"), item], groups)
+    if sketched.where((F.size("leaders") < k) & (listed != F.col("total"))).isEmpty():
+        estimates = sketched.select(*groups, F.inline("leaders").alias(item, "estimate"), "total")
+        return top_k(estimates, k, order, groups)
+
+    counts = df.where(F.isnotnull(item)).groupBy(*groups, item).agg(F.count("*").alias("estimate"))
+    totals = sketched.select(F.struct(*groups).alias("_group"), "total")
+    leaders = top_k(counts, k, order, groups)
+    return leaders.join(totals, F.struct(*groups) == F.col("_group")).drop("_group")
 
 
 def distinct_counts(

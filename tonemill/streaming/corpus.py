@@ -16,6 +16,27 @@ from tonemill.streaming.merged_table import MergedTable, latest, summed
 from tonemill.streaming.runner import cached, catch_up, read_stream, write_batch
 
 
+def corpus_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    schema = "split string, review_index bigint, record_id bigint, text string, label int"
+    merge = latest(["split", "review_index"], version="record_id")
+    return MergedTable(spark, f"{output_dir}/corpus", schema, merge)
+
+
+def term_count_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    schema = "label int, term string, n bigint, df bigint"
+    return MergedTable(spark, f"{output_dir}/term_counts", schema, summed("label", "term"))
+
+
+def daily_balance_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    schema = (
+        "day date, split string, n_positive bigint, n_negative bigint, n_other bigint, "
+        "positive_share double"
+    )
+    share = F.try_divide("n_positive", F.col("n_positive") + F.col("n_negative"))
+    merge = summed("day", "split", positive_share=share)
+    return MergedTable(spark, f"{output_dir}/daily_balance", schema, merge)
+
+
 def stream_corpus_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -24,12 +45,7 @@ def stream_corpus_upsert(
     Headers and invalid records go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "corpus-stream")
-    corpus = MergedTable(
-        spark,
-        f"{folder}/corpus",
-        "split string, review_index bigint, record_id bigint, text string, label int",
-        latest(["split", "review_index"], version="record_id"),
-    )
+    corpus = corpus_table(spark, folder)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:
@@ -49,8 +65,7 @@ def stream_term_counts(
     folder = output_folder(spark, output_dir, "term-stream")
     tables = Tables(spark, input_dir)
     stop_words = tables.stop_words()
-    schema = "label int, term string, n bigint, df bigint"
-    counts = MergedTable(spark, f"{folder}/term_counts", schema, summed("label", "term"))
+    counts = term_count_table(spark, folder)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         statistics = term_statistics(batch, whitespace_tokens("text"), ["label"])
@@ -66,15 +81,7 @@ def stream_label_balance(
 ) -> DataFrame:
     """Keep ``daily_balance``: the reviews of each class per UTC day of posting and split."""
     folder = output_folder(spark, output_dir, "balance-stream")
-    share = F.try_divide("n_positive", F.col("n_positive") + F.col("n_negative"))
-    daily = MergedTable(
-        spark,
-        f"{folder}/daily_balance",
-        "day date, split string, n_positive bigint, n_negative bigint, n_other bigint, "
-        "positive_share double",
-        summed("day", "split", positive_share=share),
-    )
-
+    daily = daily_balance_table(spark, folder)
     positive, negative = (F.col("label").eqNullSafe(label).cast("bigint") for label in (1, 0))
     reviews = read_stream(Tables(spark, input_dir), "reviews", folder)
     votes = reviews.where(F.isnotnull("posted_at")).select(

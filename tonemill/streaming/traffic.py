@@ -23,6 +23,12 @@ from tonemill.streaming.runner import (
 )
 
 
+def daily_accuracy_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    schema = "day date, endpoint string, n bigint, n_correct bigint, accuracy double"
+    merge = summed("day", "endpoint", accuracy=F.col("n_correct") / F.col("n"))
+    return MergedTable(spark, f"{output_dir}/daily_accuracy", schema, merge)
+
+
 def stream_score_requests(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,12 +61,7 @@ def stream_daily_accuracy(
     folder = output_folder(spark, output_dir, "accuracy-stream")
     tables = Tables(spark, input_dir)
     labels = tables.scan("reviews").where(has_label()).select("review_id", "label")
-    daily = MergedTable(
-        spark,
-        f"{folder}/daily_accuracy",
-        "day date, endpoint string, n bigint, n_correct bigint, accuracy double",
-        summed("day", "endpoint", accuracy=F.col("n_correct") / F.col("n")),
-    )
+    daily = daily_accuracy_table(spark, folder)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         # Counting first leaves a much-requested review only a few rows for the join.
