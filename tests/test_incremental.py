@@ -56,6 +56,8 @@ def test_a_finished_stream_reruns_unchanged_and_keeps_its_quarantine(spark, odd_
     first = rows_of(traffic.stream_score_requests(spark, odd_data, str(tmp_path)))
     assert rows_of(traffic.stream_score_requests(spark, odd_data, str(tmp_path))) == first
     assert len(list(tmp_path.glob("scores/batch=*"))) >= runner.MIN_BATCHES
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     sent = {row[0] for row in TABLES["scoring_requests"] if row[2] == "application/json"}
     quarantined = [row[0] for row in rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))]
     assert quarantined == sorted(sent - {row[0] for row in first})

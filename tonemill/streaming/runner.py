@@ -52,8 +52,10 @@ def without_repeats(stream: DataFrame, key: str) -> DataFrame:
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Give each unprocessed batch to ``handle``, which must cope with a repeat of the last one."""
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with _defaults(spark, _STATE_SETTINGS | partitions):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -83,6 +85,12 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. A stream keeps its first choice, and a cluster may still be starting up."""
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+
+
 def _cut_into_files(table: DataFrame, path: str) -> str:
     """Copy once: a second copy would have new file names and be read as new rows."""
     done = Location(table.sparkSession, f"{path}/_COMPLETE")
