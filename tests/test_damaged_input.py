@@ -6,9 +6,14 @@ import io
 import json
 import random
 
-from tests.support import evaluate, rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests import samples
+from tests.support import evaluate, rows_of, session_settings
+from tonemill import settings
 from tonemill.functions import payloads, records
-from tonemill.sources.corpus_csv import read_corpus_csv, write_corpus_csv
+from tonemill.sources.corpus_csv import read_corpus_csv, read_corpus_csv_pair, write_corpus_csv
 
 CSV_CHARACTERS = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "é", "👍"]
 
@@ -104,3 +109,26 @@ def test_csv_files_keep_every_character(spark, tmp_path):
     corpus = spark.createDataFrame(rows, "review_id bigint, text string, label int, split string")
     write_corpus_csv(corpus, f"{tmp_path}/corpus")
     assert rows_of(read_corpus_csv(spark, f"{tmp_path}/corpus")) == rows
+
+
+@pytest.fixture
+def split_csv_files(spark, large_scale_plans):
+    limits = {settings.WHOLE_FILE_BYTES.key: 10, "spark.sql.files.maxPartitionBytes": 2000}
+    with session_settings(spark, limits):
+        yield
+
+
+def test_many_tasks_share_a_csv_file_with_line_breaks(spark, tmp_path, split_csv_files):
+    texts = [*_awkward_texts(), None, "longer than a split\n" * 400, "0,like a record,1\n" * 3]
+    rows = [(key, text, key % 3 - 1, "train") for key, text in enumerate(texts)]
+    samples.write_csv_pair(tmp_path, [(row[0], 1, "train", None, *row[1:3]) for row in rows])
+    corpus = read_corpus_csv_pair(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv")
+    assert corpus.select(F.spark_partition_id()).distinct().count() > 4
+    assert rows_of(corpus) == rows
+
+
+def test_a_stray_quote_in_a_shared_file_stops_the_job(spark, tmp_path, split_csv_files):
+    path = tmp_path / "train.csv"
+    path.write_text(',reviews,labels\n0,a 12" record,1\n1,fine,0\n')
+    with pytest.raises(Exception, match="Malformed record"):
+        read_corpus_csv_pair(spark, str(path), str(path)).collect()

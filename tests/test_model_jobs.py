@@ -18,6 +18,13 @@ from tonemill.sources.tables import Tables
 
 TABLES = samples.separable_tables()
 
+TEXT_JOBS = [
+    vector_models.logistic_counts_job,
+    vector_models.perceptron_tfidf_job,
+    vector_models.linear_tfidf_job,
+    ngram_models.ngram_bag_job,
+]
+
 
 def _scores(result):
     rows = result.collect()
@@ -25,15 +32,7 @@ def _scores(result):
     return {row[:-2] if "source" in result.columns else row[0]: row.score for row in rows}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        vector_models.logistic_counts_job,
-        vector_models.perceptron_tfidf_job,
-        vector_models.linear_tfidf_job,
-        ngram_models.ngram_bag_job,
-    ],
-)
+@pytest.mark.parametrize("job", TEXT_JOBS)
 def test_text_jobs_score_every_test_review(spark, separable_data, tmp_path, job):
     result = job(spark, separable_data, str(tmp_path))
     assert result.columns == ["review_id", "label", "score", "prediction"]
@@ -46,7 +45,7 @@ def test_text_jobs_score_every_test_review(spark, separable_data, tmp_path, job)
     assert reported.accuracy == pytest.approx(accuracy_of(result))
 
 
-@pytest.mark.parametrize("job", [vector_models.linear_tfidf_job, ngram_models.ngram_bag_job])
+@pytest.mark.parametrize("job", TEXT_JOBS)
 def test_a_csv_corpus_with_other_test_rows_gives_the_same_model(
     spark, separable_data, tmp_path, job
 ):

@@ -35,15 +35,28 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
+def corpus_cells(record: Column) -> Column:
+    """The three fields of a CSV record; null if it has another number of them or broken quoting.
+
+    Quoting must follow RFC 4180 exactly; Spark's ``from_csv`` would repair broken quotes silently.
+    """
+    raw_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
+    return F.when(record.rlike(_CSV_RECORD), F.transform(raw_cells, _unquoted))
+
+
+def is_corpus_header(cells: Column) -> Column:
+    """The index column may have any name, or none."""
+    return (cells[1] == CSV_HEADER[1]) & (cells[2] == CSV_HEADER[2])
+
+
 def parse_corpus_record(record: Column) -> Column:
     """One CSV record ``index,reviews,labels`` as ``struct<status, review_index, text, label>``.
 
-    Quoting must follow RFC 4180 exactly; Spark's ``from_csv`` would repair broken quotes silently.
     Faults are ``malformed``, ``header``, ``bad_index`` and ``bad_label``.
     """
 
     def typed(cells: Column) -> Column:
-        is_header = (cells[1] == CSV_HEADER[1]) & (cells[2] == CSV_HEADER[2])
+        is_header = is_corpus_header(cells)
         index = F.when(cells[0].rlike(r"\A\d{1,18}\z"), cells[0].try_cast("bigint"))
         label = _binary_label(cells[2])
         status = (
@@ -60,8 +73,7 @@ def parse_corpus_record(record: Column) -> Column:
             label.alias("label"),
         )
 
-    raw_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
-    return let(F.when(record.rlike(_CSV_RECORD), F.transform(raw_cells, _unquoted)), typed)
+    return let(corpus_cells(record), typed)
 
 
 def format_label_line(label: Column, tokens: Column) -> Column:

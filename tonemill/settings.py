@@ -1,4 +1,4 @@
-"""Size limits at which the library changes its plan. They never change a result."""
+"""Size limits at which the library changes its plan. Results for sound input stay the same."""
 
 from __future__ import annotations
 
@@ -30,6 +30,9 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MIB)
 # The most rows of one join key that go to one task before the key is salted.
 HOT_KEY_ROWS = Limit("spark.tonemill.hotKeyRows", 500_000)
 
+# The largest CSV file with quoted line breaks that one task reads whole.
+WHOLE_FILE_BYTES = Limit("spark.tonemill.wholeFileBytes", 512 * MIB)
+
 # The largest streamed table that is rewritten whole after every batch.
 REWRITE_BYTES = Limit("spark.tonemill.rewriteBytes", 64 * MIB)
 

@@ -1,15 +1,19 @@
-"""The labelled corpus as CSV with the header ``index,reviews,labels``.
-
-Quoted text may span lines, and Spark cannot split a file in which it does. Such a corpus should be
-a folder of many files, which is what the writer produces.
-"""
+"""The labelled corpus as CSV with the header ``index,reviews,labels``. Text may span lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.records import CSV_HEADER, parse_corpus_record
+from tonemill import settings
+from tonemill.functions.arrays import once
+from tonemill.functions.records import (
+    CSV_HEADER,
+    corpus_cells,
+    is_corpus_header,
+    parse_corpus_record,
+)
+from tonemill.operators.ordering import with_total_before
 from tonemill.sources.validation import with_parsed
 
 _FILE_SCHEMA = "index bigint, reviews string, labels int"
@@ -54,6 +58,41 @@ def parse_corpus_records(records: DataFrame) -> DataFrame:
 
 
 def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    """Let many tasks share a file, unless one of its lines ends inside quotes."""
-    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return spark.read.csv(path, _FILE_SCHEMA, multiLine=not unclosed.isEmpty(), **_DIALECT)
+    """Spark gives a file with quoted line breaks to one task, which will do only if it is small."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd_quotes"),
+    )
+    spans_lines = not lines.where(F.col("odd_quotes") == 1).isEmpty()
+    oversized = lines.where(F.col("file_size") > settings.WHOLE_FILE_BYTES.get(spark))
+    if not spans_lines or oversized.isEmpty():
+        return spark.read.csv(path, _FILE_SCHEMA, multiLine=spans_lines, **_DIALECT)
+
+    records = _rejoined_records(lines).where(F.col("record") != "")
+    cells = records.select(once(corpus_cells(F.col("record"))).alias("cells"))
+    is_sound = F.assert_true(F.isnotnull("cells"), f"Malformed record in {path}").isNull()
+    return cells.where(is_sound & ~is_corpus_header(F.col("cells")).eqNullSafe(True)).select(
+        F.col("cells")[0].try_cast("bigint").alias("index"),
+        F.nullif(F.col("cells")[1], F.lit("")).alias("reviews"),
+        F.col("cells")[2].try_cast("int").alias("labels"),
+    )
+
+
+def _rejoined_records(lines: DataFrame) -> DataFrame:
+    """Whole records from lines that many tasks have read.
+
+    Lines with an odd number of quotes open and close records in turn. So the count of such lines
+    before a line tells whether it lies inside a record, and in which.
+    """
+    placed = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    counted = with_total_before(placed, "turns", F.col("odd_quotes"), ["place"], ["file"])
+    is_whole = (F.col("turns") % 2 == 0) & (F.col("odd_quotes") == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return (
+        counted.groupBy("file", F.floor(F.col("turns") / 2), F.when(is_whole, F.col("place")))
+        .agg(F.array_join(pieces, "\n").alias("record"))
+        .select(F.rtrim("record", F.lit("\r")).alias("record"))
+    )
