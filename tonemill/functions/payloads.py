@@ -84,8 +84,9 @@ def encode_reply(predictions: Column) -> Column:
 def decode_reply(body: Column) -> Column:
     """The reply's entries as ``struct<prediction, score>``; null if it has no list of them.
 
-    A prediction other than the number 0 or 1, and a score that is not a number, become null. If
-    an entry repeats a name, its last value counts, but a reply with both faults is not read.
+    A prediction other than the number 0 or 1, and a score that is not a number, become null.
+    Of a name that an entry repeats, the last value counts. A reply that has a repeated name and
+    also a value of the wrong type is not read.
     """
 
     def numbers(entry: Column) -> Column:

@@ -44,7 +44,7 @@ def incremental_vocabulary_refresh(
 
     pending = list(dropwhile(is_applied, covered))
     if pending:
-        fresh = reviews.where(F.col("month") >= pending[0])
+        fresh = reviews.where(F.col("posted_at") >= F.lit(pending[0]).cast("timestamp_ntz"))
         counts = terms.term_statistics(fresh, TFIDF.tokens(), ["month"])
         counts = stage(terms.without_terms(counts, tables.stop_words()), ["month"])
         previous = max(covered.keys() - pending, default=None)

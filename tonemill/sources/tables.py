@@ -17,8 +17,10 @@ from tonemill.storage import Location, stage
 
 # The first column of each table is its key. Timestamps carry no zone and mean UTC.
 SCHEMAS = {
-    "reviews": "review_id bigint, film_id bigint, split string, posted_at timestamp_ntz, "
-    "text string, label int",
+    "reviews": (
+        "review_id bigint, film_id bigint, split string, posted_at timestamp_ntz, text string, "
+        "label int"
+    ),
     "review_csv": "record_id bigint, split string, record string",
     "review_sequences": "seq_id bigint, split string, ids array<int>",
     "sequence_labels": "seq_id bigint, label int",
@@ -27,10 +29,12 @@ SCHEMAS = {
     "saved_model": "term string, weight double",
     "label_lines": "line_id bigint, channel string, line string",
     "feature_rows": "row_id bigint, channel string, line string",
-    "scoring_requests": "request_id bigint, sent_at timestamp_ntz, content_type string, "
-    "body string",
-    "endpoint_replies": "reply_id bigint, review_id bigint, endpoint string, "
-    "answered_at timestamp_ntz, body string",
+    "scoring_requests": (
+        "request_id bigint, sent_at timestamp_ntz, content_type string, body string"
+    ),
+    "endpoint_replies": (
+        "reply_id bigint, review_id bigint, endpoint string, answered_at timestamp_ntz, body string"
+    ),
     "documents": "doc_id bigint, text string",
     "labels": "doc_id bigint, quality int",
 }
