@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from tonemill.models.ngram import prepare_tokens
 from tonemill.operators import sequences
 from tonemill.operators.joins import attach_labels
 from tonemill.operators.lexicon import stop_list
+from tonemill.operators.sketches import position_totals
 from tonemill.operators.traffic import pack_requests, packed_instances
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources import lines
@@ -75,19 +74,9 @@ def feature_csv_export(
     labelled = tables.spread("reviews").where(has_label())
     featurizer = fitted_featurizer(tables, UNIT_TFIDF)
     lines.write_feature_lines(featurizer.vectors(labelled), path, "split")
-
     stored = lines.read_feature_lines(spark, path, "split")
-    totals = Summarizer.metrics("count", "numNonZeros", "sum").summary(array_to_vector("features"))
-    groups = stored.groupBy("split", "label").agg(totals.alias("totals"))
-    cells = F.arrays_zip(*(vector_to_array(f"totals.{name}") for name in ("numNonZeros", "sum")))
-    return groups.select("*", F.posexplode(cells).alias("pos", "cell")).select(
-        "split",
-        "label",
-        "pos",
-        F.col("totals.count").alias("n_lines"),
-        F.col("cell.0").cast("bigint").alias("n_nonzero"),
-        F.col("cell.1").alias("total"),
-    )
+    totals = position_totals(stored, "features", ["split", "label"])
+    return totals.withColumnRenamed("rows", "n_lines")
 
 
 def text_to_padded_sequences(

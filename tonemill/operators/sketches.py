@@ -1,9 +1,11 @@
-"""Fixed-size summaries of columns that have too many distinct values to count cheaply."""
+"""Fixed-size summaries that every task builds of its own rows and that are then merged."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,3 +84,23 @@ def distinct_counts(
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in values),
         )
     )
+
+
+def position_totals(df: DataFrame, arrays: str, groups: Sequence[str]) -> DataFrame:
+    """Per group and ``pos`` of equally long arrays, the exact ``rows, n_nonzero, total``."""
+    summary = Summarizer.metrics("count", "numNonZeros", "sum").summary(array_to_vector(arrays))
+    lanes = df.groupBy(*groups, _lane()).agg(summary.alias("summary"))
+    cells = F.zip_with(
+        vector_to_array("summary.numNonZeros"),
+        vector_to_array("summary.sum"),
+        lambda filled, total: F.struct(filled.cast("bigint").alias("filled"), total.alias("total")),
+    )
+    return (
+        lanes.select(*groups, "summary.count", F.posexplode(cells).alias("pos", "cell"))
+        .groupBy(*groups, "pos")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.sum("cell.filled").alias("n_nonzero"),
+            F.sum("cell.total").alias("total"),
+        )
+    )
