@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tests.support import session_settings
 from tonemill import settings
+from tonemill.settings import session_settings
 
 
 @pytest.fixture(scope="session")

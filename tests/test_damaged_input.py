@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import evaluate, rows_of, session_settings
+from tests.support import evaluate, rows_of
 from tonemill import settings
 from tonemill.functions import payloads, records
+from tonemill.settings import session_settings
 from tonemill.sources.corpus_csv import read_corpus_csv, read_corpus_csv_pair, write_corpus_csv
 
 CSV_CHARACTERS = ['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "é", "👍"]

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 from tonemill.catalog import tasks
+from tonemill.settings import session_settings
 
 QUERIES = {
     name: task.run

@@ -1 +1,8 @@
 """Profile labelled text, train sentiment classifiers on it and audit their answers, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

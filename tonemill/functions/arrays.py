@@ -32,6 +32,25 @@ def adjacent(items: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(items, combined)
 
 
+def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all items before it, by an associative function such as a sum.
+
+    Appending to an accumulator would copy it for every item, so this doubles the reach instead.
+    """
+
+    def doubled(partial: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            partial,
+            lambda item, i: F.when(i < reach, item).otherwise(combine(partial[i - reach], item)),
+        )
+
+    def scan(bound: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, doubled)
+
+    return let(items, scan)
+
+
 def with_successors(items: str) -> Column:
     """Each item of an array column in a struct with the next one, which is null for the last."""
     return F.arrays_zip(items, F.slice(items, 2, F.size(items)))
@@ -58,6 +77,6 @@ def tally(items: Column) -> Column:
     return let(F.sort_array(items), runs)
 
 
-def occurrences(items: Column, value: int | float) -> Column:
+def occurrences(items: Column, value: int | float | str) -> Column:
     """How many entries equal ``value``."""
     return F.size(F.filter(items, lambda item: item == value))

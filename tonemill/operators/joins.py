@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -32,12 +33,14 @@ def join_many_to_one(
     how: Literal["inner", "left"] = "inner",
     *,
     fact_keys: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has at most one row per key.
 
     A dimension that measures small is broadcast. Otherwise the facts of each hot key are dealt
     over as many tasks as they need, and only the dimension rows of those keys are repeated.
     ``fact_keys`` may name a cheaper table in which the keys are about as frequent as in ``facts``.
+    ``spread_by`` may name the columns by which the facts are dealt, in place of all of them.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
@@ -45,7 +48,7 @@ def join_many_to_one(
     hot = F.broadcast(hot_keys(facts if fact_keys is None else fact_keys, key))
     shares = F.coalesce("_shares", F.lit(1))
     salted = facts.join(hot, key, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), shares).alias("_salt")
+        *facts.columns, F.pmod(F.xxhash64(*spread_by or facts.columns), shares).alias("_salt")
     )
     repeated = dimension.join(hot, key, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt")

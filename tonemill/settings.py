@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -20,6 +22,22 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``values`` to the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # The largest dictionary that is shipped to tasks inside an expression.
 INLINE_ENTRIES = Limit("spark.tonemill.inlineEntries", 100_000)
 INLINE_BYTES = Limit("spark.tonemill.inlineBytes", 8 * MIB)

@@ -8,6 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.settings import session_settings
+
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -109,3 +113,25 @@ class DisposableFolder(Location):
 
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)
+
+
+class Workspace:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    They lie in a folder of their own under the shared root, so they outlive any executor. What is
+    still needed after the block has to be written elsewhere, for instance with ``stage``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = DisposableFolder(spark, f"{shared_root(spark)}/work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``df``, and free the shuffle files behind it without waiting for the collector."""
+        with session_settings(df.sparkSession, _RELEASE_SHUFFLE_FILES):
+            return write_table(df, (self._folder / uuid.uuid4().hex).path, partition_by)
