@@ -73,7 +73,7 @@ class QualityRules:
         """For each certified ``stratum``, the evidence for its ``slack`` and each rule's cutoff."""
         chosen = self._calibrate(self._measured(docs), labels)
         limits = {name: F.col("slack") * limit for name, limit in self.limits.items()}
-        return chosen.withColumns({"stratum": F.get_json_object("stratum", "$[0]"), **limits})
+        return chosen.withColumns({"stratum": F.from_json("stratum", "array<string>")[0], **limits})
 
     def _measured(self, docs: DataFrame, *carried: Column) -> DataFrame:
         # As a JSON list, a null stratum is a join key like any other.

@@ -2,7 +2,7 @@
 
 The root predicts from the counts of the whole vocabulary, which stay in a table. Below it, a
 context of preceding words becomes a state only if it is frequent and what follows it diverges from
-the prediction of its suffix. Each token is scored by the longest state that its history ends in.
+what follows its suffix. Each token is scored by the longest state that its history ends in.
 
 At most ``1 / min_share`` sequences of each length can be frequent, so the states travel to the
 tasks whatever the size of the corpus. Only rare words are joined with the vocabulary, and those
@@ -97,7 +97,7 @@ class SuffixTree:
         mass = total + pseudo_count * (size + 1)
         root = (tables[0].to_numpy() + pseudo_count) / mass
         price = divergence * math.log(max(total, 1)) / 2
-        levels = list(_grow(tables, root, price, smoothing))
+        levels = list(_grow(tables, total, root, price, smoothing))
         return cls(vocabulary, total, pseudo_count, mass, tables[0].index, np.log10(root), levels)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -170,14 +170,14 @@ def _walk(tokens: np.ndarray, frequent: Sequence[pd.Index]) -> Iterator[tuple[np
 
 
 def _grow(
-    tables: list[pd.Series], root: np.ndarray, price: float, smoothing: float
+    tables: list[pd.Series], n_tokens: int, root: np.ndarray, price: float, smoothing: float
 ) -> Iterator[Level]:
     """Test and smooth the contexts, shortest first.
 
     A context's followers that are not frequent form one class, which is shared out in the
     proportions that its suffix predicts. So every state's probabilities add up to 1.
     """
-    chances, suffixes = root, None
+    chances, shares, suffixes = root, tables[0].to_numpy() / max(n_tokens, 1), None
     for shorter, table in zip(tables, tables[1:]):
         contexts, tokens = np.divmod(table.index.to_numpy(), len(root))
         if suffixes is None:
@@ -185,12 +185,16 @@ def _grow(
         else:
             suffixes = shorter.index.get_indexer(suffixes[contexts] * len(root) + tokens)
         by_context = partial(np.bincount, contexts, minlength=len(shorter))
-        counts, totals, inherited = table.to_numpy(), shorter.to_numpy(), chances[suffixes]
-        n_others, others_inherited = totals - by_context(counts), 1 - by_context(inherited)
-        others_inherited = np.maximum(others_inherited, np.finfo(float).eps)
-
-        evidence = by_context(counts * np.log(counts / totals[contexts] / inherited))
-        evidence = evidence + n_others * np.log(np.maximum(n_others, 1) / totals / others_inherited)
+        counts, totals = table.to_numpy(), shorter.to_numpy()
+        expected, inherited = shares[suffixes], chances[suffixes]
+        shares, n_others = counts / totals[contexts], totals - by_context(counts)
+        others_expected, others_inherited = (
+            np.maximum(1 - by_context(listed), np.finfo(float).eps)
+            for listed in (expected, inherited)
+        )
+
+        evidence = by_context(counts * np.log(shares / expected))
+        evidence = evidence + n_others * np.log(np.maximum(n_others, 1) / totals / others_expected)
         is_state = evidence > price * np.maximum(by_context(), 1)
 
         own = (counts + smoothing * inherited) / (totals[contexts] + smoothing)
