@@ -13,6 +13,7 @@ from tests import samples
 from tests.support import evaluate, rows_of
 from tonemill import settings
 from tonemill.functions import payloads, records
+from tonemill.jobs.exports import label_lines_export
 from tonemill.settings import session_settings
 from tonemill.sources.corpus_csv import read_corpus_csv, read_corpus_csv_pair, write_corpus_csv
 
@@ -88,10 +89,30 @@ def test_replies(spark):
     assert _mismatches(spark, payloads.decode_reply, expected, originals) == []
 
 
-def test_a_repeated_name_is_tolerated_only_in_an_otherwise_well_typed_reply(spark):
+def test_a_repeated_name_costs_a_reply_none_of_its_entries(spark):
     template = '{"predictions": [{"score": 0.1, "prediction": %s, "score": 0.9}]}'
-    decoded = evaluate(spark, payloads.decode_reply, [template % "1", template % '"1"'])
-    assert decoded == [[{"prediction": 1, "score": 0.9}], None]
+    elsewhere = (
+        '{"predictions":[{"prediction":1,"score":0.9,"m":1,"m":2},{"prediction":"1","score":0.2}]}'
+    )
+    bodies = [template % "1", template % '"1"', elsewhere]
+    assert evaluate(spark, payloads.decode_reply, bodies) == [
+        [{"prediction": 1, "score": 0.9}],
+        [{"prediction": None, "score": 0.9}],
+        [{"prediction": 1, "score": 0.9}, {"prediction": None, "score": 0.2}],
+    ]
+
+
+def test_a_string_that_looks_like_an_entry_is_not_one(spark):
+    entries = [json.dumps({"score": 0.5}), {"note": 'a\\"', "path": "\\", "score": 0.25}]
+    (decoded,) = evaluate(spark, payloads.decode_reply, [json.dumps({"predictions": entries})])
+    assert [entry["score"] for entry in decoded] == [None, 0.25]
+
+
+@pytest.mark.parametrize("value", ["x", 1.5, [1], {"a": None}])
+def test_any_other_key_is_ignored(spark, value):
+    body = json.dumps({"instances": ["a"], "predictions": [{"prediction": 1}], "_seal": value})
+    assert evaluate(spark, payloads.decode_text_request, [body]) == [["a"]]
+    assert evaluate(spark, payloads.decode_reply, [body]) == [[{"prediction": 1, "score": None}]]
 
 
 def test_records_from_a_standard_csv_writer_are_read_exactly(spark):
@@ -106,7 +127,7 @@ def test_records_from_a_standard_csv_writer_are_read_exactly(spark):
 
 
 def test_csv_files_keep_every_character(spark, tmp_path):
-    rows = [(key, text, 1, "train") for key, text in enumerate(_awkward_texts())]
+    rows = [(key, text, 1, "train") for key, text in enumerate([*_awkward_texts(), "", None])]
     corpus = spark.createDataFrame(rows, "review_id bigint, text string, label int, split string")
     write_corpus_csv(corpus, f"{tmp_path}/corpus")
     assert rows_of(read_corpus_csv(spark, f"{tmp_path}/corpus")) == rows
@@ -114,8 +135,7 @@ def test_csv_files_keep_every_character(spark, tmp_path):
 
 @pytest.fixture
 def split_csv_files(spark, large_scale_plans):
-    limits = {settings.WHOLE_FILE_BYTES.key: 10, "spark.sql.files.maxPartitionBytes": 2000}
-    with session_settings(spark, limits):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         yield
 
 
@@ -128,8 +148,40 @@ def test_many_tasks_share_a_csv_file_with_line_breaks(spark, tmp_path, split_csv
     assert rows_of(corpus) == rows
 
 
-def test_a_stray_quote_in_a_shared_file_stops_the_job(spark, tmp_path, split_csv_files):
-    path = tmp_path / "train.csv"
-    path.write_text(',reviews,labels\n0,a 12" record,1\n1,fine,0\n')
-    with pytest.raises(Exception, match="Malformed record"):
-        read_corpus_csv_pair(spark, str(path), str(path)).collect()
+@pytest.fixture(params=["128m", "2000"], ids=["one task", "many tasks"])
+def export_damaged(spark, tmp_path, request):
+    """Run a job on a thousand sound records, with others put in after the second."""
+
+    def lines(*damaged, file="train.csv"):
+        records = [f"{key},word{key},1" for key in range(1000)]
+        path = tmp_path / file
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join([",reviews,labels", *records[:2], *damaged, *records[2:], ""]))
+        (tmp_path / "test.csv").write_text("")
+        return [row.line for row in label_lines_export(spark, str(tmp_path)).collect()]
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield lines
+
+
+@pytest.mark.parametrize("file", ["train.csv", "split=train/part.csv"])
+@pytest.mark.parametrize(
+    "damaged",
+    [['7,"unclosed,1'], ['7,a 12" record,1'], ["7,rated 10,1,0"], ['7,"one,1', '8,"two,1']],
+)
+def test_a_malformed_record_stops_the_job_and_is_quoted(export_damaged, damaged, file):
+    with pytest.raises(Exception, match=f"Malformed record in .*{file}.*{damaged[0]}"):
+        export_damaged(*damaged, file=file)
+
+
+def test_repeated_headers_and_blank_lines_are_skipped(export_damaged):
+    lines = export_damaged("index,reviews,labels", "", '7,"two', "", 'lines",0')
+    assert sorted(lines) == sorted(
+        ["__label__0 two lines", *(f"__label__1 word{key}" for key in range(1000))]
+    )
+
+
+def test_a_runaway_record_is_refused_before_it_is_put_together(spark, export_damaged):
+    with session_settings(spark, {settings.RECORD_BYTES.key: 100}):
+        with pytest.raises(ValueError, match="not closed, or not within"):
+            export_damaged('7,"opens', *["more"] * 30, 'closes",1')

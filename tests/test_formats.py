@@ -164,13 +164,12 @@ def test_a_feature_file_of_the_wrong_width_fails_its_reader(spark, tmp_path):
         lines.read_feature_lines(spark, str(tmp_path), "split", width=2).collect()
 
 
-@pytest.mark.parametrize("entries_per_file", [100, 4])
-def test_word_index_files_are_json_objects(spark, odd_data, tmp_path, entries_per_file):
-    index = Tables(spark, odd_data).scan("word_index")
-    write_word_index(index, f"{tmp_path}/index", entries_per_file)
-    objects = [json.loads(file.read_bytes()) for file in (tmp_path / "index").glob("part-*")]
-    assert (len(objects) == 1) == (entries_per_file == 100)
-    assert sorted(entry for found in objects for entry in found.items()) == rows_of(index)
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_word_index_is_one_json_object(spark, odd_data, tmp_path, size):
+    index = Tables(spark, odd_data).scan("word_index").limit(size)
+    write_word_index(index.repartition(3), f"{tmp_path}/index")
+    (file,) = (tmp_path / "index").glob("part-*")
+    assert sorted(json.loads(file.read_bytes()).items()) == rows_of(index)
     assert rows_of(read_word_index(spark, f"{tmp_path}/index")) == rows_of(index)
 
 

@@ -28,8 +28,8 @@ def _json_member(body: Column, name: str, kind: str) -> Column:
     Spark's parser stops at the end of the first value and would overlook what trails it. So the
     body is parsed as the middle of a list of three, between two seals that hold its hash.
     """
-    digest = F.xxhash64(body)
-    seal = F.concat(F.lit('{"_seal":'), digest.cast("string"), F.lit("}"))
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"_seal":'), digest, F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
 
     def member(parsed: Column) -> Column:
@@ -37,15 +37,11 @@ def _json_member(body: Column, name: str, kind: str) -> Column:
         is_intact = (first["_seal"] == digest) & (last["_seal"] == first["_seal"])
         return F.when(parsed["fault"].isNull() & is_intact, middle[name])
 
-    schema = f"items array<struct<_seal: bigint, {name}: {kind}>>, fault string"
+    # Any JSON value parses as a string, so a body may use the seal's name for itself.
+    schema = f"items array<struct<_seal: string, {name}: {kind}>>, fault string"
     return let(F.from_json(sealed, schema, _STRICT_JSON), member)
 
 
-def _json_number(entry: Column, name: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(entry, f"$.{name}", "variant"))
-    return F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(entry, f"$.{name}", "double"))
-
-
 def encode_text_request(texts: Column) -> Column:
     return F.to_json(F.struct(texts.alias("instances")))
 
@@ -81,22 +77,30 @@ def encode_reply(predictions: Column) -> Column:
     return F.to_json(F.struct(predictions.alias("predictions")))
 
 
+def encode_error_reply(message: str) -> Column:
+    return F.to_json(F.struct(F.lit(message).alias("error")))
+
+
 def decode_reply(body: Column) -> Column:
     """The reply's entries as ``struct<prediction, score>``; null if it has no list of them.
 
     A prediction other than the number 0 or 1, and a score that is not a number, become null.
-    Of a name that an entry repeats, the last value counts. A reply that has a repeated name and
-    also a value of the wrong type is not read.
+    Of a name that an entry repeats, the last number counts.
     """
 
     def numbers(entry: Column) -> Column:
-        return F.struct(*(_json_number(entry, key).alias(key) for key in ("prediction", "score")))
+        def number(name: str) -> Column:
+            return F.from_json(entry, f"{name} double", _STRICT_JSON)[name].alias(name)
+
+        return F.struct(number("prediction"), number("score"))
 
     def checked(entry: Column) -> Column:
         prediction = F.when(entry["prediction"] == 0, 0).when(entry["prediction"] == 1, 1)
         return F.struct(prediction.alias("prediction"), entry["score"].alias("score"))
 
-    # Only a body that does not fit the expected types is examined value by value.
+    # Only a body that does not fit the expected types is examined entry by entry. Strings lose
+    # their inner quotes first, so that an entry which is a string cannot pass for an object.
     typed = _json_member(body, "predictions", "array<struct<prediction: double, score: double>>")
-    examined = F.transform(_json_member(body, "predictions", "array<variant>"), numbers)
+    defused = F.regexp_replace(body, r'\\(?:"|u0022|\\)', r"\\/")
+    examined = F.transform(_json_member(defused, "predictions", "array<string>"), numbers)
     return F.transform(F.coalesce(typed, examined), checked)

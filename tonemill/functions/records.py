@@ -113,6 +113,15 @@ def parse_number_row(line: Column, precision: Precision = "double") -> Column:
     return F.split(line, ",").try_cast(f"array<{precision}>")
 
 
+def largest_magnitude(values: Column) -> Column:
+    return F.greatest(F.array_max(values), -F.array_min(values))
+
+
+def all_finite(values: Column, precision: Precision = "double") -> Column:
+    """Whether no value is too large for ``precision``."""
+    return largest_magnitude(values).cast(precision) < float("inf")
+
+
 def format_number_row(vector: Column) -> Column:
     """A sparse Spark ML vector as comma-separated single-precision numbers, zeros included.
 
@@ -148,7 +157,6 @@ def feature_record(line: Column, values: Column, width: int) -> Column:
     that is finite in the precision it was read in.
     """
     label = _binary_label(F.substring_index(line, ",", 1))
-    is_finite = F.greatest(F.array_max(values), -F.array_min(values)) < float("inf")
     fault = (
         F.when(~F.regexp_count(line, F.lit(",")).eqNullSafe(width), "bad_width")
         .when(label.isNull(), "bad_label")
@@ -156,4 +164,4 @@ def feature_record(line: Column, values: Column, width: int) -> Column:
     )
     sound = F.struct(F.lit(OK).alias("status"), label.alias("label"), values.alias("features"))
     nothing = (F.lit(None).alias(name) for name in ("label", "features"))
-    return F.when(is_finite, sound).otherwise(F.struct(fault.alias("status"), *nothing))
+    return F.when(all_finite(values), sound).otherwise(F.struct(fault.alias("status"), *nothing))

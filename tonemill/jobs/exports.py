@@ -35,12 +35,17 @@ def corpus_export_job(
     tables = Tables(spark, input_dir)
     encoded = tables.spread("review_sequences")
     labelled = attach_labels(encoded, tables.scan("sequence_labels"), "seq_id")
-    texts = sequences.decode_ids(labelled, tables.scan("word_index"))
-    write_corpus_csv(texts.withColumn("text", without_start_marks("text")), path, key="seq_id")
-    stored = read_corpus_csv(spark, path).fillna({"text": ""})
+    export_sequences(labelled, tables.scan("word_index"), path)
+    stored = read_corpus_csv(spark, path)
     return stored.select(F.col("review_id").alias("seq_id"), "split", "text", "label")
 
 
+def export_sequences(labelled: DataFrame, word_index: DataFrame, path: str) -> None:
+    """Replace ``path`` with the decoded rows of ``seq_id, split, ids, label`` as CSV."""
+    texts = sequences.decode_ids(labelled, word_index)
+    write_corpus_csv(texts.withColumn("text", without_start_marks("text")), path, key="seq_id")
+
+
 def write_labeled_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ SELECT seq_id, split, replace(text, '<START> ', '') AS text, label
 FROM decoded JOIN (SELECT DISTINCT * FROM sequence_labels) USING (seq_id)
 """
 
-WRITE_LABELED_CSV = "SELECT review_id, split, nullif(text, '') AS text, label FROM reviews"
+WRITE_LABELED_CSV = "SELECT review_id, split, text, label FROM reviews"
 
 LABEL_LINES_EXPORT = f"""
 WITH {PREPARED_REVIEWS}

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions import payloads
-from tonemill.functions.arrays import once
+from tonemill.functions.arrays import let, once
 from tonemill.functions.labels import has_label
 from tonemill.functions.payloads import CSV_TYPE, JSON_TYPE
-from tonemill.functions.records import OK
+from tonemill.functions.records import OK, Precision, all_finite, parse_number_row
 from tonemill.operators.joins import join_many_to_one
 
 REQUEST_SIZE = 100
@@ -78,6 +78,20 @@ def valid_instances(requests: DataFrame, content_type: str) -> DataFrame:
     return bodies.distinct().select("request_id", F.posexplode(instances).alias("pos", "instance"))
 
 
+def vector_requests(requests: DataFrame, precision: Precision = "double") -> DataFrame:
+    """``request_id, vectors`` for each CSV request; retries count once.
+
+    The vectors are null if a line is malformed or has a number too large for ``precision``.
+    """
+    bodies = requests.where(F.col("content_type") == CSV_TYPE).select("request_id", "body")
+    rows = payloads.decode_vector_request(F.col("body"))
+    vectors = let(
+        F.transform(rows, lambda row: parse_number_row(row)),
+        lambda parsed: F.when(F.forall(parsed, lambda row: all_finite(row, precision)), parsed),
+    )
+    return bodies.distinct().select("request_id", once(vectors).alias("vectors"))
+
+
 def with_validation_rows(
     requests: DataFrame, validation: DataFrame, key: str, content: str
 ) -> DataFrame:

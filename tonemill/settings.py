@@ -48,8 +48,8 @@ BROADCAST_BYTES = Limit("spark.tonemill.broadcastBytes", 32 * MIB)
 # The most rows of one join key that go to one task before the key is salted.
 HOT_KEY_ROWS = Limit("spark.tonemill.hotKeyRows", 500_000)
 
-# The largest CSV file with quoted line breaks that one task reads whole.
-WHOLE_FILE_BYTES = Limit("spark.tonemill.wholeFileBytes", 512 * MIB)
+# The longest CSV record that spans lines. Beyond it, a quote is reported as unclosed.
+RECORD_BYTES = Limit("spark.tonemill.recordBytes", 64 * MIB)
 
 # The largest streamed table that is rewritten whole after every batch.
 REWRITE_BYTES = Limit("spark.tonemill.rewriteBytes", 64 * MIB)

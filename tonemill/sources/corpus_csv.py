@@ -1,8 +1,14 @@
-"""The labelled corpus as CSV with the header ``index,reviews,labels``. Text may span lines."""
+"""The labelled corpus as CSV with the header ``index,reviews,labels``. Text may span lines.
+
+Files of every size are read by one grammar, RFC 4180 with three fields, and by many tasks. Header
+records and blank lines are skipped wherever they stand, and an index or label that is not a number
+reads as null. Any other fault stops the job, because after a broken quote nobody can tell where
+the next record begins.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import settings
@@ -15,9 +21,9 @@ from tonemill.functions.records import (
 )
 from tonemill.operators.ordering import with_total_before
 from tonemill.sources.validation import with_parsed
+from tonemill.storage import Location
 
-_FILE_SCHEMA = "index bigint, reviews string, labels int"
-_TABLE_NAMES = dict(zip(CSV_HEADER, ("review_id", "text", "label")))
+_CORPUS_SCHEMA = "review_id bigint, text string, label int, split string"
 
 # Quotes are doubled, backslash is an ordinary character and nothing is trimmed.
 _DIALECT = {
@@ -36,20 +42,23 @@ def write_corpus_csv(corpus: DataFrame, path: str, key: str = "review_id") -> No
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``review_id, text, label, split`` from one CSV folder per split. Empty text reads as null."""
-    rows = spark.read.csv(path, f"{_FILE_SCHEMA}, split string", multiLine=True, **_DIALECT)
-    return rows.withColumnsRenamed(_TABLE_NAMES)
+    """``review_id, text, label, split`` from one CSV folder per split.
 
+    A text of two quotes is empty, and one that is left out is null.
+    """
+    if not any(name.startswith("split=") for name in Location(spark, path).names()):
+        return spark.createDataFrame([], _CORPUS_SCHEMA)
+    reader = spark.read.schema("value string, split string").option("basePath", path)
+    return _read_records(reader.text(f"{path}/split=*", lineSep="\n"))
 
-def read_corpus_csv_pair(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """The same from two files or folders.
 
-    Columns go by position, so the index may be unnamed. An index or label that is not a number
-    reads as null. The index counts within its split.
-    """
-    train = _read_split(spark, train_path).withColumn("split", F.lit("train"))
-    test = _read_split(spark, test_path).withColumn("split", F.lit("test"))
-    return train.union(test).withColumnsRenamed(_TABLE_NAMES)
+def read_corpus_csv_pair(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """The same from two files or folders. The index may be unnamed and counts within its split."""
+    train, test = (
+        _read_records(spark.read.text(path, lineSep="\n").withColumn("split", F.lit(split)))
+        for split, path in [("train", train_path), ("test", test_path)]
+    )
+    return train.union(test)
 
 
 def parse_corpus_records(records: DataFrame) -> DataFrame:
@@ -57,28 +66,35 @@ def parse_corpus_records(records: DataFrame) -> DataFrame:
     return with_parsed(records, parse_corpus_record(F.col("record")))
 
 
-def _read_split(spark: SparkSession, path: str) -> DataFrame:
-    """Spark gives a file with quoted line breaks to one task, which will do only if it is small."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
+def _read_records(scan: DataFrame) -> DataFrame:
+    lines = scan.select(
+        F.col("value").alias("record"),
+        "split",
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("odd_quotes"),
     )
     spans_lines = not lines.where(F.col("odd_quotes") == 1).isEmpty()
-    oversized = lines.where(F.col("file_size") > settings.WHOLE_FILE_BYTES.get(spark))
-    if not spans_lines or oversized.isEmpty():
-        return spark.read.csv(path, _FILE_SCHEMA, multiLine=spans_lines, **_DIALECT)
-
-    records = _rejoined_records(lines).where(F.col("record") != "")
-    cells = records.select(once(corpus_cells(F.col("record"))).alias("cells"))
-    is_sound = F.assert_true(F.isnotnull("cells"), f"Malformed record in {path}").isNull()
-    return cells.where(is_sound & ~is_corpus_header(F.col("cells")).eqNullSafe(True)).select(
-        F.col("cells")[0].try_cast("bigint").alias("index"),
-        F.nullif(F.col("cells")[1], F.lit("")).alias("reviews"),
-        F.col("cells")[2].try_cast("int").alias("labels"),
+    record, cells = F.col("record"), F.col("cells")
+    parsed = (
+        (_rejoined_records(lines) if spans_lines else lines)
+        .withColumn("record", F.rtrim(record, F.lit("\r")))
+        .where(record != "")
+        .withColumn("cells", once(corpus_cells(record)))
     )
+    fault = F.format_string("Malformed record in %s: %s", "file", _excerpt())
+    is_review = F.when(cells.isNull(), F.raise_error(fault)).otherwise(~is_corpus_header(cells))
+    return parsed.where(is_review).select(
+        cells[0].try_cast("bigint").alias("review_id"),
+        F.when((cells[1] != "") | record.contains(',"",'), cells[1]).alias("text"),
+        cells[2].try_cast("int").alias("label"),
+        "split",
+    )
+
+
+def _excerpt() -> Column:
+    """Enough of a record to find it in its file."""
+    return F.substring("record", 1, 80)
 
 
 def _rejoined_records(lines: DataFrame) -> DataFrame:
@@ -87,12 +103,28 @@ def _rejoined_records(lines: DataFrame) -> DataFrame:
     Lines with an odd number of quotes open and close records in turn. So the count of such lines
     before a line tells whether it lies inside a record, and in which.
     """
-    placed = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    placed = lines.withColumns(
+        {
+            "place": F.struct("block", F.monotonically_increasing_id()),
+            "bytes": F.octet_length("record") + 1,
+            "opening": F.when(F.col("odd_quotes") == 1, _excerpt()),
+        }
+    )
     counted = with_total_before(placed, "turns", F.col("odd_quotes"), ["place"], ["file"])
     is_whole = (F.col("turns") % 2 == 0) & (F.col("odd_quotes") == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    return (
-        counted.groupBy("file", F.floor(F.col("turns") / 2), F.when(is_whole, F.col("place")))
-        .agg(F.array_join(pieces, "\n").alias("record"))
-        .select(F.rtrim("record", F.lit("\r")).alias("record"))
-    )
+    record = ["file", "split", F.floor(F.col("turns") / 2)]
+
+    # Measured before any record is put together, so that a stray quote cannot swamp a task.
+    limit = settings.RECORD_BYTES.get(lines.sparkSession)
+    is_closed = (F.sum("odd_quotes") == 2) & (F.sum("bytes") <= limit)
+    opening = F.min_by("opening", "place").alias("opening")
+    spans = counted.where(~is_whole).groupBy(*record).agg(is_closed.alias("is_closed"), opening)
+    if unclosed := spans.where(~F.col("is_closed")).first():
+        raise ValueError(
+            f"Malformed record in {unclosed.file}: a quote in or before {unclosed.opening!r} is "
+            f"not closed, or not within {settings.RECORD_BYTES.key} = {limit}."
+        )
+
+    pieces = F.sort_array(F.collect_list(F.struct("place", "record")))["record"]
+    grouped = counted.groupBy(*record, F.when(is_whole, F.col("place")))
+    return grouped.agg(F.array_join(pieces, "\n").alias("record"))

@@ -2,29 +2,17 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENTRIES_PER_FILE = 1_000_000
-
 
-def write_word_index(
-    word_index: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE
-) -> None:
+def write_word_index(word_index: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with a file that holds the index as one JSON object.
 
-    An object is built and parsed by one task, so a larger index is dealt over several such files.
+    The format suits a dictionary of fixed size: one task builds the object and one parses it.
     """
-    files = max(1, ceil(word_index.count() / entries_per_file))
     entries = F.sort_array(F.collect_list(F.struct("word", "word_rank")))
-    objects = (
-        word_index.groupBy(F.pmod(F.xxhash64("word"), F.lit(files)))
-        .agg(F.to_json(F.map_from_entries(entries)).alias("json"))
-        .select("json")
-    )
-    objects.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+    word_index.agg(F.to_json(F.map_from_entries(entries))).write.mode("overwrite").text(path)
 
 
 def read_word_index(spark: SparkSession, path: str) -> DataFrame:
