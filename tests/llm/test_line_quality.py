@@ -86,7 +86,8 @@ def test_held_out_labels_are_predicted_and_never_used(spark, medium_data, tmp_pa
     flipped = [(row["doc_id"], row["quality"] ^ (row["doc_id"] in held_out)) for row in stored]
     texts = corpora.stored_texts(medium_data).items()
     rows = by_id(quality_scores(spark, medium_data))
-    again = by_id(quality_scores(spark, corpora.write_folder(tmp_path, documents=texts, labels=flipped)))
+    misleading = corpora.write_folder(tmp_path, documents=texts, labels=flipped)
+    again = by_id(quality_scores(spark, misleading))
     assert [again[i].score for i in rows] == pytest.approx([row.score for row in rows.values()])
     for quality in (0, 1):
         ids = [row["doc_id"] for row in stored if row["quality"] == quality]

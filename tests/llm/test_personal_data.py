@@ -57,7 +57,8 @@ def test_certain_spans_match_the_plain_patterns(spark, small_data, tmp_path):
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(1500)]
     texts += [*REDACTIONS, *HARMLESS, "a@b.c_d@e.f", None, ""]
     texts += corpora.stored_texts(small_data).values()
-    rows = by_id(personal_data_spans(spark, corpora.write_folder(tmp_path, documents=enumerate(texts))))
+    folder = corpora.write_folder(tmp_path, documents=enumerate(texts))
+    rows = by_id(personal_data_spans(spark, folder))
     for doc_id, text in enumerate(texts):
         spans = [
             [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if ok(m[0])]
@@ -74,7 +75,8 @@ def test_context_decides_what_the_patterns_leave_open(spark):
     docs = corpora.with_clashing_columns(corpora.frame(spark, "documents", rows))
     redacted = PersonalData.fit(docs).redact(docs)
     assert redacted.columns == docs.columns
-    assert [row.text for row in redacted.collect()] == [*REDACTIONS.values(), *HARMLESS, *ODD_TEXTS] * 2
+    expected = [*REDACTIONS.values(), *HARMLESS, *ODD_TEXTS]
+    assert [row.text for row in redacted.collect()] == expected * 2
 
 
 def test_very_long_runs_and_very_many_spans(spark):
@@ -91,7 +93,8 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     accuracies = np.array([0.95, 0.85, 0.7, 0.55])
     truth = rng.choice([-1, 1], (60_000, 1))
     votes = np.where(rng.random((60_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= rng.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     found = estimate_reliabilities(patterns, counts, np.full(4, 0.75))
     assert found == pytest.approx(accuracies, abs=0.02)
 

@@ -47,7 +47,8 @@ def test_signals_match_plain_python(spark, small_data, tmp_path):
     on_the_limit = f"{half} {prose(rng, 1, 50)} {half}"
     texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", on_the_limit, "a b " * 60_000]
     texts += corpora.stored_texts(small_data).values()
-    rows = by_id(quality_verdicts(spark, corpora.write_folder(tmp_path, documents=enumerate(texts))))
+    folder = corpora.write_folder(tmp_path, documents=enumerate(texts))
+    rows = by_id(quality_verdicts(spark, folder))
     assert [rows[i][1:7] for i in range(len(texts))] == list(map(plain_signals, texts))
     assert all(row.kept != row.base_failed for row in rows.values())
     assert rows[texts.index(on_the_limit)].kept
@@ -101,7 +102,8 @@ def test_the_error_probability_is_divided_among_the_strata(strata):
 
 def test_a_smaller_risk_forces_a_more_lenient_cutoff(strata):
     _, docs, labels = strata
-    assert by_id(QualityRules(risk=0.035, ladder=(1, 2, 4)).cutoffs(docs, labels))["prose"].slack == 2
+    cautious = QualityRules(risk=0.035, ladder=(1, 2, 4))
+    assert by_id(cautious.cutoffs(docs, labels))["prose"].slack == 2
 
 
 @pytest.mark.usefixtures("large_scale_plans")

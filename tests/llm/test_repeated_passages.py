@@ -28,7 +28,8 @@ def assert_matches_every_window(rows, texts, width):
         row = rows[doc_id]
         left = [word for place, word in enumerate(words_of(text)) if place not in repeated[doc_id]]
         assert words_of(row.text) == left
-        assert (row.n_removed_words, row.shares_passage) == (len(repeated[doc_id]), doc_id in sharing)
+        assert row.n_removed_words == len(repeated[doc_id])
+        assert row.shares_passage == (doc_id in sharing)
         restored = row.text
         for start, end in row.removed:
             restored = restored[:start] + text[start:end] + restored[start:]

@@ -28,7 +28,7 @@ Schedule = Sequence[float]
 
 @dataclass(frozen=True)
 class Curriculum:
-    """A mix of ``budget`` times the corpus's words, which reads no source over ``max_epochs`` times.
+    """A mix of ``budget`` times the corpus's words, reading no source over ``max_epochs`` times.
 
     A source follows its entry in ``schedules``. Without one it follows the entry of ``rotation``
     that falls to it when all sources, in code point order with null last, take turns. What a
@@ -125,7 +125,8 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    sized = F.struct(word_count("text").alias("size"), F.col("source").cast("string").alias("source"))
+    source = F.col("source").cast("string").alias("source")
+    sized = F.struct(word_count("text").alias("size"), source)
     rows = docs.where(F.isnotnull("doc_id")).select("doc_id", sized.alias("sized"))
     return rows.groupBy("doc_id").agg(F.max("sized").alias("sized")).select("doc_id", "sized.*")
 

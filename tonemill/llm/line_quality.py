@@ -62,10 +62,11 @@ class LineQuality:
         max_lines: int = 150_000,
         penalty: float = 0.3,
     ) -> LineQuality:
-        """Learn from ``doc_id, quality``, on ``max_examples`` documents and ``max_lines`` at most."""
+        """Learn from ``doc_id, quality``: ``max_examples`` documents and ``max_lines`` at most."""
         known = labels.where(F.col("quality").isin(0, 1))
         sample = labelled_sample(docs, known, "quality", max_examples)
-        sample = sample.select(F.xxhash64("doc_id").alias("draw"), F.col("label").cast("int"), "text")
+        draw = F.xxhash64("doc_id").alias("draw")
+        sample = sample.select(draw, F.col("label").cast("int"), "text")
         lines = map_texts(sample, _examples, "draw bigint, line int, label int, own array<double>")
         table = first_rows(lines, max_lines, ["draw", "line"]).toArrow()
 

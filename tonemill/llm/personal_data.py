@@ -67,7 +67,7 @@ class PersonalData:
         return docs.select("doc_id", once(self._spans(or_empty("text"))).alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a mark like ``[EMAIL]`` in ``text`` for each span or run of overlapping ones."""
+        """``docs`` with a mark like ``[EMAIL]`` for each span, or each run of overlapping ones."""
         text = F.col("text")
         redacted = let(self._spans(or_empty(text)), lambda spans: _redacted(text, spans))
         rows = docs.select(packed(), once(redacted).alias("redacted"))
@@ -107,7 +107,9 @@ class PersonalData:
         return 1 / (1 + F.exp(-score))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, from patterns of votes and their counts."""
     # A lone vote agrees with nothing, so it would only slow the iteration down.
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)

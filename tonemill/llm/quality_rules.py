@@ -62,33 +62,39 @@ class QualityRules:
 
         ``labels`` has ``doc_id`` and ``quality``, which is 1 for a good document.
         """
-        judged = self._judged(docs, labels)
+        measured = stage(self._measured(docs))
+        judged = self._judged(measured, self._calibrate(measured, labels), docs)
         return judged.select("doc_id", "signals.*", "base_failed", "kept", "broken_rules")
 
     def keep(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that no rule rejects."""
-        return unpacked(self._judged(docs, labels, packed()).where("kept"))
+        chosen = self._calibrate(self._measured(_holdout(docs, labels)), labels)
+        return unpacked(self._judged(self._measured(docs, packed()), chosen, docs).where("kept"))
 
     def cutoffs(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """For each certified ``stratum``, the evidence for its ``slack`` and each rule's cutoff."""
-        chosen = self._calibrate(self._measured(docs), labels)
+        chosen = self._calibrate(self._measured(_holdout(docs, labels)), labels)
         limits = {name: F.col("slack") * limit for name, limit in self.limits.items()}
         return chosen.withColumns({"stratum": F.from_json("stratum", "array<string>")[0], **limits})
 
+    def _stratum_key(self) -> Column:
+        """As a JSON list, a null stratum is a join key like any other."""
+        return F.to_json(F.array(F.col(self.stratum).cast("string"))).alias("stratum")
+
     def _measured(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        # As a JSON list, a null stratum is a join key like any other.
-        stratum = F.to_json(F.array(F.col(self.stratum).cast("string"))).alias("stratum")
-        measured = docs.select("doc_id", stratum, *carried, once(signals("text")).alias("signals"))
+        counts = once(signals("text")).alias("signals")
+        measured = docs.select("doc_id", self._stratum_key(), *carried, counts)
         n_words, n_repeated = F.col("signals.n_words"), F.col("signals.n_repeat_words")
         too_repetitive = 100 * n_repeated > self.max_repeated_percent * n_words
         return measured.withColumn("base_failed", (n_words < self.min_words) | too_repetitive)
 
-    def _judged(self, docs: DataFrame, labels: DataFrame, *carried: Column) -> DataFrame:
-        measured = stage(self._measured(docs, *carried))
-        slacks = self._calibrate(measured, labels).select("stratum", "slack")
+    def _judged(self, measured: DataFrame, chosen: DataFrame, docs: DataFrame) -> DataFrame:
+        slacks, strata = chosen.select("stratum", "slack"), docs.select(self._stratum_key())
         broken = [F.when(use > F.col("slack"), name) for name, use in self._limit_uses().items()]
         return (
-            join_many_to_one(measured, slacks, "stratum", "left", spread_by=["doc_id", "signals"])
+            join_many_to_one(
+                measured, slacks, "stratum", "left", fact_keys=strata, spread_by=["doc_id"]
+            )
             .withColumn("broken_rules", F.array_compact(F.array(*broken)))
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         )
@@ -109,7 +115,8 @@ class QualityRules:
             level = (1 - self.confidence) / max(outcomes.select("stratum").distinct().count(), 1)
             n_good, rejected = F.col("n_good"), F.col("good_rejected")
             # A rung that rejects more than the risk in the holdout itself proves nothing.
-            p_value = F.when(rejected < self.risk * n_good, binomial_cdf(rejected, n_good, self.risk))
+            is_hopeful = rejected < self.risk * n_good
+            p_value = F.when(is_hopeful, binomial_cdf(rejected, n_good, self.risk))
             errors = rejected + F.col("bad_kept")
             best_first = Window.partitionBy("stratum").orderBy(errors, F.desc("slack"))
             certified = outcomes.withColumn("p_value", p_value).where(F.col("p_value") <= level)
@@ -136,6 +143,12 @@ class QualityRules:
         )
 
 
+def _holdout(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """At least the labelled documents; only those, if their ids can be picked without a shuffle."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids) else docs
+
+
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     """The exact probability of at most ``successes``, summed in logarithms against underflow."""
     log_odds = math.log(chance / (1 - chance))

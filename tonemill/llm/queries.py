@@ -15,8 +15,8 @@ from tonemill.llm.quality_rules import QualityRules
 from tonemill.llm.repeated_passages import RepeatedPassages
 from tonemill.llm.span_labelers import KINDS
 from tonemill.llm.suffix_tree import SuffixTree
+from tonemill.llm.tables import read_documents, read_table
 from tonemill.llm.url_filter import Rule
-from tonemill.storage import Location
 
 # Sources take turns at schedules with areas 5, 2 and 1: the first fades, the last is phased in.
 CURRICULUM = Curriculum(rotation=((6, 5.5, 3), (2, 2, 2), (0, 0.5, 3)))
@@ -31,24 +31,9 @@ URL_RULES = (
 
 MIN_QUALITY = 0.7
 
-_SMALL_TABLE_BYTES = 128 << 20
-
-
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
-
-
-def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """``documents``; one small file, which a single task would read, is dealt over all cores."""
-    docs = read_table(spark, input_dir, "documents")
-    stored = Location(spark, f"{input_dir}/documents.parquet")
-    if len(docs.inputFiles()) == 1 and stored.size() < _SMALL_TABLE_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
-
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's quality signals, and whether the rules calibrated for its language keep it."""
+    """Each document's quality signals, and whether the rules calibrated per language keep it."""
     labels = read_table(spark, input_dir, "labels")
     verdicts = QualityRules().verdicts(read_documents(spark, input_dir), labels)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

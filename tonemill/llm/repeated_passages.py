@@ -126,7 +126,8 @@ class RepeatedPassages:
         requests = neighbours.where(is_pair).groupBy("earlier_id").agg(F.collect_list(request))
         asked = texts.join(requests.toDF("doc_id", "requests"), "doc_id")
         quotes = map_texts(asked, self._quote, _QUOTES).groupBy("doc_id")
-        quotes = quotes.agg(F.collect_list(F.struct("start", "earlier_id", "words")).alias("quotes"))
+        quote = F.struct("start", "earlier_id", "words")
+        quotes = quotes.agg(F.collect_list(quote).alias("quotes"))
         crowded = neighbours.where(~is_pair).groupBy("doc_id")
         crowded = crowded.agg(F.collect_list("place").alias("crowded"))
         informed = texts.join(quotes, "doc_id", "left").join(crowded, "doc_id", "left")

@@ -27,7 +27,9 @@ GIVEN_NAMES = (
 )
 
 # Values that stand in for real ones.
-PLACEHOLDERS = r"(?i)^(?:no-?reply|john doe|jane doe|0\.0\.0\.0|127\.|123-45-6789)|example$|^[0 -]++$"
+PLACEHOLDERS = (
+    r"(?i)^(?:no-?reply|john doe|jane doe|0\.0\.0\.0|127\.|123-45-6789)|example$|^[0 -]++$"
+)
 
 # Words that introduce a number or name which belongs to no person.
 IMPERSONAL_CUES = (

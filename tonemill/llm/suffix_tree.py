@@ -101,7 +101,7 @@ class SuffixTree:
         return cls(vocabulary, total, pseudo_count, mass, tables[0].index, np.log10(root), levels)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_tokens, n_known`` and the log10 probabilities ``root_score`` and ``score``."""
+        """``doc_id, n_tokens, n_known`` and the log10 probabilities ``root_score, score``."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
         in_task = partial(_score_chunk, self.frequent_tokens, self.frequent_scores, self.levels)
         with Workspace(docs.sparkSession) as work:
@@ -131,7 +131,7 @@ class SuffixTree:
 
 
 def _counted(texts: DataFrame, frequent: list[pd.Index]) -> DataFrame:
-    """``key, n`` of all tokens, or of all one-token extensions of the longest frequent sequences."""
+    """``key, n`` of all tokens, or of the one-token extensions of the longest frequent ones."""
 
     def count(chunk: pa.RecordBatch) -> dict:
         keys = _tokens(chunk).values
@@ -151,7 +151,8 @@ def _fetched(frequent: DataFrame) -> pd.Series:
 
 def _tokens(chunk: pa.RecordBatch) -> Lists:
     words = Words.of(chunk["text"]).hashes
-    return Lists(np.insert(signed(words.values), words.bounds[1:], _END), bounds_of(words.sizes + 1))
+    ended = np.insert(signed(words.values), words.bounds[1:], _END)
+    return Lists(ended, bounds_of(words.sizes + 1))
 
 
 def _walk(tokens: np.ndarray, frequent: Sequence[pd.Index]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -99,14 +99,14 @@ class SeverityModel:
 def cumulative_link_loss(
     scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood of grade ``ranks``, and its gradients by scores and thresholds."""
+    """The negative log-likelihood of grade ``ranks``, with gradients by scores and thresholds."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     too_low, too_high = edges[ranks] - scores, scores - edges[ranks + 1]
     squeeze = np.exp(too_low + too_high)
     loss = np.logaddexp(0, too_low) + np.logaddexp(0, too_high) - np.log1p(-squeeze)
     by_lower = sigmoid(too_low) + squeeze / (1 - squeeze)
     by_upper = -sigmoid(too_high) - squeeze / (1 - squeeze)
-    by_edge = np.bincount(ranks, by_lower, len(edges)) + np.bincount(ranks + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(ranks, ranks + 1), np.append(by_lower, by_upper), len(edges))
     return loss.sum(), -by_lower - by_upper, by_edge[1:-1]
 
 

@@ -66,7 +66,8 @@ class UrlFilter:
             if blocked_share in (0, 1):
                 return cls(None, blocked_share, n_features)
             regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=60)
-            return cls(regression.fit(_with_features(sample, n_features)), blocked_share, n_features)
+            model = regression.fit(_with_features(sample, n_features))
+            return cls(model, blocked_share, n_features)
 
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5
