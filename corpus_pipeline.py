@@ -14,7 +14,8 @@ from tonemill.llm.decontamination import Decontamination
 from tonemill.llm.near_duplicates import NearDuplicates
 from tonemill.llm.personal_data import PersonalData
 from tonemill.llm.quality_rules import QualityRules
-from tonemill.llm.queries import CURRICULUM, read_documents, read_table
+from tonemill.llm.queries import CURRICULUM
+from tonemill.llm.tables import read_documents, read_table
 from tonemill.storage import Workspace, stage
 
 
