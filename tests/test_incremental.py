@@ -63,6 +63,24 @@ def test_a_finished_stream_reruns_unchanged_and_keeps_its_quarantine(spark, odd_
     assert quarantined == sorted(sent - {row[0] for row in first})
 
 
+def test_a_stream_refuses_a_single_file_that_has_changed(spark, tmp_path):
+    folder = samples.write_tables(tmp_path / "in", reviews=samples.train_reviews("a"))
+    corpus.stream_label_balance(spark, folder, f"{tmp_path}/out")
+    samples.write_tables(tmp_path / "in", reviews=samples.train_reviews("a", "b"))
+    with pytest.raises(ValueError, match="has changed since this stream read it"):
+        corpus.stream_label_balance(spark, folder, f"{tmp_path}/out")
+
+
+def test_daily_accuracy_reads_the_reviews_once(spark, tmp_path, odd_data, monkeypatch):
+    def spoil_reviews_and_run(stream, folder, handle):
+        (tmp_path / "reviews.parquet").write_bytes(b"made up: no longer Parquet")
+        runner.catch_up(stream, folder, handle)
+
+    monkeypatch.setattr(traffic, "catch_up", spoil_reviews_and_run)
+    result = traffic.stream_daily_accuracy(spark, samples.write_tables(tmp_path, **TABLES))
+    assert_matches_sql(result, traffic_sql.STREAM_DAILY_ACCURACY, odd_data)
+
+
 def test_invalid_records_are_quarantined_and_the_corpus_can_be_reopened(spark, odd_data, tmp_path):
     result = corpus.stream_corpus_upsert(spark, odd_data, str(tmp_path))
     assert rows_of(corpus.corpus_table(spark, str(tmp_path)).read()) == rows_of(result)
@@ -116,3 +134,14 @@ def test_monthly_refresh_redoes_only_what_changed(spark, tmp_path):
     assert refresh() == january
     samples.deliver(tmp_path / "in", "reviews", [review(20, 4), review(21, 2)])
     assert refresh() == january
+    samples.write_tables(tmp_path / "in", stop_words=[("film", "general")])
+    assert refresh() == january
+
+
+def test_monthly_refresh_notices_rewritten_texts(spark, tmp_path):
+    for word in ("before", "afterwards"):
+        folder = samples.write_tables(
+            tmp_path / "in", reviews=samples.train_reviews(*[word] * 5), stop_words=[]
+        )
+        result = vocabulary_refresh.incremental_vocabulary_refresh(spark, folder, f"{tmp_path}/out")
+        assert [row.term for row in result.collect()] == [word]

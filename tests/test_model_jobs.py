@@ -8,8 +8,8 @@ from tests import samples
 from tests.samples import BIG_ID
 from tests.support import accuracy_of, assert_same_rows, rows_of
 from tonemill.jobs import comparison, ngram_models, sequence_models, vector_models
-from tonemill.models.ngram import NgramModel
-from tonemill.models.sequence_classifiers import CONVOLUTIONAL, DEEP_EMBEDDING_BAG, EMBEDDING_BAG
+from tonemill.models.ngram import NgramClassifier
+from tonemill.models.sequence_classifiers import SequenceModel
 from tonemill.models.term_model import TermModel
 from tonemill.models.vector_classifiers import TextClassifier
 from tonemill.plans import training
@@ -154,20 +154,20 @@ def test_early_stopping_saves_the_best_epoch(spark, medium_data, tmp_path):
     assert len(ran) == min(10, best.epoch + 4)
     lines = valid_label_lines(Tables(spark, medium_data).scan("label_lines"))
     validation = lines.where(F.col("channel") == "validation")
-    saved = NgramModel.load(spark, f"{tmp_path}/model")
+    saved = NgramClassifier.load(spark, f"{tmp_path}/model").model
     assert accuracy_of(saved.score(validation)) == pytest.approx(best.val_acc)
 
 
 @pytest.mark.parametrize(
-    ("job", "recipe", "epochs"),
+    ("job", "epochs"),
     [
-        (sequence_models.conv_sequence_job, CONVOLUTIONAL, 10),
-        (sequence_models.embedding_bag_job, EMBEDDING_BAG, 40),
-        (sequence_models.embedding_deep_job, DEEP_EMBEDDING_BAG, 40),
+        (sequence_models.conv_sequence_job, 10),
+        (sequence_models.embedding_bag_job, 40),
+        (sequence_models.embedding_deep_job, 40),
     ],
 )
 def test_sequence_jobs_learn_and_keep_their_model_and_history(
-    spark, separable_data, tmp_path, job, recipe, epochs
+    spark, separable_data, tmp_path, job, epochs
 ):
     result = job(spark, separable_data, str(tmp_path))
     scores = _scores(result)
@@ -177,7 +177,7 @@ def test_sequence_jobs_learn_and_keep_their_model_and_history(
     assert [row[:3] for row in history] == [(epoch + 1, 192, 128) for epoch in range(epochs)]
     assert history[-1].loss < history[0].loss and history[-1].val_acc > 0.95
     test = Tables(spark, separable_data).labelled_sequences().where("split = 'test'")
-    assert _scores(recipe.load(spark, f"{tmp_path}/model").score(test)) == scores
+    assert _scores(SequenceModel.load(spark, f"{tmp_path}/model").score(test)) == scores
 
 
 def test_validation_rows_never_change_the_weights(spark, separable_data, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from tests.support import physical_plan
 from tonemill.catalog import tasks
 from tonemill.settings import session_settings
+from tonemill.streaming.runner import cached, sorted_by_key
 
 QUERIES = {
     name: task.run
@@ -54,7 +55,7 @@ def test_text_is_split_at_most_once(plans, name):
 
 def test_replies_are_parsed_once(plans):
     (node,) = [node for node in plans["endpoint_accuracy"].splitlines() if "from_json" in node]
-    assert node.count("StructField(score,DoubleType") == node.count("VariantType,true),true)") == 1
+    assert node.count("predictions,ArrayType(Struct") == node.count("ArrayType(StringType") == 1
 
 
 def test_filters_and_columns_reach_the_scan(plans):
@@ -67,3 +68,25 @@ def test_filters_and_columns_reach_the_scan(plans):
 @pytest.mark.parametrize("name", ["top_terms_by_film", "top_terms_by_label"])
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(plans, name):
     assert re.search(r"WindowGroupLimit .* Partial", plans[name])
+
+
+def _shuffled_columns(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def test_a_large_dictionary_stores_no_corpus_and_shuffles_one_token_array(
+    spark, small_data, large_scale_plans
+):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        pruned = QUERIES["prune_rare_terms"](spark, small_data)
+        arrays = re.findall(r"\b(_words|tokens|line)#", " ".join(_shuffled_columns(pruned)))
+    assert arrays == ["_words"]
+    assert not re.search(r"Scan ExistingRDD\[line_id", physical_plan(pruned))
+
+
+def test_only_the_batch_moves_to_a_table_that_is_sorted_by_key(spark, large_scale_plans):
+    with cached(sorted_by_key(spark.range(99).selectExpr("id * 2 AS key"))) as table:
+        joined = spark.range(9).selectExpr("id * 3 AS key").join(table, "key")
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1

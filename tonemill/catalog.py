@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from dataclasses import dataclass
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -32,9 +33,14 @@ def tasks() -> dict[str, Task]:
     found = {}
     for package in (plans, jobs, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if not name.startswith("_") and leading == ["spark", "input_dir"]:
-                    found[name] = Task(function)
+            found |= tasks_in(importlib.import_module(entry.name))
     return found
+
+
+def tasks_in(module: ModuleType) -> dict[str, Task]:
+    return {
+        name: Task(function)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    }

@@ -1,20 +1,25 @@
-"""The command line: list the queries and jobs, or run one of them."""
+"""The command line: list the queries and jobs, run one of them, or apply a saved model."""
 
 from __future__ import annotations
 
 import argparse
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from tonemill.catalog import tasks
+from tonemill.catalog import Task, tasks
+from tonemill.jobs.saved_models import apply_text_model, apply_vector_model
 from tonemill.storage import write_table
 
+_MODEL_COMMANDS = {"score": apply_text_model, "answer": apply_vector_model}
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = tasks()
+
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Task] | None = None
+) -> None:
+    available = available or tasks()
     options = _parser(available).parse_args(arguments)
     if options.command == "list":
         print("\n".join(f"{name:32}{task.summary}" for name, task in available.items()))
@@ -23,6 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonemill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tonemill {options.name}").getOrCreate()
+    if options.command in _MODEL_COMMANDS:
+        _MODEL_COMMANDS[options.command](spark, options.model, options.input, options.output).show()
+        return
+
     task = available[options.name]
     if task.writes_output:
         result = task.run(spark, options.input, options.output, **options.parameters)
@@ -49,4 +58,10 @@ def _parser(names: Collection[str]) -> argparse.ArgumentParser:
         default={},
         help='further arguments as JSON, such as {"positions": [5, 9]} for lookup_rows',
     )
+    for name, function in _MODEL_COMMANDS.items():
+        apply = commands.add_parser(name, help=Task(function).summary)
+        apply.set_defaults(name=name)
+        apply.add_argument("--model", required=True, help="the model folder of a training job")
+        apply.add_argument("--input", required=True, help="folder of the tables to score")
+        apply.add_argument("--output", help="folder for the scores or replies")
     return parser

@@ -1,4 +1,8 @@
-"""Jobs that train and apply the word and word-pair classifier."""
+"""Jobs that train and apply the word and word-pair classifier.
+
+``settings`` change those of ``models.ngram.NgramRecipe``: for instance ``epochs``,
+``learning_rate``, ``width``, ``min_count``, ``ngram_length`` or ``early_stopping``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.functions.labels import has_label, in_channel
 from tonemill.functions.payloads import JSON_TYPE
 from tonemill.jobs.reporting import publish_predictions, publish_report, publish_request_scores
-from tonemill.models.ngram import NgramModel, fit_ngram_model, prepare_tokens
+from tonemill.models.ngram import NGRAM_BAG, NgramClassifier, NgramRecipe, prepare_tokens
 from tonemill.operators import traffic
 from tonemill.operators.holdouts import VALIDATION, hold_out_by_hash
 from tonemill.operators.lexicon import stop_list
@@ -16,7 +20,9 @@ from tonemill.sources.tables import Tables
 from tonemill.storage import output_folder
 
 
-def ngram_bag_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def ngram_bag_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
     """Go from raw reviews through label lines to a saved n-gram model and scored test reviews.
 
     A tenth of the training reviews is held out for early stopping. Writes ``lines``, ``model``,
@@ -24,29 +30,33 @@ def ngram_bag_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "ngram-bag")
     tables = Tables(spark, input_dir)
-    stop = stop_list(tables.stop_words())
+    recipe, stop_words = _recipe_and_stop_words(tables, settings)
     labelled = hold_out_by_hash(tables.train_reviews().where(has_label()), "review_id")
-    lines.write_label_lines(prepare_tokens(labelled, stop), f"{folder}/lines", "channel")
-    _train_with_early_stopping(lines.read_label_lines(spark, f"{folder}/lines", "channel"), folder)
+    prepared = prepare_tokens(labelled, stop_list(stop_words))
+    lines.write_label_lines(prepared, f"{folder}/lines", "channel")
+    stored = lines.read_label_lines(spark, f"{folder}/lines", "channel")
+    _train_with_early_stopping(recipe, stored, stop_words, folder)
 
-    model = NgramModel.load(spark, f"{folder}/model")
-    return publish_predictions(model.score(prepare_tokens(tables.test_reviews(), stop)), folder)
+    classifier = NgramClassifier.load(spark, f"{folder}/model")
+    return publish_predictions(classifier.score(tables.test_reviews()), folder)
 
 
 def ngram_early_stopping(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train from stored label lines until validation accuracy stops improving.
 
     Writes the best epoch's ``model`` and the ``history``, which it returns.
     """
     folder = output_folder(spark, output_dir, "ngram-early-stopping")
-    sound = lines.valid_label_lines(Tables(spark, input_dir).spread("label_lines"))
-    return _train_with_early_stopping(sound, folder)
+    tables = Tables(spark, input_dir)
+    recipe, stop_words = _recipe_and_stop_words(tables, settings)
+    sound = lines.valid_label_lines(tables.spread("label_lines"))
+    return _train_with_early_stopping(recipe, sound, stop_words, folder)
 
 
 def score_text_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train from stored label lines and classify the raw texts of JSON requests.
 
@@ -56,17 +66,26 @@ def score_text_requests(
     folder = output_folder(spark, output_dir, "text-requests")
     tables = Tables(spark, input_dir)
     sound = lines.valid_label_lines(tables.spread("label_lines"))
-    fit_ngram_model(sound.where(in_channel("train"))).model.save(f"{folder}/model")
+    recipe, stop_words = _recipe_and_stop_words(tables, settings)
+    fit = recipe.fit(sound.where(in_channel("train")))
+    NgramClassifier(stop_words, fit.model).save(f"{folder}/model")
 
+    saved = NgramClassifier.load(spark, f"{folder}/model")
     instances = traffic.valid_instances(tables.spread("scoring_requests"), JSON_TYPE)
-    requests = prepare_tokens(instances, stop_list(tables.stop_words()), text="instance")
+    requests = prepare_tokens(instances, stop_list(saved.stop_words), text="instance")
     validation = sound.where(in_channel(VALIDATION))
     waiting = traffic.with_validation_rows(requests, validation, "line_id", "tokens")
-    return publish_request_scores(NgramModel.load(spark, f"{folder}/model").score(waiting), folder)
+    return publish_request_scores(saved.model.score(waiting), folder)
 
 
-def _train_with_early_stopping(sound_lines: DataFrame, folder: str) -> DataFrame:
-    train, validation = (sound_lines.where(in_channel(name)) for name in ("train", VALIDATION))
-    fit = fit_ngram_model(train, validation)
-    fit.model.save(f"{folder}/model")
+def _recipe_and_stop_words(tables: Tables, settings: dict) -> tuple[NgramRecipe, DataFrame]:
+    recipe = NGRAM_BAG.adjusted(**settings)
+    return recipe, tables.stop_words(recipe.stop_list_name)
+
+
+def _train_with_early_stopping(
+    recipe: NgramRecipe, sound_lines: DataFrame, stop_words: DataFrame, folder: str
+) -> DataFrame:
+    fit = recipe.fit(*(sound_lines.where(in_channel(name)) for name in ("train", VALIDATION)))
+    NgramClassifier(stop_words, fit.model).save(f"{folder}/model")
     return publish_report(fit.history(sound_lines.sparkSession), f"{folder}/history")

@@ -12,7 +12,7 @@ from tonemill.functions.text import whitespace_tokens
 from tonemill.operators import cloud, distributions, terms
 from tonemill.parallel import concurrently
 from tonemill.sources.tables import Tables
-from tonemill.storage import checkpoint, output_folder, stage, write_table
+from tonemill.storage import Workspace, checkpoint, output_folder, write_table
 
 SPECTRUM_LEADERS = 5
 
@@ -26,16 +26,27 @@ def corpus_profile_job(
     charts: log-frequency histograms, density curves and word-cloud weights.
     """
     folder = output_folder(spark, output_dir, "corpus-profile")
-    tables = Tables(spark, input_dir)
+    return write_profile(Tables(spark, input_dir), folder)
+
+
+def write_profile(tables: Tables, folder: str) -> DataFrame:
+    """Store the outputs of ``corpus_profile_job`` under ``folder`` and return the report."""
     train, stop_words = tables.train_reviews(), tables.stop_words()
     marks = stop_words.distinct().withColumn("stop_mark", F.lit(True))
-    raw = stage(terms.class_counts(train, whitespace_tokens("text")).join(marks, "term", "left"))
+    counts = terms.class_counts(train, whitespace_tokens("text")).join(marks, "term", "left")
+    with Workspace(tables.spark) as work:
+        outputs = _outputs(train, stop_words, work.stage(counts))
+        writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in outputs.items())
+        return concurrently(tables.spark, writes)[0]
+
+
+def _outputs(train: DataFrame, stop_words: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
     filtered = raw.where(F.isnull("stop_mark"))
     spectra = checkpoint(terms.scope_spectra(filtered))
     by_label = filtered.selectExpr("term", "stack(2, 0, n_negative, 1, n_positive) AS (label, n)")
     by_label = by_label.where(F.col("n") > 0).select("label", "term", "n")
 
-    outputs = {
+    return {
         "report": _report(train, raw, filtered, by_label, spectra),
         "raw_frequencies": raw.select("term", "n"),
         "filtered_frequencies": filtered.select("term", "n"),
@@ -44,8 +55,6 @@ def corpus_profile_job(
         "log_frequency_density": distributions.log_frequency_density(spectra),
         "cloud_weights": cloud.word_weights(filtered, stop_words),
     }
-    writes = (partial(write_table, table, f"{folder}/{name}") for name, table in outputs.items())
-    return concurrently(spark, writes)[0]
 
 
 def _report(

@@ -1,7 +1,9 @@
 """Jobs that train the embedding classifiers on the encoded corpus.
 
 Each saves its ``states`` after every epoch. Started again with the same ``output_dir`` and data, it
-goes on after the last finished epoch.
+goes on after the last finished epoch. ``settings`` change those of the job's recipe: for instance
+``epochs``, ``batch_size``, ``learning_rate``, ``width`` or ``vocabulary_size``. If the input has a
+``word_index``, it is saved with the model, which can then score raw text too.
 """
 
 from __future__ import annotations
@@ -15,42 +17,43 @@ from tonemill.models.sequence_classifiers import (
     DEEP_EMBEDDING_BAG,
     EMBEDDING_BAG,
     Recipe,
+    SequenceClassifier,
 )
-from tonemill.models.training import EpochStore, save_weights, scores
+from tonemill.models.training import EpochStore, scores
 from tonemill.sources.tables import Tables
-from tonemill.storage import output_folder, write_table
+from tonemill.storage import Workspace, output_folder, write_table
 
 RESUME_AFTER_EPOCH = 20
 
 
 def conv_sequence_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train the convolutional classifier on the first 250 ids of each review; score the test split.
 
     Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
-    return _train_and_test(spark, input_dir, output_dir, CONVOLUTIONAL)
+    return _train_and_test(spark, input_dir, output_dir, CONVOLUTIONAL.adjusted(**settings))
 
 
 def embedding_bag_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train the averaged-embedding classifier on the last 256 ids; score the test split.
 
     Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
-    return _train_and_test(spark, input_dir, output_dir, EMBEDDING_BAG)
+    return _train_and_test(spark, input_dir, output_dir, EMBEDDING_BAG.adjusted(**settings))
 
 
 def embedding_deep_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train the batch-normalised embedding classifier on squared error; score the test split.
 
     Writes ``model``, ``history``, ``predictions`` and ``test_metrics``.
     """
-    return _train_and_test(spark, input_dir, output_dir, DEEP_EMBEDDING_BAG)
+    return _train_and_test(spark, input_dir, output_dir, DEEP_EMBEDDING_BAG.adjusted(**settings))
 
 
 def resume_embedding_training(
@@ -83,9 +86,14 @@ def _train_and_test(
     spark: SparkSession, input_dir: str, output_dir: str | None, recipe: Recipe
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, "sequence-model")
-    sequences = Tables(spark, input_dir).labelled_sequences()
-    fit = recipe.fit(sequences.where(is_train()), "seq_id", f"{folder}/states")
-    save_weights(spark, fit.model.weights, f"{folder}/model")
-    publish_report(fit.history(), f"{folder}/history")
+    tables = Tables(spark, input_dir)
+    sequences = tables.labelled_sequences()
+    with Workspace(spark) as work:
+        fit = recipe.fit(work.stage(sequences.where(is_train())), "seq_id", f"{folder}/states")
+        publish_report(fit.history(), f"{folder}/history")
+    if tables.has("word_index"):
+        SequenceClassifier(tables.scan("word_index"), fit.model).save(f"{folder}/model")
+    else:
+        fit.model.save(spark, f"{folder}/model")
     test = sequences.where(is_test()).select("seq_id", "label", "ids")
     return publish_predictions(fit.model.score(test), folder)

@@ -1,57 +1,61 @@
-"""Jobs that train and apply the classifiers over count and TF-IDF vectors."""
+"""Jobs that train and apply the classifiers over count and TF-IDF vectors.
+
+``settings`` change those of a job's recipe in ``models.vector_classifiers``: for instance
+``vocabulary_size``, ``min_documents``, ``weighting``, ``penalty`` or ``max_iterations``.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import has_label, in_channel
-from tonemill.functions.payloads import CSV_TYPE
-from tonemill.functions.records import parse_number_row
 from tonemill.jobs.reporting import publish_predictions, publish_report, publish_request_scores
-from tonemill.models.featurizer import COUNTS, TFIDF, UNIT_TFIDF
+from tonemill.models.classifiers import fit_classifier
 from tonemill.models.term_model import extreme_weights
 from tonemill.models.vector_classifiers import (
+    CONVERGED_RIDGE,
+    LINEAR_TFIDF,
+    LOGISTIC_COUNTS,
+    PERCEPTRON_TFIDF,
+    RIDGE,
     TextClassifier,
     as_vectors,
-    fit_logistic,
-    fit_perceptron,
-    fit_ridge_logistic,
     score_vectors,
     steepest_ridge_slope,
 )
 from tonemill.operators import metrics, traffic
 from tonemill.operators.holdouts import VALIDATION, hold_out_by_hash
+from tonemill.parallel import concurrently
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources import lines
 from tonemill.sources.tables import Tables
-from tonemill.storage import output_folder, stage, write_table
+from tonemill.storage import Workspace, output_folder, write_table
 
-CONVERGENCE_ITERATIONS = 1000
-CONVERGENCE_TOLERANCE = 1e-12
 CONVERGED_SLOPE = 1e-7
 
 
 def logistic_counts_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train unpenalised logistic regression on word counts and score the test reviews.
 
-    Writes ``predictions``, ``test_metrics``, all ``term_weights`` in the form that ``TermModel``
-    reads, and ``telling_terms``: the ten lowest and highest weights and the number of zeros.
+    Writes ``model``, ``predictions``, ``test_metrics``, ``term_weights`` and ``telling_terms``.
     """
     folder = output_folder(spark, output_dir, "logistic-counts")
     tables = Tables(spark, input_dir)
-    featurizer = fitted_featurizer(tables, COUNTS).require_terms()
-    classifier = TextClassifier.fit(tables.train_reviews(), featurizer, fit_logistic)
-    weights = write_table(classifier.term_weights(spark), f"{folder}/term_weights")
-    publish_report(extreme_weights(weights), f"{folder}/telling_terms")
-    return publish_predictions(classifier.score(tables.test_reviews()), folder)
+    recipe = LOGISTIC_COUNTS.adjusted(**settings)
+    classifier = fit_classifier(recipe, tables, tables.train_reviews())
+    publish_term_weights(classifier.term_weights(spark), folder)
+    return publish_classifier(classifier, tables.test_reviews(), folder)
 
 
 def perceptron_tfidf_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train a multilayer perceptron on TF-IDF features and score the test reviews.
 
@@ -60,14 +64,13 @@ def perceptron_tfidf_job(
     """
     folder = output_folder(spark, output_dir, "perceptron-tfidf")
     tables = Tables(spark, input_dir)
-    featurizer = fitted_featurizer(tables, TFIDF).require_terms()
-    classifier = TextClassifier.fit(tables.train_reviews(), featurizer, fit_perceptron)
-    classifier.save(f"{folder}/model")
-    return publish_predictions(classifier.score(tables.test_reviews()), folder)
+    recipe = PERCEPTRON_TFIDF.adjusted(**settings)
+    classifier = fit_classifier(recipe, tables, tables.train_reviews())
+    return publish_classifier(classifier, tables.test_reviews(), folder)
 
 
 def linear_tfidf_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train a linear classifier from files of unit-length TF-IDF and score the test reviews.
 
@@ -76,12 +79,15 @@ def linear_tfidf_job(
     """
     folder = output_folder(spark, output_dir, "linear-tfidf")
     tables = Tables(spark, input_dir)
-    featurizer = fitted_featurizer(tables, UNIT_TFIDF)
-    labelled = hold_out_by_hash(tables.train_reviews().where(has_label()), "review_id")
+    recipe = LINEAR_TFIDF.adjusted(**settings)
+    featurizer = fitted_featurizer(tables, recipe.features)
+    labelled = tables.train_reviews().where(has_label())
+    labelled = hold_out_by_hash(labelled, "review_id", recipe.validation_percent)
     lines.write_feature_lines(featurizer.vectors(labelled), f"{folder}/features", "channel")
 
-    rows = as_vectors(lines.read_feature_lines(spark, f"{folder}/features", "channel"))
-    model = fit_ridge_logistic(rows.where(in_channel("train")))
+    stored = lines.read_feature_lines(spark, f"{folder}/features", "channel", featurizer.width)
+    rows = as_vectors(stored)
+    model = recipe.learner(rows.where(in_channel("train")))
     TextClassifier(featurizer, model).save(f"{folder}/model")
     held_out = score_vectors(model, rows.where(in_channel(VALIDATION)))
     publish_report(metrics.summary(held_out), f"{folder}/validation_metrics")
@@ -91,21 +97,23 @@ def linear_tfidf_job(
 
 
 def score_vector_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **settings
 ) -> DataFrame:
     """Train the linear classifier on ready-made feature rows and classify CSV requests.
 
-    Rows and requests that are not 500 numbers wide are left out. The validation rows are scored
-    too. Writes ``model``, ``scores`` and ``validation_metrics``.
+    Rows and requests that are not 500 finite numbers wide are left out. The validation rows are
+    scored too. Writes ``model``, ``scores`` and ``validation_metrics``.
     """
     folder = output_folder(spark, output_dir, "vector-requests")
     tables = Tables(spark, input_dir)
     rows = as_vectors(lines.valid_feature_lines(tables.spread("feature_rows")))
-    fit_ridge_logistic(rows.where(in_channel("train"))).write().overwrite().save(f"{folder}/model")
+    learner = replace(RIDGE, **settings)
+    learner(rows.where(in_channel("train"))).write().overwrite().save(f"{folder}/model")
 
     model = LogisticRegressionModel.load(f"{folder}/model")
-    instances = traffic.valid_instances(tables.spread("scoring_requests"), CSV_TYPE)
-    requests = as_vectors(instances.withColumn("features", parse_number_row(F.col("instance"))))
+    sent = traffic.vector_requests(tables.spread("scoring_requests"))
+    instances = F.posexplode("vectors").alias("pos", "features")
+    requests = as_vectors(sent.select("request_id", instances))
     validation = rows.where(in_channel(VALIDATION))
     waiting = traffic.with_validation_rows(requests, validation, "row_id", "features")
     return publish_request_scores(score_vectors(model, waiting), folder)
@@ -121,17 +129,38 @@ def linear_converged_fit(
     minimum, and no row is scored.
     """
     folder = output_folder(spark, output_dir, "linear-converged")
-    valid = stage(lines.valid_feature_lines(Tables(spark, input_dir).spread("feature_rows")))
+    valid = lines.valid_feature_lines(Tables(spark, input_dir).spread("feature_rows"))
+    with Workspace(spark) as work:
+        return _converge(work.stage(valid), folder)
+
+
+def publish_classifier(classifier: TextClassifier, test: DataFrame, folder: str) -> DataFrame:
+    """Store ``model``, and its ``predictions`` and ``test_metrics`` on the test reviews."""
+    save = partial(classifier.save, f"{folder}/model")
+    publish = partial(publish_predictions, classifier.score(test), folder)
+    return concurrently(test.sparkSession, [publish, save])[0]
+
+
+def publish_term_weights(weights: DataFrame, folder: str) -> None:
+    """Store all ``term_weights`` in the form that ``TermModel`` reads, and ``telling_terms``.
+
+    Those are the ten lowest and the ten highest weights, with the number of zeros.
+    """
+    stored = write_table(weights, f"{folder}/term_weights")
+    publish_report(extreme_weights(stored), f"{folder}/telling_terms")
+
+
+def _converge(valid: DataFrame, folder: str) -> DataFrame:
     train = as_vectors(valid.where(in_channel("train")))
     if train.select("label").distinct().count() == 2:
-        model = fit_ridge_logistic(train, CONVERGENCE_ITERATIONS, CONVERGENCE_TOLERANCE)
+        model = CONVERGED_RIDGE(train)
         iterations, slope = model.summary.totalIterations, steepest_ridge_slope(model, train)
         scored = score_vectors(model, as_vectors(valid))
     else:
         iterations, slope = 0, float("inf")
         scored = valid.limit(0).withColumn("score", F.lit(None).cast("double"))
 
-    outcome = spark.range(1, numPartitions=1).select(
+    outcome = valid.sparkSession.range(1, numPartitions=1).select(
         F.lit(iterations).alias("iterations"),
         F.lit(slope).alias("steepest_slope"),
         F.lit(slope < CONVERGED_SLOPE).alias("converged"),

@@ -3,70 +3,101 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import accumulate, dropwhile
+from itertools import dropwhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.functions.labels import is_train
 from tonemill.models.featurizer import TFIDF
 from tonemill.operators import terms
 from tonemill.sources.tables import Tables
-from tonemill.storage import Location, output_folder, stage, write_table
+from tonemill.storage import Location, Workspace, output_folder, write_table
 
 _TOTALS_SCHEMA = "term string, n bigint, df bigint"
 _VOCABULARY_SCHEMA = "month date, term string, pos int, n bigint, df bigint, idf double"
 
 
+class _Coverage(NamedTuple):
+    """The reviews up to the end of a month, and a digest of the files that hold them."""
+
+    n_reviews: int
+    files: int
+
+
 def incremental_vocabulary_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """For each month, the vocabulary and IDF of all training reviews posted up to its end.
 
-    Each month's folder holds the running ``totals``, the ``vocabulary`` and, written last, a record
-    of how many reviews they cover. A rerun skips the months whose record still holds, so it takes
-    up after a stop, adds new months, and redoes only those that late reviews have changed.
+    Each month's folder holds the running ``totals`` of all tokens and the ``vocabulary``, each with
+    a record of what it was made from. A rerun skips what still holds. So it takes up after a stop,
+    adds new months, recounts from the first month with a new or rewritten file, and follows a
+    changed stop list without counting again.
     """
     folder = output_folder(spark, output_dir, "vocabulary-refresh")
     tables = Tables(spark, input_dir)
-    reviews = tables.train_reviews().where(F.isnotnull("posted_at"))
-    reviews = reviews.withColumn("month", F.trunc(F.to_date("posted_at"), "month"))
-    # One row per calendar month.
-    monthly = dict(sorted(reviews.groupBy("month").count().collect()))
-    covered = dict(zip(monthly, accumulate(monthly.values())))
+    covered = _coverage(tables)
     if not covered:
         return spark.createDataFrame([], _VOCABULARY_SCHEMA)
+    _refresh_totals(tables, folder, covered)
+
+    stop_words = tables.stop_words()
+    stop_digest = stop_words.distinct().agg(F.bit_xor(F.xxhash64("term"))).first()[0]
+    for month, coverage in covered.items():
+        record = Location(spark, f"{folder}/{month}/vocabulary/_SOURCE")
+        source = f"{coverage}, stop list {stop_digest}".encode()
+        if not record.holds(source):
+            totals = terms.without_terms(_totals(spark, folder, month), stop_words)
+            chosen = terms.choose_vocabulary(totals, TFIDF.vocabulary_size, TFIDF.min_documents)
+            idf = terms.inverse_document_frequency(coverage.n_reviews)
+            vocabulary = chosen.withColumns({"month": F.lit(month), "idf": idf})
+            write_table(vocabulary, f"{folder}/{month}/vocabulary")
+            record.write_bytes(source)
+    vocabularies = [f"{folder}/{month}/vocabulary" for month in covered]
+    return spark.read.schema(_VOCABULARY_SCHEMA).parquet(*vocabularies)
 
-    def record(month: date) -> Location:
-        return Location(spark, f"{folder}/{month}/reviews_covered")
 
-    def is_applied(month: date) -> bool:
-        return record(month).exists() and record(month).read_bytes() == b"%d" % covered[month]
+def _dated(reviews: DataFrame) -> DataFrame:
+    dated = reviews.where(is_train() & F.isnotnull("posted_at"))
+    return dated.withColumn("month", F.trunc(F.to_date("posted_at"), "month"))
 
-    pending = list(dropwhile(is_applied, covered))
-    if pending:
-        fresh = reviews.where(F.col("posted_at") >= F.lit(pending[0]).cast("timestamp_ntz"))
-        counts = terms.term_statistics(fresh, TFIDF.tokens(), ["month"])
-        counts = stage(terms.without_terms(counts, tables.stop_words()), ["month"])
+
+def _coverage(tables: Tables) -> dict[date, _Coverage]:
+    """One entry per calendar month, in order. No text is read."""
+    details = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    files = _dated(tables.scan("reviews")).groupBy("month", F.xxhash64(*details).alias("file"))
+    digest = F.bit_xor(F.xxhash64("month", "file"))
+    covered, so_far = {}, _Coverage(0, 0)
+    monthly = files.count().groupBy("month").agg(F.sum("count"), digest)
+    for month, n, own in sorted(monthly.collect()):
+        covered[month] = so_far = _Coverage(so_far.n_reviews + n, so_far.files ^ own)
+    return covered
+
+
+def _refresh_totals(tables: Tables, folder: str, covered: dict[date, _Coverage]) -> None:
+    """Earlier totals are only read, so repeating a month is safe."""
+    spark = tables.spark
+    records = {month: Location(spark, f"{folder}/{month}/totals/_SOURCE") for month in covered}
+    sources = {month: str(coverage).encode() for month, coverage in covered.items()}
+    pending = list(dropwhile(lambda month: records[month].holds(sources[month]), covered))
+    if not pending:
+        return
+    is_fresh = F.col("posted_at") >= F.lit(pending[0]).cast("timestamp_ntz")
+    fresh = _dated(tables.spread("reviews")).where(is_fresh)
+    with Workspace(spark) as work:
+        counts = work.stage(terms.term_statistics(fresh, TFIDF.tokens(), ["month"]), ["month"])
         previous = max(covered.keys() - pending, default=None)
         for month in pending:
-            _apply_month(counts, folder, month, previous, covered[month])
-            record(month).write_bytes(b"%d" % covered[month])
+            parts = counts.where(F.col("month") == month).drop("month")
+            if previous:
+                parts = parts.unionByName(_totals(spark, folder, previous))
+            merged = parts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+            write_table(merged, f"{folder}/{month}/totals")
+            records[month].write_bytes(sources[month])
             previous = month
-    vocabularies = [f"{folder}/{month}/vocabulary" for month in covered]
-    return spark.read.schema(_VOCABULARY_SCHEMA).parquet(*vocabularies)
 
 
-def _apply_month(
-    counts: DataFrame, folder: str, month: date, previous: date | None, n_reviews: int
-) -> None:
-    """Write a month's totals and vocabulary. Earlier totals are only read, so a repeat is safe."""
-    parts = counts.where(F.col("month") == month).drop("month")
-    if previous:
-        earlier = counts.sparkSession.read.schema(_TOTALS_SCHEMA)
-        parts = parts.unionByName(earlier.parquet(f"{folder}/{previous}/totals"))
-    merged = parts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
-    totals = write_table(merged, f"{folder}/{month}/totals")
-    vocabulary = terms.choose_vocabulary(totals, TFIDF.size, TFIDF.min_documents).withColumns(
-        {"month": F.lit(month), "idf": terms.inverse_document_frequency(n_reviews)}
-    )
-    write_table(vocabulary, f"{folder}/{month}/vocabulary")
+def _totals(spark: SparkSession, folder: str, month: date) -> DataFrame:
+    return spark.read.schema(_TOTALS_SCHEMA).parquet(f"{folder}/{month}/totals")

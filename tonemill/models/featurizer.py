@@ -28,12 +28,12 @@ class FeatureSpec:
 
     ``tfidf`` multiplies counts by the inverse document frequency. ``unit_tfidf`` adds 1 to that
     factor and scales each vector to length 1. With ``fixed_layout`` the terms take their positions
-    in code point order and vectors are ``size`` wide even if fewer terms qualify.
+    in code point order and vectors are ``vocabulary_size`` wide even if fewer terms qualify.
     """
 
     tokenizer: Literal["whitespace", "words"] = "whitespace"
     weighting: Literal["count", "tfidf", "unit_tfidf"] = "count"
-    size: int = 1024
+    vocabulary_size: int = 1024
     min_documents: int = 5
     fixed_layout: bool = False
     stop_list_name: Literal["general", "wide"] = "general"
@@ -44,7 +44,7 @@ class FeatureSpec:
     def choose_terms(self, docs: DataFrame, stop_words: DataFrame) -> DataFrame:
         """The vocabulary of ``docs`` as ``term, n, df, pos``, most frequent first."""
         statistics = terms.without_terms(terms.term_statistics(docs, self.tokens()), stop_words)
-        return terms.choose_vocabulary(statistics, self.size, self.min_documents)
+        return terms.choose_vocabulary(statistics, self.vocabulary_size, self.min_documents)
 
 
 COUNTS = FeatureSpec()
@@ -71,7 +71,7 @@ class Featurizer:
     def fit(cls, docs: DataFrame, stop_words: DataFrame, spec: FeatureSpec) -> Featurizer:
         idf = terms.inverse_document_frequency(docs.count())
         chosen = spec.choose_terms(docs, stop_words).select("term", "pos", idf.alias("idf"))
-        # At most ``spec.size`` rows.
+        # At most ``spec.vocabulary_size`` rows.
         rows = sorted(chosen.collect(), key=lambda row: row.term if spec.fixed_layout else row.pos)
         return cls(spec, [row.term for row in rows], [row.idf for row in rows], stop_words)
 
@@ -104,7 +104,7 @@ class Featurizer:
     @property
     def width(self) -> int:
         """The length of the vectors."""
-        return self.spec.size if self.spec.fixed_layout else max(len(self.vocabulary), 1)
+        return self.spec.vocabulary_size if self.spec.fixed_layout else max(len(self.vocabulary), 1)
 
     @cached_property
     def stages(self) -> PipelineModel:
@@ -138,15 +138,19 @@ class Featurizer:
         vocabulary = F.from_json(F.lit(json.dumps(self.vocabulary)), "array<string>")
         return rows.withColumns({"term": vocabulary[F.col("slot")], "n": F.col("n").cast("int")})
 
+    def known_occurrences(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` with ``n_known``, the number of its tokens in the vocabulary."""
+        kept = [name for name in docs.columns if name != "text"]
+        return self._transform(docs, "text").select(*kept, _covered().cast("int").alias("n_known"))
+
     def sparsity(self, docs: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """How much of each group's text the vocabulary covers, and how full its matrix is."""
         filtered = stop_list(self.stop_words).remove(docs, self.spec.tokens(), "tokens")
-        counts = F.unwrap_udt("counts")["values"]
         measured = self.stages.transform(filtered).select(
             *groups,
             F.size("tokens").alias("terms"),
-            F.size(counts).alias("filled"),
-            F.aggregate(counts, F.lit(0.0), lambda total, n: total + n).alias("covered"),
+            F.size(F.unwrap_udt("counts")["values"]).alias("filled"),
+            _covered().alias("covered"),
         )
         return measured.groupBy(*groups).agg(
             F.count("*").alias("n_documents"),
@@ -159,3 +163,7 @@ class Featurizer:
     def _transform(self, docs: DataFrame, text: str) -> DataFrame:
         # Stop words need no removing here: none of them is in the vocabulary.
         return self.stages.transform(docs.withColumn("tokens", self.spec.tokens(text)))
+
+
+def _covered() -> Column:
+    return F.aggregate(F.unwrap_udt("counts")["values"], F.lit(0.0), lambda total, n: total + n)

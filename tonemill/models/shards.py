@@ -1,7 +1,7 @@
 """What a Spark task does with its shard: Adam steps, averaging of weight changes, and scoring.
 
 Training state is a matrix with one column per weight. Its first row holds the weights, and two more
-hold Adam's moment estimates if the shards share those.
+hold Adam's moment estimates. A state of weights alone starts those estimates afresh.
 """
 
 from __future__ import annotations
@@ -56,6 +56,14 @@ class LocalSteps:
         self, start: np.ndarray, steps_taken: int, records: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         """Emit what the shard changed, one row per part of the layout."""
+        changes, examples = self.changes(start, steps_taken, records)
+        for part in range(self.layout.parts if examples else 0):
+            yield _change_row(part, examples, changes[:, self.layout.part(part)])
+
+    def changes(
+        self, start: np.ndarray, steps_taken: int, records: Iterable[pa.RecordBatch]
+    ) -> tuple[np.ndarray, int]:
+        """How the state moves from ``start``, and the number of examples behind that."""
         state = np.zeros((3, self.layout.size), np.float32)
         state[: len(start)] = start
         weights, means, squares = (self.layout.views(row) for row in state)
@@ -63,9 +71,7 @@ class LocalSteps:
         for step, rows in enumerate(_mini_batches(records, self.batch_size), steps_taken + 1):
             self._step(weights, means, squares, rows, step)
             examples += len(rows)
-        changes = state[: len(start)] - start
-        for part in range(self.layout.parts if examples else 0):
-            yield _change_row(part, examples, changes[:, self.layout.part(part)])
+        return state[: len(start)] - start, examples
 
     def _step(
         self, weights: Weights, means: Weights, squares: Weights, rows: pa.RecordBatch, step: int

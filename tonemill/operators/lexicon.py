@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill import settings
-from tonemill.functions.arrays import once
+from tonemill.functions.arrays import let, once
 from tonemill.operators.joins import join_many_to_one
 from tonemill.operators.ordering import Order, first_rows
-from tonemill.storage import checkpoint
+
+WordsAndValues = Callable[[Column, Column], Column]
 
 _ENTRIES_PER_BUCKET = 8
 
@@ -46,7 +47,17 @@ class Lexicon:
         """Add ``target``: the value of each of ``words``, or null where the table has none."""
         if self.is_inline:
             return df.withColumn(target, F.transform(words, self._inline_value))
-        return self._with_join(df, words, target, F.col("_values"))
+        return self._with_join(df, words, target, lambda _, values: values)
+
+    def apply(self, df: DataFrame, words: Column, target: str, result: WordsAndValues) -> DataFrame:
+        """Add ``target``: what ``result`` makes of the parallel arrays of words and values."""
+        if not self.is_inline:
+            return self._with_join(df, words, target, result)
+
+        def with_values(bound: Column) -> Column:
+            return let(F.transform(bound, self._inline_value), lambda values: result(bound, values))
+
+        return df.withColumn(target, let(words, with_values))
 
     def keep(self, df: DataFrame, words: Column, target: str) -> DataFrame:
         """Add ``target``: those of ``words`` that are in the table."""
@@ -62,35 +73,42 @@ class Lexicon:
         if self.is_inline:
             kept = F.filter(words, lambda word: wanted(self._inline_value(word)))
             return df.withColumn(target, kept)
-        kept = F.filter("_words", lambda _, place: wanted(F.col("_values")[place]))
-        return self._with_join(df, words, target, kept)
 
-    def _with_join(self, df: DataFrame, words: Column, target: str, result: Column) -> DataFrame:
-        """Add ``result``, an expression over the parallel arrays ``_words`` and ``_values``."""
-        numbered = df.withColumns({"_row": F.monotonically_increasing_id(), "_words": words})
-        # The checkpoint pins the row numbers, which a recomputed task might assign differently.
-        rows = checkpoint(numbered.withColumn("_inline", F.transform("_words", self._inline_value)))
+        def chosen(bound: Column, values: Column) -> Column:
+            return F.filter(bound, lambda _, place: wanted(values[place]))
 
-        def missed(value: Column, place: Column) -> Column:
-            word = F.col("_words")[place]
-            return F.when(value.isNull(), F.struct(place.alias("place"), word.alias("key")))
+        return self._with_join(df, words, target, chosen)
 
-        def found(value: Column, place: Column) -> Column:
-            return F.when(value.isNotNull(), F.struct(place.alias("place"), value.alias("value")))
+    def _with_join(
+        self, df: DataFrame, words: Column, target: str, result: WordsAndValues
+    ) -> DataFrame:
+        """Join the words that the inline part misses with the table, and return them to their rows.
 
-        misses = rows.select("_row", F.inline(F.array_compact(F.transform("_inline", missed))))
+        A row is known by a digest of its words and whole-number columns. That is the same whenever
+        it is computed, so nothing has to be stored, and rows that share it need the same values.
+        """
+        numbers = [name for name, kind in df.dtypes if kind in ("int", "bigint")]
+        digest = F.unhex(F.md5(F.to_json(F.struct("_words", *numbers))))
+        rows = df.withColumn("_words", once(words)).withColumn("_row", digest)
+
+        def missed(word: Column, place: Column) -> Column:
+            entry = F.struct(place.alias("place"), word.alias("key"))
+            return F.when(self._inline_value(word).isNull(), entry)
+
+        def looked_up(word: Column, place: Column) -> Column:
+            return F.struct(place.alias("place"), self._inline_value(word).alias("value"))
+
+        misses = rows.select("_row", F.inline(F.array_compact(F.transform("_words", missed))))
         joined = (
             join_many_to_one(misses, self._entries, "key", "left")
             .groupBy("_row")
-            .agg(F.collect_list(F.struct("place", "value")).alias("_joined"))
-        )
-        merged = F.sort_array(F.concat(F.array_compact(F.transform("_inline", found)), "_joined"))
-        return (
-            rows.join(joined, "_row", "left")
-            .withColumn("_values", once(F.coalesce(merged["value"], "_inline")))
-            .withColumn(target, result)
-            .drop("_row", "_words", "_inline", "_joined", "_values")
+            .agg(F.collect_set(F.struct("place", "value")).alias("_joined"))
         )
+        found = F.filter(F.transform("_words", looked_up), lambda entry: entry["value"].isNotNull())
+        values = F.sort_array(F.concat(found, F.coalesce("_joined", F.array())))["value"]
+        outcome = let(values, lambda bound: result(F.col("_words"), bound))
+        answered = rows.join(joined, "_row", "left").withColumn(target, outcome)
+        return answered.drop("_row", "_words", "_joined")
 
 
 def stop_list(stop_words: DataFrame) -> Lexicon:

@@ -13,6 +13,9 @@ Order = Sequence[Column | str]
 
 _MAX_MERGED_ROWS = 20_000_000
 
+# ``monotonically_increasing_id`` counts the rows of a task in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 
 def most_frequent_first(item: str = "term") -> Order:
     """By ``n`` descending, with ties in code point order so that results are reproducible."""
@@ -22,9 +25,14 @@ def most_frequent_first(item: str = "term") -> Order:
 def first_rows(df: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows under ``order``.
 
-    Every task sends its own first ``k`` to one last task, so a large ``k`` is given fewer tasks.
+    Every task sends its own first ``k`` to one last task. Where that would be too many rows, they
+    pass through a layer of fewer tasks on the way.
     """
-    return df.coalesce(max(2, _MAX_MERGED_ROWS // max(k, 1))).orderBy(*order).limit(k)
+    mergers = max(2, _MAX_MERGED_ROWS // max(k, 1))
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > mergers:
+        place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        df = df.sortWithinPartitions(*order).where(place_in_task < k).repartition(mergers)
+    return df.coalesce(mergers).orderBy(*order).limit(k)
 
 
 def top_k(df: DataFrame, k: int, order: Order, groups: Sequence[str] = ()) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.operators.ordering import top_k
-from tonemill.storage import checkpoint
+from tonemill.storage import stage
 
 # Every input task makes its own sketch. They are merged in this many lanes first, so that no
 # task has to read the sketches of all the others.
@@ -48,20 +48,24 @@ def heavy_hitters(df: DataFrame, item: str, k: int, groups: Sequence[str] = ())
 def frequent_items(df: DataFrame, item: str, k: int, groups: Sequence[str]) -> DataFrame:
     """Each group's ``k`` leading items, with ``rank``, ``estimate`` and the group's ``total``.
 
-    If a group is so flat that its sketch cannot tell ``k`` leaders from noise, the items are
-    counted exactly instead.
+    A group can be so flat that its sketch tells fewer than ``k`` leaders from noise. Its other
+    items are then all tied within the sketch's error, so the first ``k`` of them are counted.
     """
-    order = [F.desc("estimate"), item]
-    sketched = checkpoint(heavy_hitters(df, item, k, groups))
+    group = F.struct(*groups).alias("_group")
+    sketched = stage(heavy_hitters(df, item, k, groups).select(group, "total", "leaders"))
+    estimates = sketched.select("_group", F.inline("leaders").alias(item, "estimate"), "total")
     listed = F.aggregate("leaders.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    if sketched.where((F.size("leaders") < k) & (listed != F.col("total"))).isEmpty():
-        estimates = sketched.select(*groups, F.inline("leaders").alias(item, "estimate"), "total")
-        return top_k(estimates, k, order, groups)
-
-    counts = df.where(F.isnotnull(item)).groupBy(*groups, item).agg(F.count("*").alias("estimate"))
-    totals = sketched.select(F.struct(*groups).alias("_group"), "total")
-    leaders = top_k(counts, k, order, groups)
-    return leaders.join(totals, F.struct(*groups) == F.col("_group")).drop("_group")
+    flat = sketched.where((F.size("leaders") < k) & (listed != F.col("total")))
+    if not flat.isEmpty():
+        rows = df.where(F.isnotnull(item)).select(group, item).join(flat, "_group")
+        unlisted = rows.where(~F.array_contains("leaders.item", F.col(item)))
+        # Every task cuts its rows down to those of its own first ``k`` items before the shuffle.
+        place = F.dense_rank().over(Window.partitionBy("_group").orderBy(item))
+        fillers = unlisted.withColumn("_place", place).where(F.col("_place") <= k)
+        counted = fillers.groupBy("_group", item, "total").agg(F.count("*").alias("estimate"))
+        estimates = estimates.unionByName(counted)
+    leaders = estimates.select("_group.*", item, "estimate", "total")
+    return top_k(leaders, k, [F.desc("estimate"), item], groups)
 
 
 def distinct_counts(

@@ -52,7 +52,7 @@ def class_term_contrast(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     counts = terms.class_statistics(tables.train_reviews(), COUNTS.tokens())
     filtered = terms.without_terms(counts, tables.stop_words())
-    vocabulary = terms.choose_vocabulary(filtered, COUNTS.size, COUNTS.min_documents)
+    vocabulary = terms.choose_vocabulary(filtered, COUNTS.vocabulary_size, COUNTS.min_documents)
     log_ratio = F.log1p("n_positive") - F.log1p("n_negative")
     return vocabulary.select("term", "n_positive", "n_negative", log_ratio.alias("log_ratio"))
 

@@ -30,9 +30,14 @@ def term_freq_by_label(spark: SparkSession, input_dir: str) -> DataFrame:
     return _filtered_counts_by_label(tables, tables.train_reviews().where(has_label()))
 
 
-def top_terms(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_terms_raw(spark: SparkSession, input_dir: str, k: int = terms.LEADING_TERMS) -> DataFrame:
+    """The 25 most frequent tokens of the training corpus, stop words included."""
+    return terms.leading_terms(term_freq_raw(spark, input_dir), k).select("rank", "term", "n")
+
+
+def top_terms(spark: SparkSession, input_dir: str, k: int = terms.LEADING_TERMS) -> DataFrame:
     """The 25 most frequent filtered terms of the training corpus."""
-    return terms.leading_terms(term_freq_filtered(spark, input_dir)).select("rank", "term", "n")
+    return terms.leading_terms(term_freq_filtered(spark, input_dir), k).select("rank", "term", "n")
 
 
 def top_terms_by_label(spark: SparkSession, input_dir: str) -> DataFrame:

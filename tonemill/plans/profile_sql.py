@@ -56,6 +56,11 @@ TERM_FREQ_BY_LABEL = f"""
 WITH {TERMS} SELECT label, term, count(*) AS n FROM train_terms WHERE label IN (0, 1) GROUP BY ALL
 """
 
+TOP_TERMS_RAW = f"""
+SELECT row_number() OVER (ORDER BY n DESC, term)::INT AS rank, term, n
+FROM ({TERM_FREQ_RAW}) QUALIFY rank <= 25
+"""
+
 TOP_TERMS = f"""
 SELECT row_number() OVER (ORDER BY n DESC, term)::INT AS rank, term, n
 FROM ({TERM_FREQ_FILTERED}) QUALIFY rank <= 25

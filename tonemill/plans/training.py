@@ -2,37 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.labels import has_label, is_train
 from tonemill.models.featurizer import COUNTS
 from tonemill.models.sequence_classifiers import EMBEDDING_BAG
-from tonemill.models.vector_classifiers import TextClassifier, fit_logistic, sweep_lasso
+from tonemill.models.vector_classifiers import (
+    LASSO_PENALTIES,
+    Logistic,
+    TextClassifier,
+    sweep_lasso,
+)
 from tonemill.operators.holdouts import FIT, hold_out_tail
 from tonemill.plans.features import fitted_featurizer
 from tonemill.sources.tables import Tables
-from tonemill.storage import checkpoint
+from tonemill.storage import Workspace, stage
 
 
 def logistic_term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each vocabulary term's log-odds per occurrence in the unpenalised logistic count model."""
     tables = Tables(spark, input_dir)
     featurizer = fitted_featurizer(tables, COUNTS)
-    return TextClassifier.fit(tables.train_reviews(), featurizer, fit_logistic).term_weights(spark)
+    return TextClassifier.fit(tables.train_reviews(), featurizer, Logistic()).term_weights(spark)
 
 
-def logistic_penalty_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
+def logistic_penalty_sweep(
+    spark: SparkSession, input_dir: str, penalties: Sequence[float] = LASSO_PENALTIES
+) -> DataFrame:
     """Held-out accuracy and zero weights of the count model per penalty, and the one to use."""
     tables = Tables(spark, input_dir)
     labelled = tables.train_reviews().where(has_label()).select("review_id", "label", "text")
-    vectors = checkpoint(fitted_featurizer(tables, COUNTS).vectors(labelled))
-    rows = hold_out_tail(vectors, "review_id")
-    is_fitted = F.col("role") == FIT
-    return sweep_lasso(rows.where(is_fitted), rows.where(~is_fitted))
+    with Workspace(spark) as work:
+        vectors = work.stage(fitted_featurizer(tables, COUNTS).vectors(labelled))
+        rows = hold_out_tail(vectors, "review_id")
+        is_fitted = F.col("role") == FIT
+        return sweep_lasso(rows.where(is_fitted), rows.where(~is_fitted), penalties)
 
 
-def training_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_history(spark: SparkSession, input_dir: str, **settings) -> DataFrame:
     """Training and validation loss and accuracy per epoch of the averaged-embedding classifier."""
     train = Tables(spark, input_dir).labelled_sequences().where(is_train())
-    return EMBEDDING_BAG.fit(train, "seq_id").history()
+    with Workspace(spark) as work:
+        return stage(EMBEDDING_BAG.adjusted(**settings).fit(work.stage(train), "seq_id").history())

@@ -52,19 +52,25 @@ class Tables:
     """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``.
 
     In place of ``reviews.parquet`` it may hold the corpus as ``train.csv`` and ``test.csv``, or as
-    the CSV folders ``split=train`` and ``split=test`` that the export jobs write.
+    the CSV folders ``split=train`` and ``split=test`` that the export jobs write. With
+    ``corpus_folder`` the reviews, in any of these forms, are taken from there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, corpus_folder: str | None = None):
         self.spark = spark
         self._folder = folder.rstrip("/")
+        self._corpus_folder = (corpus_folder or folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self._corpus_folder if name == 'reviews' else self._folder}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether the table is there, in any form."""
+        return self._is_parquet(name) or name == "reviews" and bool(self._csv_entries())
 
     def scan(self, name: str) -> DataFrame:
         """The table as it is stored, for light work per row."""
-        if name == "reviews" and not self._holds("reviews.parquet"):
+        if name == "reviews" and not self._is_parquet(name):
             return self._csv_reviews
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
@@ -92,7 +98,7 @@ class Tables:
         English list.
         """
         extra = [LINE_BREAK_REMNANT] if list_name == "general" else []
-        if not self._holds("stop_words.parquet"):
+        if not self.has("stop_words"):
             return self._terms(StopWordsRemover.loadDefaultStopWords("english") + extra)
         listed = self.scan("stop_words").where(F.col("list_name") == list_name)
         return listed.select(F.lower("word").alias("term")).union(self._terms(extra))
@@ -100,15 +106,20 @@ class Tables:
     @cached_property
     def _csv_reviews(self) -> DataFrame:
         """A CSV corpus, parsed once however often a job reads it."""
-        if self._holds("train.csv"):
-            train, test = f"{self._folder}/train.csv", f"{self._folder}/test.csv"
+        folder, entries = self._corpus_folder, self._csv_entries()
+        if "train.csv" in entries:
+            train, test = f"{folder}/train.csv", f"{folder}/test.csv"
             return stage(read_corpus_csv_pair(self.spark, train, test))
-        if self._holds("split=train"):
-            return stage(read_corpus_csv(self.spark, self._folder))
-        raise FileNotFoundError(f"{self._folder} holds neither reviews.parquet nor a CSV corpus.")
+        if entries:
+            return stage(read_corpus_csv(self.spark, folder))
+        raise FileNotFoundError(f"{folder} holds neither reviews.parquet nor a CSV corpus.")
+
+    def _csv_entries(self) -> list[str]:
+        names = Location(self.spark, self._corpus_folder).names()
+        return [name for name in names if name == "train.csv" or name.startswith("split=")]
 
-    def _holds(self, entry: str) -> bool:
-        return Location(self.spark, f"{self._folder}/{entry}").exists()
+    def _is_parquet(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).exists()
 
     def _terms(self, words: list[str]) -> DataFrame:
         terms = F.explode(F.lit(words).cast("array<string>"))

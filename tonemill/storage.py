@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -76,6 +77,14 @@ class Location:
         """Bytes held in and below this location."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def version(self) -> str:
+        """A file's size and modification time, which change when it is written again."""
+        status = self._system.getFileStatus(self._hadoop_path)
+        return f"{status.getLen()} bytes, modified at {status.getModificationTime()}"
+
+    def holds(self, content: bytes) -> bool:
+        return self.exists() and self.read_bytes() == content
+
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -124,6 +133,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._folder = DisposableFolder(spark, f"{shared_root(spark)}/work")
+        self._tables: dict[DataFrame, DisposableFolder] = {}
 
     def __enter__(self) -> Workspace:
         return self
@@ -133,5 +143,14 @@ class Workspace:
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df``, and free the shuffle files behind it without waiting for the collector."""
-        with session_settings(df.sparkSession, _RELEASE_SHUFFLE_FILES):
-            return write_table(df, (self._folder / uuid.uuid4().hex).path, partition_by)
+        folder = DisposableFolder(df.sparkSession, f"{self._folder.path}/table")
+        # The setting belongs to the whole session, so jobs that run side by side leave it alone.
+        is_alone = threading.current_thread() is threading.main_thread()
+        with session_settings(df.sparkSession, _RELEASE_SHUFFLE_FILES if is_alone else {}):
+            stored = write_table(df, folder.path, partition_by)
+        self._tables[stored] = folder
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        """Remove a table that ``stage`` returned, before the block ends."""
+        self._tables.pop(stored).remove()

@@ -26,10 +26,13 @@ _STATE_SETTINGS = {
 
 
 def read_stream(tables: Tables, name: str, folder: str) -> DataFrame:
-    """A table's files as a stream. A table that is one file is first cut up under ``folder``."""
+    """A table's files as a stream. New rows must arrive as new files in the table's folder.
+
+    A table that is one file is first cut up under ``folder``, and may not change afterwards.
+    """
     spark, path = tables.spark, tables.path(name)
-    if not Location(spark, path).is_folder():
-        path = _cut_into_files(tables.scan(name), f"{folder}/input")
+    if not (source := Location(spark, path)).is_folder():
+        path = _cut_into_files(tables.scan(name), source, f"{folder}/input")
     files = len(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
     per_batch = min(max(1, ceil(files / MIN_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -77,7 +80,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch computed once and in full, so that its state commits whatever is read from it."""
+    """Rows computed once and in full; a batch's state then commits whatever is read from it."""
     try:
         batch.persist().count()
         yield batch
@@ -85,19 +88,32 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def sorted_by_key(table: DataFrame) -> DataFrame:
+    """Arranged by its first column as a join needs it; once cached, no batch shuffles it again."""
+    key, partitions = table.columns[0], _state_partitions(table.sparkSession)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions", str(partitions)))
+    return table.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """One per core. A stream keeps its first choice, and a cluster may still be starting up."""
     context = spark.sparkContext
     return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
 
 
-def _cut_into_files(table: DataFrame, path: str) -> str:
+def _cut_into_files(table: DataFrame, source: Location, path: str) -> str:
     """Copy once: a second copy would have new file names and be read as new rows."""
     done = Location(table.sparkSession, f"{path}/_COMPLETE")
+    version = source.version().encode()
     if not done.exists():
         rows_per_file = max(1, ceil(table.count() / (4 * MIN_BATCHES)))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-        done.write_bytes(b"")
+        done.publish_bytes(version)
+    elif not done.holds(version):
+        raise ValueError(
+            f"{source.path} has changed since this stream read it. Deliver new rows as new files "
+            "in a folder, or start again with another output folder."
+        )
     return path
 
 

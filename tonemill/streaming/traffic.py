@@ -18,6 +18,7 @@ from tonemill.streaming.runner import (
     catch_up,
     read_batches,
     read_stream,
+    sorted_by_key,
     without_repeats,
     write_batch,
 )
@@ -57,10 +58,13 @@ def stream_score_requests(
 def stream_daily_accuracy(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``daily_accuracy``: each endpoint's usable and right replies per UTC day."""
+    """Keep ``daily_accuracy``: each endpoint's usable and right replies per UTC day.
+
+    The labels are read once per run and held sorted by review, so that only each batch moves.
+    """
     folder = output_folder(spark, output_dir, "accuracy-stream")
     tables = Tables(spark, input_dir)
-    labels = tables.scan("reviews").where(has_label()).select("review_id", "label")
+    labels = sorted_by_key(tables.scan("reviews").where(has_label()).select("review_id", "label"))
     daily = daily_accuracy_table(spark, folder)
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -73,5 +77,6 @@ def stream_daily_accuracy(
             daily.apply(judged, batch_id)
 
     stream = review_verdicts(read_stream(tables, "endpoint_replies", folder))
-    catch_up(without_repeats(stream, "reply_id"), folder, add)
+    with cached(labels):
+        catch_up(without_repeats(stream, "reply_id"), folder, add)
     return daily.read()
