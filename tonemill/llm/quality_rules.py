@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrays import let, once
 from tonemill.llm.rows import packed, unpacked
 from tonemill.llm.words import WORD, or_empty, words
-from tonemill.operators.joins import join_many_to_one
+from tonemill.operators.joins import fits_broadcast, join_many_to_one
 from tonemill.storage import Workspace, stage
 
 # The nominal limit of each rate: symbols per word, shares of lines, words and characters, and
