@@ -27,6 +27,19 @@ def test_run_passes_parameters_on(spark, small_data, tmp_path):
     assert [row.pos for row in spark.read.parquet(f"{tmp_path}/lookup_rows").collect()] == [5, 5]
 
 
+def test_a_workspace_removes_its_own_tables_even_after_an_error(spark):
+    def is_stored(table):
+        return storage.Location(spark, table.inputFiles()[0]).exists()
+
+    with pytest.raises(ZeroDivisionError), storage.Workspace(spark) as work:
+        first, second = work.stage(spark.range(3)), work.stage(spark.range(4))
+        result = storage.stage(second)
+        work.discard(first)
+        assert (is_stored(first), is_stored(second)) == (False, True)
+        raise ZeroDivisionError
+    assert not is_stored(second) and result.count() == 4
+
+
 def _cluster(settings):
     """Made up: just enough of a session on a cluster."""
     chosen = []

@@ -39,7 +39,7 @@ def _spectrum(spark, values):
 
 
 def test_vocabulary_ties_and_idf(docs, stop_words):
-    fitted = Featurizer.fit(docs, stop_words, FeatureSpec(size=3, min_documents=2))
+    fitted = Featurizer.fit(docs, stop_words, FeatureSpec(vocabulary_size=3, min_documents=2))
     assert fitted.vocabulary == ["great", "cast", "film"]
     assert fitted.idf == pytest.approx([math.log(5 / 4), math.log(5 / 3), math.log(5 / 3)])
 
