@@ -1,25 +1,28 @@
 """Groups of near-duplicate documents, by banded MinHash, odd sketches and exact confirmation.
 
-Finding the groups needs only enough links to connect them, so no bucket is expanded into pairs:
+Pairs never become rows. Documents meet in tiles of bounded size, where those that share a band are
+compared by odd sketch and, if that allows a link, by their full sets. A tile reports only which
+components it has joined.
 
 1. Documents with equal shingle sets collapse into one representative.
-2. Each member of a band's bucket is compared with one pivot, and the links form components.
-3. In buckets that still hold several components, members are compared across components only.
-
-Every comparison goes by odd sketch first, and by the full sets if the sketches allow a link.
+2. Buckets that overlap form a neighbourhood, so a document travels about once, not once per band.
+3. A neighbourhood that fits one tile is settled there. A larger one is dealt into tiles twice,
+   which connects a mass of near copies in linear time.
+4. What a large neighbourhood still has outside its largest component meets all its other members.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import map_texts, mix, shingle_sets
+from tonemill.llm.batches import Lists, bounds_of, map_texts, mix, ranges, shingle_sets
 from tonemill.llm.components import component_roots
 from tonemill.llm.lanes import look_up, with_group_values
 from tonemill.llm.odd_sketch import Sketching
@@ -29,13 +32,17 @@ _SIGNATURES = (
     "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>, "
     "sketch array<bigint>"
 )
+_SHINGLES = "doc_id bigint, component bigint, shingle bigint"
+
+# In a tile, a document counts as one more for every so many of its shingles.
+_SHINGLES_PER_PLACE = 1000
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """Links documents whose sets of word shingles have a Jaccard ``similarity`` or more.
 
-    ``tile_rows`` is about how many members of one bucket, a side, meet in one task.
+    A tile holds one or two blocks of about ``block_rows`` short documents, or fewer long ones.
 
     A null or wordless text has no shingles and is linked with nothing. A text of any length is
     used whole. Rows that repeat a ``doc_id`` count as one document, rows without one are left out,
@@ -45,7 +52,7 @@ class NearDuplicates:
     shingle_words: int = 5
     similarity: float = 0.8
     sketching: Sketching = Sketching()
-    tile_rows: int = 1000
+    block_rows: int = 800
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_shingles, component_id, kept``: the smallest id names a group and is kept."""
@@ -53,6 +60,7 @@ class NearDuplicates:
         with Workspace(docs.sparkSession) as work:
             signatures = work.stage(map_texts(texts, self._sign, _SIGNATURES))
             signed = work.stage(_with_representative(signatures))
+            work.discard(signatures)
             distinct = signed.where(F.col("doc_id") == F.col("representative"))
             roots = self._roots(distinct, texts, work).toDF("representative", "root")
             members = signed.select("doc_id", "n_shingles", "representative")
@@ -86,115 +94,124 @@ class NearDuplicates:
             "sketch": sketches.to_arrow(),
         }
 
-    def _shingle(self, chunk: pa.RecordBatch) -> dict:
-        sets = shingle_sets(chunk["text"], self.shingle_words)
-        return {"doc_id": chunk["doc_id"], "shingles": sets.to_arrow()}
-
     def _roots(self, distinct: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """``node, root`` for the representatives that are linked to a smaller one."""
-        members = work.stage(_shared_buckets(distinct))
-        colliding = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-        sketches = work.stage(colliding.select("doc_id", "sketch").dropDuplicates(["doc_id"]))
-        wanted = texts.join(sketches, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        sets = work.stage(map_texts(wanted, self._shingle, "doc_id bigint, shingles array<bigint>"))
-
-        proposed = work.stage(self._pivot_pairs(members, sketches))
-        roots = component_roots(self._confirmed(proposed, sets), work)
-
-        unsettled = work.stage(_unsettled(members, roots))
-        linkable = sketches.join(self._with_enough_in_common(unsettled, sets, work), "doc_id")
-        remaining = work.stage(unsettled.join(linkable, "doc_id"))
-        if remaining.isEmpty():
-            return roots
-        proposed = work.stage(self._pairs_across_components(remaining))
-        return component_roots(roots.union(self._confirmed(proposed, sets)), work)
-
-    def _pivot_pairs(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
-        """Pair each member with its bucket's pivot, the member that collides most in all bands."""
-        collisions = F.sum("bucket_size").over(Window.partitionBy("doc_id"))
-        pivot = F.min(F.struct(-F.col("collisions"), "doc_id"))["doc_id"].alias("other_id")
-        rated = members.select("bucket", "doc_id", collisions.alias("collisions"))
-        pairs = with_group_values(rated, "bucket", "doc_id", pivot).select("doc_id", "other_id")
-        pairs = pairs.where(F.col("doc_id") != F.col("other_id")).distinct()
-        return _both_sides(pairs, sketches).where(self._plausible()).select("doc_id", "other_id")
-
-    def _with_enough_in_common(
-        self, unsettled: DataFrame, sets: DataFrame, work: Workspace
-    ) -> DataFrame:
-        """The documents of which enough shingles for a link occur in some other component.
-
-        This exact test is linear, and clears the buckets that boilerplate has filled.
-        """
-        labelled = unsettled.select("doc_id", "component").distinct().join(sets, "doc_id")
-        held = work.stage(labelled).select(
+        colliding = _neighbourhoods(work.stage(_shared_buckets(distinct)))
+        described = colliding.join(distinct.drop("representative"), "doc_id").join(texts, "doc_id")
+        candidates = work.stage(described.dropDuplicates(["doc_id"]))
+        members = with_group_values(
+            candidates.withColumn("neighbourhood", F.explode("neighbourhood")),
+            "neighbourhood",
             "doc_id",
-            "component",
-            F.size("shingles").alias("n_shingles"),
-            F.explode("shingles").alias("shingle"),
+            self._blocks(F.sum(_places())).alias("blocks"),
         )
-        shared = with_group_values(held, "shingle", "doc_id", _is_mixed(), having=F.col("mixed"))
-        counts = shared.groupBy("doc_id", "n_shingles").count()
-        return counts.where(self._reaches(F.col("count"), F.col("n_shingles"))).select("doc_id")
 
-    def _pairs_across_components(self, members: DataFrame) -> DataFrame:
-        """The plausible pairs of a bucket that lie in different components, tile by tile.
+        is_large = F.col("blocks") > 1
+        first, second = (_tile(F.lit(deal), _any_of(F.col("blocks"), deal)) for deal in (0, 1))
+        tiles = F.when(is_large, F.array(first, second)).otherwise(F.array(first))
+        alone = members.withColumn("component", F.col("doc_id"))
+        roots = component_roots(self._links(alone, tiles), work)
 
-        Members of a bucket's largest component stand on one side only, so they never meet.
-        """
-        parts = members.groupBy("bucket", "component").count()
-        n_outside = F.sum("count") - F.max("count")
-        layouts = parts.groupBy("bucket").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(n_outside / self.tile_rows).alias("height"),
-            F.ceil(F.sum("count") / self.tile_rows).alias("width"),
-        )
-        placed = look_up(members, layouts, "bucket", "doc_id").where(F.col("height") > 0)
-        is_outside = F.col("component") != F.col("largest")
+        labelled = members.where(is_large).join(roots.toDF("doc_id", "component"), "doc_id", "left")
+        crowded = work.stage(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        if crowded.isEmpty():
+            return roots
+        unsettled = work.stage(self._with_enough_in_common(crowded))
+        return component_roots(roots.union(self._links_across_components(unsettled)), work)
 
-        def one_of(count: str) -> Column:
-            return F.pmod(F.xxhash64("doc_id"), F.col(count))
+    def _with_enough_in_common(self, members: DataFrame) -> DataFrame:
+        """The members of which enough shingles for a link occur in some other component.
 
-        def each_of(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        This exact test is linear, and clears the neighbourhoods that boilerplate has filled.
+        """
 
-        own = placed.where(is_outside).select(
-            "bucket",
-            one_of("height").alias("y"),
-            each_of("width").alias("x"),
-            "doc_id",
-            "component",
-            "sketch",
+        def listed(chunk: pa.RecordBatch) -> dict:
+            sets = shingle_sets(chunk["text"], self.shingle_words)
+            owners = {name: chunk[name].take(sets.rows) for name in ("doc_id", "component")}
+            return {**owners, "shingle": sets.to_arrow().values}
+
+        docs = members.select("doc_id", "component", "text").dropDuplicates(["doc_id"])
+        mixed = (F.min("component") != F.max("component")).alias("mixed")
+        held = map_texts(docs, listed, _SHINGLES)
+        shared = with_group_values(held, "shingle", "doc_id", mixed, having=F.col("mixed"))
+        counted = members.join(shared.groupBy("doc_id").count(), "doc_id")
+        return counted.where(self._reaches(F.col("count"), F.col("n_shingles"))).drop("count")
+
+    def _links_across_components(self, members: DataFrame) -> DataFrame:
+        """Tile every two blocks of a neighbourhood, unless both are of its largest component."""
+        parts = members.groupBy("neighbourhood", "component").agg(F.sum(_places()).alias("places"))
+        layouts = parts.groupBy("neighbourhood").agg(
+            F.max(F.struct("places", "component"))["component"].alias("largest"),
+            self._blocks(F.sum("places") - F.max("places")).alias("outer"),
+            self._blocks(F.max("places")).alias("inner"),
         )
-        others = placed.select(
-            "bucket",
-            each_of("height").alias("y"),
-            one_of("width").alias("x"),
-            F.col("doc_id").alias("other_id"),
-            F.when(is_outside, F.col("component")).alias("other_component"),
-            F.col("sketch").alias("other_sketch"),
+        outer, inner = F.col("outer"), F.col("inner")
+        is_outside = F.col("component") != F.col("largest")
+        own = F.when(is_outside, _any_of(outer, 2)).otherwise(outer + _any_of(inner, 2))
+        others = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
+        tiles = F.transform(
+            F.array_remove(others, own),
+            lambda other: _tile(F.least(own, other), F.greatest(own, other)),
         )
-        once = F.coalesce(F.col("component") > F.col("other_component"), F.lit(True))
-        pairs = own.join(others, ["bucket", "y", "x"]).where(once & self._plausible())
-        return pairs.select("doc_id", "other_id").distinct()
-
-    def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough: ``c / (a + b - c)`` reaches the limit."""
-        common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-        sizes = F.size("shingles").cast("bigint") + F.size("other_shingles")
-        limit = self._limit / (1 + self._limit)
-        linked = common * limit.denominator >= sizes * limit.numerator
-        return _both_sides(pairs, sets).where(linked).select("doc_id", "other_id")
-
-    def _plausible(self) -> Column:
-        return self.sketching.may_reach(F.col("sketch"), F.col("other_sketch"), self.similarity)
-
-    def _reaches(self, part: Column, whole: Column) -> Column:
-        return part * self._limit.denominator >= whole.cast("bigint") * self._limit.numerator
-
-    @property
-    def _limit(self) -> Fraction:
-        """The similarity as a fraction, so that a pair exactly on it is not lost to rounding."""
-        return Fraction(self.similarity).limit_denominator(10_000)
+        placed = look_up(members, layouts, "neighbourhood", "doc_id")
+        return self._links(placed.where(outer > 0), tiles)
+
+    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
+        tile = F.explode(tiles).alias("tile")
+        dealt = members.select("neighbourhood", tile, "component", "buckets", "sketch", "text")
+        grouped = dealt.groupBy("neighbourhood", "tile")
+        return grouped.applyInArrow(lambda rows: self._join_up(rows), "node bigint, root bigint")
+
+    def _join_up(self, tile: pa.Table) -> pa.Table:
+        """Each component of a tile with the smallest one that it is linked to there."""
+        before = tile["component"].to_numpy()
+        buckets, sketches = (
+            tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+            for name in ("buckets", "sketch")
+        )
+        full_sets = cache(lambda: _FullSets(tile["text"].combine_chunks(), self.shingle_words))
+        labels = before.copy()
+        for row in range(1, len(tile)):
+            others = np.flatnonzero(labels[:row] != labels[row])
+            others = others[(buckets[others] == buckets[row]).any(axis=1)]
+            plausible = self.sketching.may_reach(sketches[others], sketches[row], self.similarity)
+            others = others[plausible]
+            if len(others):
+                linked = others[self._reaches(*full_sets().overlaps(row, others))]
+                joined = np.append(labels[linked], labels[row])
+                labels[np.isin(labels, joined)] = joined.min()
+        nodes, first = np.unique(before, return_index=True)
+        moved = nodes != labels[first]
+        return pa.table({"node": nodes[moved], "root": labels[first][moved]})
+
+    def _blocks(self, places: Column) -> Column:
+        return F.ceil(places / self.block_rows)
+
+    def _reaches(
+        self, part: Column | np.ndarray, whole: Column | np.ndarray
+    ) -> Column | np.ndarray:
+        """In whole numbers, so that a pair exactly on the threshold is not lost to rounding."""
+        limit = Fraction(self.similarity).limit_denominator(10_000)
+        return part * limit.denominator >= whole * limit.numerator
+
+
+class _FullSets:
+    """The shingle sets of a tile, renumbered so that an intersection is a table lookup."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        hashed = shingle_sets(texts, width)
+        distinct, numbers = np.unique(hashed.values, return_inverse=True)
+        self._sets, self._sizes = Lists(numbers, hashed.bounds), hashed.sizes
+        self._is_held = np.zeros(len(distinct), bool)
+
+    def overlaps(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of one set's intersections and unions with some others."""
+        sizes = self._sizes[others]
+        self._is_held[self._sets[row]] = True
+        hits = self._is_held[self._sets.values[ranges(self._sets.bounds[others], sizes)]]
+        self._is_held[self._sets[row]] = False
+        common = np.add.reduceat(hits, bounds_of(sizes)[:-1], dtype=np.int64)
+        return common, sizes + self._sizes[row] - common
 
 
 def _with_representative(signatures: DataFrame) -> DataFrame:
@@ -209,21 +226,22 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     return with_group_values(members, "bucket", "doc_id", size, having=F.col("bucket_size") > 1)
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``bucket, doc_id, component`` for the buckets that hold several components."""
-    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
-    )
-    mixed = with_group_values(labelled, "bucket", "doc_id", _is_mixed(), having=F.col("mixed"))
-    return mixed.drop("mixed")
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """Each document's list of neighbourhoods. A bucket joins the largest one of any member."""
+    largest = F.max(F.struct("bucket_size", "bucket")).over(Window.partitionBy("doc_id"))
+    rated = members.select("bucket", "doc_id", largest.alias("largest"))
+    chosen = F.max("largest")["bucket"].alias("neighbourhood")
+    placed = with_group_values(rated, "bucket", "doc_id", chosen)
+    return placed.groupBy("doc_id").agg(F.collect_set("neighbourhood").alias("neighbourhood"))
+
+
+def _places() -> Column:
+    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
 
 
-def _is_mixed() -> Column:
-    return (F.min("component") != F.max("component")).alias("mixed")
+def _any_of(blocks: Column, deal: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(deal)), blocks)
 
 
-def _both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Attach the value column of ``table`` for ``doc_id`` and, as ``other_...``, for ``other_id``."""
-    _, value = table.columns
-    others = table.toDF("other_id", f"other_{value}")
-    return look_up(look_up(pairs, table, "doc_id", "other_id"), others, "other_id", "doc_id")
+def _tile(first: Column, second: Column) -> Column:
+    return F.struct(first.cast("bigint").alias("first"), second.alias("second"))

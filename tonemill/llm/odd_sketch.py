@@ -11,8 +11,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tonemill.llm.batches import Lists, bounds_of, combine, mix
 
@@ -54,11 +52,11 @@ class Sketching:
             Lists(sketches, bounds_of(filled * self.sketch_words)),
         )
 
-    def estimate(self, one: Column, other: Column) -> Column:
-        """The Jaccard similarity that two sketches imply; 0 if they look unrelated."""
-        odd_bits = sum(F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(self.sketch_words))
-        unshared_samples = -self.bits / 2 * F.log(1 - 2 * odd_bits / self.bits)
-        return F.greatest(1 - unshared_samples / (2 * self.samples), F.lit(0.0))
+    def estimate(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The Jaccard similarities that rows of sketches imply; 0 if they look unrelated."""
+        odd_bits = np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=-1)
+        unshared_samples = -self.bits / 2 * np.log(np.maximum(1 - 2 * odd_bits / self.bits, 1e-99))
+        return np.maximum(1 - unshared_samples / (2 * self.samples), 0)
 
     def standard_error(self, similarity: float) -> float:
         """Of the estimate, from the choice of samples and from samples that meet in one bit."""
@@ -67,7 +65,7 @@ class Sketching:
         sampling_variance = similarity * (1 - similarity) / self.samples
         return math.sqrt(sampling_variance + parity_variance / (2 * self.samples) ** 2)
 
-    def may_reach(self, one: Column, other: Column, similarity: float) -> Column:
+    def may_reach(self, one: np.ndarray, other: np.ndarray, similarity: float) -> np.ndarray:
         floor = similarity - self.deviations * self.standard_error(similarity)
         return self.estimate(one, other) >= floor
 
