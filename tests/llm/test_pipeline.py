@@ -1,6 +1,7 @@
 """The stages together, and what all queries have in common."""
 
 import random
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +13,15 @@ from tests.llm.corpora import ODD_TEXTS, edited, junk, prose, words_of
 from tonemill.llm import queries
 from tonemill.storage import shared_root
 
+ROW_BY_ROW = [
+    queries.quality_verdicts,
+    queries.benchmark_leaks,
+    queries.language_model_scores,
+    queries.personal_data_spans,
+    queries.quality_scores,
+]
+BY_DOCUMENT = [queries.near_duplicate_groups, queries.texts_without_repeats, queries.training_mix]
+
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     rng = random.Random(1)
@@ -42,19 +52,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert not list(Path(urlparse(shared_root(spark)).path).glob("work-*"))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_verdicts,
-        queries.near_duplicate_groups,
-        queries.texts_without_repeats,
-        queries.benchmark_leaks,
-        queries.language_model_scores,
-        queries.personal_data_spans,
-        queries.quality_scores,
-        queries.training_mix,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*ROW_BY_ROW, *BY_DOCUMENT, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, corpora.write_folder(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", [*ROW_BY_ROW, *BY_DOCUMENT])
+def test_null_rows_and_an_id_with_several_texts(spark, tmp_path, query):
+    rng = random.Random(2)
+    words = corpora.random_words(rng, 200)
+    texts = [edited(rng, words, 1), None, " ", " ".join(words[:60]), prose(rng, 9)]
+    docs = [(1, " ".join(words)), *((2, text) for text in texts), (None, None)]
+    folder = corpora.write_folder(
+        tmp_path, documents=docs, labels=[(None, None), (2, 0), (2, 1)], benchmark=[(None, None)]
+    )
+    ids = Counter(row.doc_id for row in query(spark, folder).collect())
+    assert ids == ({1: 1, 2: 1} if query in BY_DOCUMENT else {1: 1, 2: 5, None: 1})

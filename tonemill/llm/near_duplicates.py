@@ -26,6 +26,7 @@ from tonemill.llm.batches import Lists, bounds_of, map_texts, mix, ranges, shing
 from tonemill.llm.components import component_roots
 from tonemill.llm.lanes import look_up, with_group_values
 from tonemill.llm.odd_sketch import Sketching
+from tonemill.llm.words import WORD
 from tonemill.storage import Workspace, stage
 
 _SIGNATURES = (
@@ -45,8 +46,8 @@ class NearDuplicates:
     A tile holds one or two blocks of about ``block_rows`` short documents, or fewer long ones.
 
     A null or wordless text has no shingles and is linked with nothing. A text of any length is
-    used whole. Rows that repeat a ``doc_id`` count as one document, rows without one are left out,
-    and an empty table gives an empty result. Other columns are not read.
+    used whole. Rows that repeat a ``doc_id`` are taken as copies of one document, rows without one
+    are left out, and an empty table gives an empty result. Other columns are not read.
     """
 
     shingle_words: int = 5
@@ -61,8 +62,9 @@ class NearDuplicates:
             signatures = work.stage(map_texts(texts, self._sign, _SIGNATURES))
             signed = work.stage(_with_representative(signatures))
             work.discard(signatures)
-            distinct = signed.where(F.col("doc_id") == F.col("representative"))
-            roots = self._roots(distinct, texts, work).toDF("representative", "root")
+            distinct = signed.where("doc_id = representative AND n_shingles > 0")
+            worded = texts.where(F.col("text").rlike(WORD))
+            roots = self._roots(distinct, worded, work).toDF("representative", "root")
             members = signed.select("doc_id", "n_shingles", "representative")
             placed = look_up(members, roots, "representative", "doc_id").groupBy("doc_id")
             result = placed.agg(

@@ -7,6 +7,7 @@ every k.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -75,7 +76,7 @@ class SeverityModel:
 
         ``grade`` is the median of the predicted distribution, and ``toxic`` means it is above 0.
         """
-        weights = F.from_json(F.lit(str(list(self.weights))), "array<double>")
+        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
         latent = F.aggregate(
             "features", F.lit(0.0), lambda total, x: total + weights[x["feature"]] * x["value"]
         )
