@@ -65,7 +65,9 @@ def test_lines_of_a_mixed_document_get_their_own_labels(spark, model):
     assert (row.n_lines, row.n_bad_lines) == (7, 2) and model.weights[-1] > 0
 
 
-def test_odd_rows_are_scored(spark, model):
+def test_a_saved_model_scores_odd_rows(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    model = LineQuality.load(spark, str(tmp_path))
     rng = random.Random(4)
     long = prose(rng, 10) + "\n" + junk(rng, 5_000)
     rows = [*enumerate(ODD_TEXTS), (None, long), (None, long)]

@@ -99,7 +99,10 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     assert found == pytest.approx(accuracies, abs=0.02)
 
 
-def test_a_labeler_that_the_others_contradict_loses_its_say(spark):
+def test_a_labeler_that_the_others_contradict_loses_its_say(spark, tmp_path):
     docs = documents(spark, ["order: write to ann@example.org"] * 300)
-    reliabilities = PersonalData.fit(docs).reliabilities
+    model = PersonalData.fit(docs)
+    model.save(spark, str(tmp_path))
+    assert PersonalData.load(spark, str(tmp_path)) == model
+    reliabilities = model.reliabilities
     assert reliabilities["context_impersonal"] == 0.5 < reliabilities["context_personal"]

@@ -43,8 +43,9 @@ def test_held_out_grades_are_predicted_in_order(trained):
         assert min(row.grade_probabilities) >= 0 and row.toxic == (row.grade > 0)
 
 
-def test_odd_rows_are_scored(spark, trained):
-    model, _, _ = trained
+def test_a_saved_model_scores_odd_rows(spark, trained, tmp_path):
+    trained[0].save(spark, str(tmp_path))
+    model = SeverityModel.load(spark, str(tmp_path))
     abuse_at_the_end = "calm " * 100_000 + "vermin"
     rows = [*enumerate(ODD_TEXTS), (None, "oaf"), (50, abuse_at_the_end), (50, abuse_at_the_end)]
     scored = model.score(corpora.with_clashing_columns(corpora.frame(spark, "documents", rows)))

@@ -47,7 +47,7 @@ def test_blocking_wins_a_tie(spark):
     assert judged.first().verdict == "block"
 
 
-def test_the_classifier_carries_over_to_new_hosts_and_paths(spark):
+def test_the_classifier_carries_over_to_new_hosts_and_paths(spark, tmp_path):
     rng = random.Random(1)
     forms = {
         "http://{}casino.org/{}": True,
@@ -60,6 +60,8 @@ def test_the_classifier_carries_over_to_new_hosts_and_paths(spark):
         for form, blocked in rng.choices(list(forms.items()), k=500)
     ]
     model = UrlFilter.fit(labelled(spark, examples[:400] * 2 + [(None, True), ("http://a/", None)]))
+    model.save(spark, str(tmp_path))
+    model = UrlFilter.load(spark, str(tmp_path))
     odd = [None, "", "http://a.org/" + "x" * 200_000]
     rows = by_id(model.judge(pages(spark, [url for url, _ in examples[400:]] + odd)))
     right = [(rows[i].verdict == "block") == bad for i, (_, bad) in enumerate(examples[400:])]

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import Lists, Words, bounds_of, combine, map_texts, ranges, windows
 from tonemill.llm.fitting import minimise, sigmoid
 from tonemill.llm.rows import labelled_sample
+from tonemill.models.recipes import read_manifest, write_manifest
 from tonemill.operators.ordering import first_rows
 
 # The classes of characters whose share of a line is a feature.
@@ -80,6 +81,13 @@ class LineQuality:
 
         return cls(minimise(objective, np.zeros(features.shape[1] + 1), tolerance=1e-6))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LineQuality:
+        return cls(np.array(read_manifest(spark, path)["weights"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_manifest(spark, path, "line_quality", weights=self.weights.tolist())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score, n_lines, n_bad_lines`` and each line's probability of being good."""
         return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), self._score, _SCORES)

@@ -11,10 +11,10 @@ each pattern of kind, votes and shapes, and there are under 70,000 such patterns
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import let, once, running
@@ -22,6 +22,7 @@ from tonemill.llm.fitting import minimise, sigmoid
 from tonemill.llm.rows import packed, unpacked
 from tonemill.llm.span_labelers import KINDS, LABELERS, SHAPES, candidates
 from tonemill.llm.words import or_empty
+from tonemill.models.recipes import read_manifest, write_manifest
 
 # The assumed accuracies weigh as much as this many votes.
 _PRIOR_VOTES = 50
@@ -62,6 +63,13 @@ class PersonalData:
         weights = _fit_classifier(features, sigmoid(votes @ say), labelled, weighted_vote, penalty)
         return cls(dict(zip(LABELERS, accuracies.tolist())), weights.tolist(), threshold)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PersonalData:
+        return cls(**read_manifest(spark, path)["model"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_manifest(spark, path, "personal_data", model=asdict(self))
+
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and its ``spans``: ``kind, start, end, certain, probability``, by start."""
         return docs.select("doc_id", once(self._spans(or_empty("text"))).alias("spans"))

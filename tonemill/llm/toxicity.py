@@ -14,16 +14,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import let, once, tally
 from tonemill.llm.fitting import minimise, sigmoid
 from tonemill.llm.rows import labelled_sample
 from tonemill.llm.words import or_empty
+from tonemill.models.recipes import read_manifest, write_manifest
 from tonemill.operators.lexicon import Lexicon
 from tonemill.operators.ordering import top_k
-from tonemill.storage import Workspace, stage
+from tonemill.storage import Workspace, stage, write_table
 
 # The likelihood ratio that chance exceeds once in a hundred times, at one degree of freedom.
 _MIN_EVIDENCE = 6.63
@@ -71,6 +72,17 @@ class SeverityModel:
         weights, thresholds = _fit(features, ranks, terms.count(), penalty)
         return cls(terms, weights.tolist(), thresholds.tolist(), grades.tolist() or [0])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SeverityModel:
+        saved = read_manifest(spark, path)
+        terms = spark.read.schema("term string, feature int").parquet(f"{path}/terms")
+        return cls(terms, saved["weights"], saved["thresholds"], saved["grades"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_table(self.terms, f"{path}/terms")
+        scale = {"thresholds": self.thresholds, "grades": self.grades}
+        write_manifest(spark, path, "severity", weights=self.weights, **scale)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, expected_severity, grade, toxic`` and each grade's probability.
 

@@ -9,10 +9,11 @@ from typing import Literal
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.words import ascii_lower, or_empty
+from tonemill.models.recipes import read_manifest, write_manifest
 from tonemill.operators.ordering import first_rows
 from tonemill.storage import Workspace
 
@@ -69,6 +70,19 @@ class UrlFilter:
             model = regression.fit(_with_features(sample, n_features))
             return cls(model, blocked_share, n_features)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlFilter:
+        saved = read_manifest(spark, path)
+        is_constant = saved["blocked_share"] in (0, 1)
+        model = None if is_constant else LogisticRegressionModel.load(f"{path}/regression")
+        return cls(model, saved["blocked_share"], saved["n_features"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        if self.model is not None:
+            self.model.write().overwrite().save(f"{path}/regression")
+        details = {"blocked_share": self.blocked_share, "n_features": self.n_features}
+        write_manifest(spark, path, "url_filter", **details)
+
     def judge(
         self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5
     ) -> DataFrame:
