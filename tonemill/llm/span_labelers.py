@@ -6,8 +6,11 @@ take linear time and no stack.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +41,7 @@ IMPERSONAL_CUES = (
 )
 
 _CONTEXT_CHARACTERS = 32
+_DIGITS = tuple(string.digits)
 _ADDRESS_CHARACTER = "[A-Za-z0-9._%+-]"
 _MAIL_CUES = "contact|e-?mail|mail|reach|write"
 _CARD_CUES = "account|acct|amex|card|credit|debit|iban|mastercard|visa"
@@ -69,13 +73,14 @@ def _is_ip(value: Column) -> Column:
 class Kind:
     """How to find one kind of span, and what its labelers look for.
 
-    A text without ``hint`` is not searched. A ``certain`` kind is personal data exactly if it
-    passes ``check``; the other kinds are left to the classifier. ``check`` gives null to abstain.
+    A text with none of the ``hints`` cannot match and is not searched. A ``certain`` kind is
+    personal data exactly if it passes ``check``; the other kinds are left to the classifier.
+    ``check`` gives null to abstain.
     """
 
     name: str
     pattern: str
-    hint: str
+    hints: tuple[str, ...]
     cues: str
     certain: bool = False
     check: Callable[[Column], Column] | None = None
@@ -89,7 +94,7 @@ KINDS = (
         "email",
         rf"(?:\G|(?<!{_ADDRESS_CHARACTER})){_ADDRESS_CHARACTER}++"
         r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        hint="@",
+        hints=("@",),
         cues=_MAIL_CUES,
         certain=True,
         check=F.isnotnull,
@@ -99,7 +104,7 @@ KINDS = (
     Kind(
         "ip",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        hint="[0-9]",
+        hints=_DIGITS,
         cues="address|client|host|ip|login|server",
         certain=True,
         check=_is_ip,
@@ -108,7 +113,7 @@ KINDS = (
     Kind(
         "card",
         "[0-9](?:[ -]?[0-9])++",
-        hint="[0-9]",
+        hints=_DIGITS,
         cues=_CARD_CUES,
         certain=True,
         check=_is_card,
@@ -118,7 +123,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        hint=r"\+",
+        hints=("+",),
         cues=_PHONE_CUES,
         certain=True,
         check=lambda value: F.length(_digits(value)).between(8, 15),
@@ -128,7 +133,7 @@ KINDS = (
     Kind(
         "account",
         "(?<![0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-        hint="[0-9]",
+        hints=_DIGITS,
         cues=_CARD_CUES,
         check=lambda value: F.when(_passes_luhn(_digits(value)), True),
         layout="^[0-9]{4}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})$",
@@ -137,14 +142,14 @@ KINDS = (
     Kind(
         "telephone",
         r"(?<![0-9.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-][0-9]{2,4}){2,4}(?![0-9])",
-        hint="[0-9]",
+        hints=_DIGITS,
         cues=_PHONE_CUES,
         layout=r"^\(?[0-9]{3}\)?.[0-9]{3}[.-][0-9]{4}$|^\(?0[1-9].{10,}$",
     ),
     Kind(
         "ssn",
         "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        hint="[0-9]",
+        hints=_DIGITS,
         cues="security|social|ssn",
         check=lambda value: ~value.rlike("^(?:000|666|9)|-00-|0000$"),
     ),
@@ -152,7 +157,7 @@ KINDS = (
         "mailbox",
         rf"(?<!{_ADDRESS_CHARACTER}){_ADDRESS_CHARACTER}++ ?[\[(]at[\])] ?[A-Za-z0-9-]++"
         r"(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]++)++",
-        hint=r"[\[(]at",
+        hints=("[at", "(at"),
         cues=_MAIL_CUES,
         layout="[A-Za-z]{2}$",
         gazetteer=rf"(?i)\b(?:{MAIL_DOMAINS})\b",
@@ -160,14 +165,14 @@ KINDS = (
     Kind(
         "secret",
         rf"(?<!\w)(?={KEY_PREFIXES}|[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])\w{{12,}}+",
-        hint=f"[0-9]|{KEY_PREFIXES}",
+        hints=(*_DIGITS, *KEY_PREFIXES.split("|")),
         cues="bearer|key|passwd|password|pwd|secret|token",
         gazetteer=f"^(?:{KEY_PREFIXES})" + r"\w{16}",
     ),
     Kind(
         "name",
         r"\p{Lu}(?<!\p{L}\p{L})\p{Ll}++ \p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})",
-        hint=r"\p{Ll} \p{Lu}",
+        hints=(" ",),
         cues="dear|dr|mr|mrs|ms|name|prof|regards|signed",
         gazetteer=f"^(?:{GIVEN_NAMES}) ",
         must_be_listed=True,
@@ -193,10 +198,10 @@ def candidates(text: Column) -> Column:
 
     A vote is 1 for personal data, -1 against and 0 to abstain. Places count code points from 0.
     """
-    found = [
-        F.when(text.rlike(kind.hint), _matches(text, number, kind))
-        for number, kind in enumerate(KINDS)
-    ]
+    found = []
+    for hints in dict.fromkeys(kind.hints for kind in KINDS):
+        searches = [_matches(text, i, kind) for i, kind in enumerate(KINDS) if kind.hints == hints]
+        found.append(F.when(reduce(or_, map(text.contains, hints)), F.concat(*searches)))
     return F.flatten(F.array_compact(F.array(*found)))
 
 
@@ -218,8 +223,11 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
         ends = running(steps, lambda earlier, step: earlier + step)
         return let(ends, lambda ends: F.transform(values, lambda value, i: span(ends, value, i)))
 
-    values, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern)
-    return let(values, lambda values: let(gaps, lambda gaps: described(values, gaps)))
+    def with_gaps(values: Column) -> Column:
+        gaps = F.when(F.size(values) > 0, F.split(text, kind.pattern))
+        return let(gaps, lambda gaps: described(values, gaps))
+
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
 
 
 def _votes(kind: Kind, value: Column, context: Column) -> Column:
