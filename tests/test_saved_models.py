@@ -72,18 +72,16 @@ def test_unknown_models_settings_and_folders_are_named(spark, tmp_path):
 def test_trials_use_their_settings_and_record_them(spark, separable_data, tmp_path):
     trials = [
         {"model": "logistic_counts", "penalty": 10.0, "penalty_mix": 1.0, "vocabulary_size": 9},
-        {"model": "logistic_counts"},
-        {"model": "logistic_counts"},
-        {"model": "ngram_bag", "epochs": 1, "ngram_length": 1, "early_stopping": False},
+        *[{"model": "logistic_counts"}] * 2,
+        *[{"model": "ngram_bag", "epochs": 1, "ngram_length": 1, "early_stopping": False}] * 2,
     ]
     rows = rows_of(comparison.model_settings_trials(spark, separable_data, str(tmp_path), trials))
-    assert [(*row[:4], row[5]) for row in rows] == [
-        (1, 192, 129, 9, False),
-        (2, 192, 129, 36, True),
-        (3, 192, 129, 36, False),
-        (4, 192, 129, None, False),
+    assert [row[:4] for row in rows] == [
+        (trial, 192, 129, n_terms) for trial, n_terms in enumerate([9, 36, 36, None, None], start=1)
     ]
-    assert rows[0][4] < 0.6 and rows[1][4] > 0.95
+    accuracies = [row[4] for row in rows]
+    assert accuracies[0] < 0.6 and accuracies[1] > 0.95 and accuracies.count(max(accuracies)) > 1
+    assert [row[0] for row in rows if row[5]] == [accuracies.index(max(accuracies)) + 1]
     used = json.loads(spark.read.parquet(f"{tmp_path}/trials").where("trial = 4").first().settings)
     assert (used["epochs"], used["width"], used["learning_rate"]) == (1, 10, 0.05)
 
