@@ -63,6 +63,26 @@ def test_no_link_is_lost_in_a_neighbourhood_of_many_tiles(spark):
     assert by_id(settings.groups(documents(spark, texts))) == all_pairs_groups(texts, 5)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    """Every page is over 80% template, but only short bodies leave two pages 80% alike."""
+    rng = random.Random(5)
+    template = random_words(rng, 404)
+    bodies = [40, 60, 61, *(rng.randint(61, 95) for _ in range(150))]
+    texts = [" ".join(template + random_words(rng, size)) for size in bodies]
+    texts.append(" ".join(template[:300]))
+    compared, compare = set(), NearDuplicates._links_across_components
+
+    def watched(settings, members):
+        compared.update(row.doc_id for row in members.select("doc_id").collect())
+        return compare(settings, members)
+
+    monkeypatch.setattr(NearDuplicates, "_links_across_components", watched)
+    groups = by_id(NearDuplicates(block_rows=4).groups(documents(spark, texts)))
+    assert groups == all_pairs_groups(texts, 5)
+    assert [doc_id for doc_id, row in groups.items() if not row.kept] == [1]
+    assert {0, 1} <= compared <= {0, 1, len(bodies)}
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rng = random.Random(3)
     base = random_words(rng, 400)

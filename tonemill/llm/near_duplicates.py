@@ -8,7 +8,9 @@ components it has joined.
 2. Buckets that overlap form a neighbourhood, so a document travels about once, not once per band.
 3. A neighbourhood that fits one tile is settled there. A larger one is dealt into tiles twice,
    which connects a mass of near copies in linear time.
-4. What a large neighbourhood still has outside its largest component meets all its other members.
+4. Exact counts of shared shingles rule out, in linear time, the members that cannot have another
+   link, such as pages that have only a template in common.
+5. What a large neighbourhood then has outside its largest component meets all its other members.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ _SIGNATURES = (
     "sketch array<bigint>"
 )
 _SHINGLES = "doc_id bigint, component bigint, shingle bigint"
+_MEMBER = ["neighbourhood", "doc_id"]
 
 # In a tile, a document counts as one more for every so many of its shingles.
 _SHINGLES_PER_PLACE = 1000
@@ -55,6 +58,10 @@ class NearDuplicates:
     sketching: Sketching = Sketching()
     block_rows: int = 800
 
+    def __post_init__(self):
+        if not 0 < self.similarity <= 1:
+            raise ValueError("similarity must be above 0 and at most 1.")
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_shingles, component_id, kept``: the smallest id names a group and is kept."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
@@ -118,10 +125,10 @@ class NearDuplicates:
         crowded = work.stage(labelled.withColumn("component", F.coalesce("component", "doc_id")))
         if crowded.isEmpty():
             return roots
-        unsettled = work.stage(self._with_enough_in_common(crowded))
+        unsettled = work.stage(self._with_enough_in_common(crowded, work))
         return component_roots(roots.union(self._links_across_components(unsettled)), work)
 
-    def _with_enough_in_common(self, members: DataFrame) -> DataFrame:
+    def _with_enough_in_common(self, members: DataFrame, work: Workspace) -> DataFrame:
         """The members of which enough shingles for a link occur in some other component.
 
         This exact test is linear, and clears the neighbourhoods that boilerplate has filled.
@@ -136,8 +143,29 @@ class NearDuplicates:
         mixed = (F.min("component") != F.max("component")).alias("mixed")
         held = map_texts(docs, listed, _SHINGLES)
         shared = with_group_values(held, "shingle", "doc_id", mixed, having=F.col("mixed"))
-        counted = members.join(shared.groupBy("doc_id").count(), "doc_id")
-        return counted.where(self._reaches(F.col("count"), F.col("n_shingles"))).drop("count")
+        counts = shared.groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+        counted = members.select("neighbourhood", "doc_id", "n_shingles").join(counts, "doc_id")
+        hopeful = work.stage(counted.where(self._reaches(F.col("n_shared"), F.col("n_shingles"))))
+        return members.join(self._with_partner_in_reach(hopeful), _MEMBER, "left_semi")
+
+    def _with_partner_in_reach(self, members: DataFrame) -> DataFrame:
+        """The members whose neighbourhood holds a set of a size that allows a link.
+
+        ``n_shared`` shingles can link a set only to sets up to a certain size, its reach, and two
+        sets must lie within each other's reach. The window has a row per size, not per member.
+        """
+        part, whole = self._threshold
+        reach = F.floor(F.col("n_shared") * (part + whole) / part) - F.col("n_shingles")
+        reaching = members.withColumn("size", reach)
+        marks = F.stack(F.lit(2), "n_shingles", "size", "size").alias("size", "reach")
+        by_size = reaching.select("neighbourhood", marks).groupBy("neighbourhood", "size")
+        up_to_size = Window.partitionBy("neighbourhood").orderBy("size")
+        key = F.struct("neighbourhood", "size").alias("key")
+        furthest = by_size.agg(F.max("reach").alias("reach")).select(
+            key, F.max("reach").over(up_to_size).alias("partner_reach")
+        )
+        answered = look_up(reaching.select("*", key), furthest, "key", "doc_id")
+        return answered.where(F.col("partner_reach") >= F.col("n_shingles")).select(_MEMBER)
 
     def _links_across_components(self, members: DataFrame) -> DataFrame:
         """Tile every two blocks of a neighbourhood, unless both are of its largest component."""
@@ -189,12 +217,16 @@ class NearDuplicates:
     def _blocks(self, places: Column) -> Column:
         return F.ceil(places / self.block_rows)
 
+    @property
+    def _threshold(self) -> tuple[int, int]:
+        """In whole numbers, so that a pair exactly on the threshold is not lost to rounding."""
+        return Fraction(self.similarity).limit_denominator(10_000).as_integer_ratio()
+
     def _reaches(
-        self, part: Column | np.ndarray, whole: Column | np.ndarray
+        self, common: Column | np.ndarray, union: Column | np.ndarray
     ) -> Column | np.ndarray:
-        """In whole numbers, so that a pair exactly on the threshold is not lost to rounding."""
-        limit = Fraction(self.similarity).limit_denominator(10_000)
-        return part * limit.denominator >= whole * limit.numerator
+        part, whole = self._threshold
+        return common * whole >= union * part
 
 
 class _FullSets:
