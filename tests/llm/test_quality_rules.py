@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, junk, prose, words_of
-from tonemill.llm.quality_rules import QualityRules, binomial_cdf
+from tonemill.llm.binomial import binomial_cdf
+from tonemill.llm.quality_rules import QualityRules
 from tonemill.llm.queries import quality_verdicts
 
 
@@ -31,8 +32,9 @@ def plain_signals(text):
 
 
 def exact_cdf(k, n, chance):
-    p = Fraction(chance).limit_denominator()
-    return float(sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)))
+    part, whole = Fraction(chance).limit_denominator().as_integer_ratio()
+    ways = (math.comb(n, i) * part**i * (whole - part) ** (n - i) for i in range(k + 1))
+    return sum(ways) / whole**n
 
 
 def with_symbols(rng, count):
@@ -61,6 +63,13 @@ def test_binomial_tail_is_exact(spark):
     assert found == pytest.approx([exact_cdf(k, n, 0.05) for k, n in cases], rel=1e-9)
 
 
+def test_binomial_tail_of_billions_of_trials(spark):
+    """In an odd number of fair tosses, heads and tails are equally likely to be fewer."""
+    row = spark.createDataFrame([(5 * 10**9, 10**10 + 1)], "k bigint, n bigint")
+    found = row.select(binomial_cdf(F.col("k"), F.col("n"), 0.5)).first()[0]
+    assert found == pytest.approx(0.5, rel=1e-3)
+
+
 @pytest.fixture(scope="module")
 def strata(spark):
     """Good "code" has many symbols, good "prose" a few now and then, and "rare" has few labels."""
@@ -91,6 +100,9 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_certify(strata):
     }
     assert (cutoffs["prose"].n_good, cutoffs["prose"].good_rejected) == (200, 3)
     assert cutoffs["prose"].p_value == pytest.approx(exact_cdf(3, 200, 0.05))
+    assert exact_cdf(3, 200, cutoffs["prose"].risk_bound) == pytest.approx(0.05 / 4)
+    assert cutoffs["code"].risk_bound == pytest.approx(1 - (0.05 / 4) ** (1 / 200))
+    assert all(row.risk_bound <= 0.05 for row in cutoffs.values())
 
 
 def test_the_error_probability_is_divided_among_the_strata(strata):

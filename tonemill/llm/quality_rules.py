@@ -8,7 +8,6 @@ tests and verdicts are all DataFrame expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import let, once
+from tonemill.llm.binomial import binomial_cdf, upper_bound
 from tonemill.llm.rows import packed, unpacked
 from tonemill.llm.words import WORD, or_empty, words
 from tonemill.operators.joins import fits_broadcast, join_many_to_one
@@ -72,10 +72,16 @@ class QualityRules:
         return unpacked(self._judged(self._measured(docs, packed()), chosen, docs).where("kept"))
 
     def cutoffs(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        """For each certified ``stratum``, the evidence for its ``slack`` and each rule's cutoff."""
+        """For each certified ``stratum``, the evidence for its ``slack`` and each rule's cutoff.
+
+        ``risk_bound`` is the exact upper bound, at the corrected ``level``, on the share of good
+        documents that the rung rejects. A rung is certified just if that is at most ``risk``.
+        """
         chosen = self._calibrate(self._measured(_holdout(docs, labels)), labels)
+        stratum = F.from_json("stratum", "array<string>")[0]
+        bound = upper_bound(F.col("good_rejected"), F.col("n_good"), F.col("level"))
         limits = {name: F.col("slack") * limit for name, limit in self.limits.items()}
-        return chosen.withColumns({"stratum": F.from_json("stratum", "array<string>")[0], **limits})
+        return chosen.withColumns({"stratum": stratum, "risk_bound": bound, **limits})
 
     def _stratum_key(self) -> Column:
         """As a JSON list, a null stratum is a join key like any other."""
@@ -121,7 +127,7 @@ class QualityRules:
             best_first = Window.partitionBy("stratum").orderBy(errors, F.desc("slack"))
             certified = outcomes.withColumn("p_value", p_value).where(F.col("p_value") <= level)
             ranked = certified.withColumn("rank", F.row_number().over(best_first))
-            return stage(ranked.where(F.col("rank") == 1).drop("rank"))
+            return stage(ranked.where("rank = 1").drop("rank").withColumn("level", F.lit(level)))
 
     def _holdout_outcomes(self, measured: DataFrame, labels: DataFrame) -> DataFrame:
         """``stratum, slack, n_good, good_rejected, bad_kept`` for every rung."""
@@ -149,21 +155,6 @@ def _holdout(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids) else docs
 
 
-def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most ``successes``, summed in logarithms against underflow."""
-    log_odds = math.log(chance / (1 - chance))
-
-    def add_term(state: Column, k: Column) -> Column:
-        term = state["term"] + F.log((trials - k + 1) / k) + log_odds
-        total = F.greatest(state["total"], term) + F.log1p(F.exp(-F.abs(state["total"] - term)))
-        return F.struct(term.alias("term"), total.alias("total"))
-
-    none = trials * math.log1p(-chance)
-    counts = F.array_remove(F.sequence(F.lit(0), successes), 0)
-    start = F.struct(none.alias("term"), none.alias("total"))
-    return F.exp(F.aggregate(counts, start, add_term)["total"])
-
-
 def signals(text: Column | str) -> Column:
     """A struct of the counts that the rules look at."""
     text = or_empty(text)
