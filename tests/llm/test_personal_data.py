@@ -88,6 +88,15 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert found[5].spans[-1][:3] == ("email", 44_994, 44_999)
 
 
+def test_a_long_text_is_redacted_throughout(spark):
+    rng = random.Random(3)
+    sizes = [2047, 2041, 0, 2048, 9000, *(rng.randrange(300) for _ in range(3_000))]
+    gaps = ["".join(rng.choices("é😀\n\r x", k=size)) for size in sizes]
+    docs = documents(spark, [" a@b.c ".join(gaps)])
+    redacted = PersonalData.fit(docs.limit(0)).redact(docs)
+    assert redacted.first().text == " [EMAIL] ".join(gaps)
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng = np.random.default_rng(2)
     accuracies = np.array([0.95, 0.85, 0.7, 0.55])

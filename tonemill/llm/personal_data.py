@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,8 @@ from tonemill.models.recipes import read_manifest, write_manifest
 # The assumed accuracies weigh as much as this many votes.
 _PRIOR_VOTES = 50
 
+_PAGE_CHARACTERS = 2048
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -164,13 +167,26 @@ def _outermost(spans: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    def joined(reach: Column) -> Column:
+    def joined(pages: Column, reach: Column) -> Column:
         def piece(span: Column, i: Column) -> Column:
-            gap = F.substring(text, reach[i] + 1, span["start"] - reach[i])
+            gap = _between(pages, reach[i], span["start"])
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= reach[i], F.concat(gap, mark))
 
         rest = F.substr(text, F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    return F.when(F.size(spans) == 0, text).otherwise(let(_reach_before(spans), joined))
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}+"), 0)
+    redacted = let(paged, lambda pages: let(_reach_before(spans), partial(joined, pages)))
+    return F.when(F.size(spans) == 0, text).otherwise(redacted)
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    """A range of a text that is cut into pages.
+
+    Spark finds a code point by walking from the start of the string, so cutting many ranges from
+    the whole text would take quadratic time.
+    """
+    first, last = (F.floor(place / _PAGE_CHARACTERS).cast("int") for place in (start, end))
+    touched = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(touched, start % _PAGE_CHARACTERS + 1, end - start)
