@@ -111,3 +111,11 @@ def test_a_tree_without_training_text_knows_nothing(spark):
         (0, 3, 0, 0.0, 0.0),
         (1, 1, 0, 0.0, 0.0),
     ]
+
+
+def test_a_saved_tree_scores_new_texts_alike(spark, tmp_path):
+    rng = random.Random(4)
+    tree = SuffixTree.fit(documents(spark, [*(patterned(rng) for _ in range(300)), "a b rare"]))
+    tree.save(spark, str(tmp_path))
+    docs = documents(spark, ["a b c d b e", "a b e rare unseen", *ODD_TEXTS])
+    assert by_id(SuffixTree.load(spark, str(tmp_path)).score(docs)) == by_id(tree.score(docs))

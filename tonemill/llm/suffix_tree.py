@@ -11,6 +11,7 @@ are never hot keys.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,14 +20,16 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.batches import Lists, Words, bounds_of, map_texts, signed
-from tonemill.storage import Workspace, stage
+from tonemill.models.recipes import read_manifest, write_manifest
+from tonemill.storage import Location, Workspace, stage, write_table
 
 _END = 0
 _COUNTING_CHUNK_BYTES = 2 << 20
+_COUNTS = "key bigint, n bigint"
 _PARTS = (
     "doc_id bigint, n_tokens bigint, n_frequent bigint, frequent_score double, gain double, "
     "rare array<bigint>"
@@ -100,6 +103,34 @@ class SuffixTree:
         levels = list(_grow(tables, total, root, price, smoothing))
         return cls(vocabulary, total, pseudo_count, mass, tables[0].index, np.log10(root), levels)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixTree:
+        saved = read_manifest(spark, path)
+        arrays = np.load(io.BytesIO(Location(spark, f"{path}/states.npz").read_bytes()))
+        levels = [
+            Level(pd.Index(arrays[f"keys{i}"]), arrays[f"gain{i}"], arrays[f"escape{i}"], n_states)
+            for i, n_states in enumerate(saved["n_states"])
+        ]
+        return cls(
+            vocabulary=spark.read.schema(_COUNTS).parquet(f"{path}/vocabulary"),
+            frequent_tokens=pd.Index(arrays["tokens"]),
+            frequent_scores=arrays["scores"],
+            levels=levels,
+            **saved["root"],
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_table(self.vocabulary, f"{path}/vocabulary")
+        arrays = {"tokens": self.frequent_tokens, "scores": self.frequent_scores}
+        for i, level in enumerate(self.levels):
+            arrays |= {f"keys{i}": level.keys, f"gain{i}": level.gain, f"escape{i}": level.escape}
+        states = io.BytesIO()
+        np.savez(states, **arrays)
+        Location(spark, f"{path}/states.npz").write_bytes(states.getvalue())
+        root = {name: getattr(self, name) for name in ("train_tokens", "pseudo_count", "root_mass")}
+        n_states = [level.n_states for level in self.levels]
+        write_manifest(spark, path, "suffix_tree", root=root, n_states=n_states)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known`` and the log10 probabilities ``root_score, score``."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -140,7 +171,7 @@ def _counted(texts: DataFrame, frequent: list[pd.Index]) -> DataFrame:
             keys = extensions[extensions >= 0]
         return dict(zip(["key", "n"], np.unique(keys, return_counts=True)))
 
-    partial_counts = map_texts(texts, count, "key bigint, n bigint", _COUNTING_CHUNK_BYTES)
+    partial_counts = map_texts(texts, count, _COUNTS, _COUNTING_CHUNK_BYTES)
     return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
