@@ -40,6 +40,12 @@ def test_a_workspace_removes_its_own_tables_even_after_an_error(spark):
     assert not is_stored(second) and result.count() == 4
 
 
+def test_a_stored_table_keeps_names_that_need_quoting(spark, tmp_path):
+    rows = spark.createDataFrame([("x", 1, 2)], ["part", "a.b", "c`d"])
+    stored = storage.write_table(rows, f"{tmp_path}/table", ["part"])
+    assert (stored.columns, stored.collect()) == (rows.columns, rows.collect())
+
+
 def _cluster(settings):
     """Made up: just enough of a session on a cluster."""
     chosen = []

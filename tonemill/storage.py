@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.functions.names import own_columns
 from tonemill.settings import session_settings
 
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -46,7 +47,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     df.write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy=list(partition_by)
     )
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(own_columns(df))
 
 
 def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
