@@ -1,15 +1,18 @@
 """The stages together, and what all queries have in common."""
 
 import random
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, edited, junk, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, edited, junk, prose, words_of
 from tonemill.llm import queries
 from tonemill.storage import shared_root
 
@@ -52,6 +55,33 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert not list(Path(urlparse(shared_root(spark)).path).glob("work-*"))
 
 
+def working_column_names():
+    """Every name that the operators' code quotes, and some that need quoting themselves."""
+    code = "".join(file.read_text() for file in Path(queries.__file__).parent.glob("*.py"))
+    return sorted({*re.findall(r'"([a-z_]+)"', code), "_block", "_row", "col", "a.b", "c`d", "e f"})
+
+
+def test_extra_columns_pass_through_all_stages_whatever_their_names(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [prose(rng, 8) for _ in range(4)]
+    tables = {
+        "documents": [(i, text, "en", "web") for i, text in enumerate([*texts, texts[0], None])],
+        "labels": [(0, 1), (5, 0)],
+        "benchmark": [(0, texts[3])],
+    }
+    for name, rows in tables.items():
+        extra = {column: [column] * len(rows) for column in working_column_names()}
+        own = corpora.table(name, rows)
+        columns = extra | dict(zip(own.column_names, own.columns))
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+
+    rows = by_id(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "*"))
+    assert {doc_id: row.text for doc_id, row in rows.items()} == dict(enumerate(texts[:3]))
+    assert sorted(row.position for row in rows.values()) == [0, 1, 2]
+    replaced = {*corpora.SCHEMAS["documents"].names, "epoch", "position"}
+    assert all(rows[0][name] == name for name in set(working_column_names()) - replaced)
+
+
 @pytest.mark.parametrize("query", [*ROW_BY_ROW, *BY_DOCUMENT, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, corpora.write_folder(tmp_path)).collect() == []

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.arrays import let
+from tonemill.functions.names import own_columns
 from tonemill.llm.lanes import look_up
 from tonemill.llm.words import word_count
 from tonemill.operators.ordering import with_position, with_total_before
@@ -37,7 +38,8 @@ class Curriculum:
 
     A null or wordless text has size 0 and is never taken. A null source is a source of its own.
     Rows that repeat a ``doc_id`` count as one document, rows without one are left out, and an empty
-    table gives an empty result. Equal moments are ordered by ``doc_id``.
+    table gives an empty result. Equal moments are ordered by ``doc_id``. A text of any length is
+    counted whole, and other columns are not read, whatever their names.
     """
 
     schedules: Mapping[str, Schedule] = field(default_factory=dict)
@@ -91,8 +93,7 @@ class Curriculum:
         copies = order.agg(F.collect_list(F.struct("epoch", "position")).alias("position"))
         rows = docs.drop("epoch", "position")
         taken = rows.join(copies, "doc_id").dropDuplicates(["doc_id"])
-        own = [taken[f"`{name}`"] for name in rows.columns]
-        stream = taken.select(*own, F.inline(taken["position"]))
+        stream = taken.select(*own_columns(rows), F.inline("position"))
         return stream.repartitionByRange("position").sortWithinPartitions("position")
 
     def _sources(self, sized: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ class Decontamination:
     A null or wordless text matches nothing. A text shorter than a shingle matches only the same
     word sequence. Texts of any length are searched whole. Repeated rows count once, items without
     an id are ignored, and a document without one is matched like any other. Without items, every
-    document is clean. Other columns are not read.
+    document is clean, and without documents the result is empty. A share exactly on the threshold
+    matches. Other columns are not read, whatever their names.
     """
 
     shingle_words: int = 5

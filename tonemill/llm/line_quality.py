@@ -49,7 +49,8 @@ class LineQuality:
     Lines end at line feeds, and those without a word are skipped. A null or wordless text has no
     lines and scores 0; a text of any length is read whole. Every row is scored, also one that
     repeats another or lacks an id. Labels other than 0 and 1 are ignored, and without any labels
-    each line scores 0.5. Only the text enters a score.
+    each line scores 0.5. An empty table gives an empty result. Only the text enters a score, so
+    equal texts score alike whatever other columns there are.
     """
 
     weights: np.ndarray

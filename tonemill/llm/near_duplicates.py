@@ -50,7 +50,8 @@ class NearDuplicates:
 
     A null or wordless text has no shingles and is linked with nothing. A text of any length is
     used whole. Rows that repeat a ``doc_id`` are taken as copies of one document, rows without one
-    are left out, and an empty table gives an empty result. Other columns are not read.
+    are left out, and an empty table gives an empty result. A pair exactly on the threshold is
+    linked. Other columns are not read, whatever their names.
     """
 
     shingle_words: int = 5

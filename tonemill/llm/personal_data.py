@@ -41,7 +41,9 @@ class PersonalData:
 
     A null or empty text has no spans and stays as it is; a text of any length is searched whole.
     Every row is searched, also one that repeats another or lacks an id. A corpus without
-    candidates leaves the assumed reliabilities in place.
+    candidates leaves the assumed reliabilities in place, and an empty table gives an empty result.
+    Of spans that start together, the longest names the mark, and then the kind listed first. Other
+    columns are not read, whatever their names.
     """
 
     reliabilities: Mapping[str, float]

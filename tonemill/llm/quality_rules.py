@@ -47,6 +47,7 @@ class QualityRules:
     whole. A null stratum is a stratum of its own. Labels other than 0 and 1 are ignored, and a
     labelled ``doc_id`` counts once however often it repeats. Every input row is judged, also one
     that repeats another or lacks an id. Empty tables give empty results or no calibrated rules.
+    A rate exactly on its cutoff passes. Other columns are not read, whatever their names.
     """
 
     stratum: str = "lang"

@@ -58,6 +58,8 @@ class SuffixTree:
     A null or empty text is the end mark alone, and a text of any length is read whole. Every row
     counts in training and is scored, also one that repeats another or lacks an id. Unseen words
     share one more entry of the vocabulary, so a tree without training text gives probability 1.
+    A context whose divergence only equals its price is no state. An empty table gives an empty
+    result, and other columns are not read, whatever their names.
     """
 
     vocabulary: DataFrame

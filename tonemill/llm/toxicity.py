@@ -40,6 +40,8 @@ class SeverityModel:
     A null or empty text has no terms and gets the score 0; a text of any length is read whole.
     Every input row is scored, also one that repeats another or lacks an id. Null grades are
     ignored in training. With one grade the model always gives it, and with none it gives 0.
+    A score exactly on a threshold gets the lower grade, and an empty table gives an empty result.
+    Other columns are not read, whatever their names.
     """
 
     terms: DataFrame

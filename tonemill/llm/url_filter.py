@@ -43,7 +43,8 @@ class UrlFilter:
     A null URL, or one without ``://``, has an empty host and path; the intercept judges it. A URL
     of any length is read whole. Every row is judged, also one that repeats another or lacks an
     id. In training, rows with a null are ignored and repeated rows count once. Labels of one kind
-    give that verdict everywhere, and no labels allow everything.
+    give that verdict everywhere, and no labels allow everything. An empty table gives an empty
+    result, and other columns are not read, whatever their names.
     """
 
     model: LogisticRegressionModel | None
