@@ -1,8 +1,9 @@
 """From raw documents to a training stream: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the documents that the one before it kept, and the folder that holds ``labels``
-and ``benchmark``. All but the last return the columns that they were given. Null, empty and very
-long texts, repeated rows and empty tables are treated as each operator describes.
+and ``benchmark``. All but the last return the columns that they were given. In every stage, texts
+of any length are read whole, an empty table gives an empty result, and extra columns pass through
+unchanged whatever their names.
 """
 
 from __future__ import annotations
@@ -20,28 +21,49 @@ from tonemill.storage import Workspace, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the calibrated rules reject."""
+    """Drop the documents that the base rules or the calibrated rules reject.
+
+    Null and empty texts go. A null ``lang`` is a stratum of its own, a rate exactly on its cutoff
+    passes, and a row that repeats another or lacks an id is judged like any other.
+    """
     return QualityRules().keep(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts that are exactly 80% alike are linked; null and wordless ones are linked with nothing and
+    stay. Of repeated rows one stays, and rows without an id go.
+    """
     return NearDuplicates().drop(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold 80% or more of a benchmark item.
+
+    Null and wordless texts stay, and such items match nothing. A row that repeats another or lacks
+    an id is judged by its own text.
+    """
     return Decontamination().keep(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks, and bring ``n_chars`` up to date."""
+    """Replace personal data with marks, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. Overlapping spans become one mark. An empty text stays
+    empty, and a null one stays null with a null ``n_chars``.
+    """
     redacted = PersonalData.fit(docs).redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each copy that the curriculum takes, sorted by training ``position``."""
+    """A row for each copy that the curriculum takes, sorted by training ``position``.
+
+    Null and wordless texts and rows without an id are not taken, and repeated rows count once. A
+    null source is a source of its own, and copies that are due together are ordered by id. The
+    added ``epoch`` and ``position`` replace input columns of those names.
+    """
     return CURRICULUM.arrange(docs)
 
 
