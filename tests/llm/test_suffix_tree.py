@@ -12,6 +12,7 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words_of
 from tonemill.llm.queries import language_model_scores
 from tonemill.llm.suffix_tree import SuffixTree
+from tonemill.settings import BROADCAST_BYTES, session_settings
 
 
 def tokens_of(text):
@@ -85,6 +86,21 @@ def test_scores_match_the_recursive_definition(spark, small_data, tmp_path):
     assert sum(row.score - row.base_score for row in rows.values() if row.held_out) > 0
 
 
+def test_three_occurrences_suffice_in_a_large_corpus_however_little_is_shipped(spark):
+    rng = random.Random(5)
+    texts = ["quaint old turn phrase", "filler seldom"] * 3 + [patterned(rng) for _ in range(50)]
+    training = texts + ["filler " * 10_000] * 160
+    plain, tree = PlainTree(training), SuffixTree.fit(documents(spark, training))
+    texts += ["quaint old filler unseen", None]
+    for limit in (BROADCAST_BYTES.default, 1_000, 0):
+        with session_settings(spark, {BROADCAST_BYTES.key: limit}):
+            rows = by_id(tree.score(documents(spark, texts)))
+        for doc_id, text in enumerate(texts):
+            known = sum((token,) in plain.counts for token in tokens_of(text))
+            expected = (known, plain.score(text, 0), plain.score(text, 3))
+            assert rows[doc_id][2:] == pytest.approx(expected)
+
+
 def test_the_definition_gives_distributions_that_add_up_to_one():
     rng = random.Random(2)
     plain = PlainTree([patterned(rng) for _ in range(200)] + ["a b rare"])

@@ -1,21 +1,21 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root predicts from the counts of the whole vocabulary, which stay in a table. Below it, a
-context of preceding words becomes a state only if it is frequent and what follows it diverges from
-what follows its suffix. Each token is scored by the longest state that its history ends in.
+The root predicts from the counts of the whole vocabulary. Below it, a context of preceding words
+becomes a state only if it is frequent and what follows it diverges from what follows its suffix.
+Each token is scored by the longest state that its history ends in.
 
-At most ``1 / min_share`` sequences of each length can be frequent, so the states travel to the
-tasks whatever the size of the corpus. Only rare words are joined with the vocabulary, and those
-are never hot keys.
+Counts and states stay in partitioned tables, so the tree grows with the corpus. For scoring, its
+commonest sequences travel to the tasks. Only the others are joined, which keeps the corpus's hot
+keys out of the shuffle.
 """
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,31 +23,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import Lists, Words, bounds_of, map_texts, signed
+from tonemill import settings
+from tonemill.llm.batches import Lists, Words, bounds_of, combine, map_texts, signed
+from tonemill.llm.key_filter import KeyFilter
 from tonemill.models.recipes import read_manifest, write_manifest
-from tonemill.storage import Location, Workspace, stage, write_table
+from tonemill.storage import Workspace, stage, write_table
 
 _END = 0
+
+# Nothing follows an end mark, so its key is free to stand for the empty context.
+_ROOT = _END
+
 _COUNTING_CHUNK_BYTES = 2 << 20
+_TOKENS_PER_BUCKET = 250_000
+_TOKENS_PER_SALT = 50_000
+_SHIPPED_ENTRY_BYTES = 32
 _COUNTS = "key bigint, n bigint"
+_PACKS = "bucket bigint, contexts binary, tokens binary, n binary"
+_FOLLOWERS = "key bigint, context bigint, token bigint, n bigint"
+_SEQUENCES = "key bigint, n bigint, is_word boolean, gain double"
 _PARTS = (
-    "doc_id bigint, n_tokens bigint, n_frequent bigint, frequent_score double, gain double, "
+    "doc_id bigint, n_tokens bigint, n_known bigint, over_unseen double, gain double, "
     "rare array<bigint>"
 )
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length, and what the states that they extend do to a score.
+    """How many frequent followers the contexts of one length have, and how many are states."""
 
-    ``gain`` has, for each sequence, the log10 factor by which its context changes the probability
-    of its last token from that of the next shorter state. ``escape`` has, for each context, that
-    factor for all other tokens. Both are 0 where the context is not a state.
-    """
-
-    keys: pd.Index
-    gain: np.ndarray
-    escape: np.ndarray
+    n_followers: int
     n_states: int
 
 
@@ -55,6 +60,9 @@ class Level:
 class SuffixTree:
     """Tokens are the words of a text with A to Z lower-cased, followed by one end mark.
 
+    ``sequences`` has every word, every state and every frequent follower of a state. Its ``gain``
+    is the log10 factor by which one occurrence changes a text's probability from the root's.
+
     A null or empty text is the end mark alone, and a text of any length is read whole. Every row
     counts in training and is scored, also one that repeats another or lacks an id. Unseen words
     share one more entry of the vocabulary, so a tree without training text gives probability 1.
@@ -62,12 +70,10 @@ class SuffixTree:
     result, and other columns are not read, whatever their names.
     """
 
-    vocabulary: DataFrame
+    sequences: DataFrame
     train_tokens: int
     pseudo_count: float
     root_mass: float
-    frequent_tokens: pd.Index
-    frequent_scores: np.ndarray
     levels: Sequence[Level]
 
     @classmethod
@@ -75,7 +81,6 @@ class SuffixTree:
         cls,
         docs: DataFrame,
         max_depth: int = 3,
-        min_share: float = 2e-6,
         min_count: int = 3,
         divergence: float = 1.0,
         smoothing: float = 20.0,
@@ -83,184 +88,270 @@ class SuffixTree:
     ) -> SuffixTree:
         """Count all of ``docs``, once for the vocabulary and once for each depth of context.
 
-        A sequence is frequent from ``min_count`` occurrences and a ``min_share`` of all tokens.
+        A sequence is frequent from ``min_count`` occurrences, whatever the size of the corpus.
         A context is kept if its count times its Kullback-Leibler divergence from its suffix
         exceeds ``divergence`` times the Bayesian information criterion's price for its followers.
         A state adds ``smoothing`` tokens drawn from its suffix to its own counts, and the root
         adds ``pseudo_count`` to every word's.
         """
-        texts = docs.select("text")
+        texts, n = docs.select("text"), F.col("n")
         with Workspace(docs.sparkSession) as work:
-            vocabulary = stage(_counted(texts, []))
+            vocabulary = work.stage(_word_counts(texts))
             total, size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-            is_frequent = F.col("n") >= max(min_count, math.ceil(min_share * total))
-            tables = [_fetched(vocabulary.where(is_frequent))]
-            while len(tables) <= max_depth and len(tables[-1]):
-                longer = _counted(texts, [table.index for table in tables])
-                tables.append(_fetched(work.stage(longer.where(is_frequent))))
-
-        mass = total + pseudo_count * (size + 1)
-        root = (tables[0].to_numpy() + pseudo_count) / mass
-        price = divergence * math.log(max(total, 1)) / 2
-        levels = list(_grow(tables, total, root, price, smoothing))
-        return cls(vocabulary, total, pseudo_count, mass, tables[0].index, np.log10(root), levels)
+            mass = total + pseudo_count * (size + 1)
+            price = divergence * math.log(max(total, 1)) / 2
+            shorter = vocabulary.where(n >= min_count).withColumns(
+                {
+                    "context": F.lit(_ROOT).cast("bigint"),
+                    "suffix": F.lit(_ROOT).cast("bigint"),
+                    "token": F.col("key"),
+                    "share": n / max(total, 1),
+                    "chance": (n + pseudo_count) / mass,
+                }
+            )
+            buckets, levels, gains = _Buckets.of(vocabulary, total), [], []
+            for length in range(2, max_depth + 2):
+                counts = work.stage(buckets.followers(texts, length, min_count))
+                followers = work.stage(_with_suffixes(counts, shorter))
+                work.discard(counts)
+                states = work.stage(_states(followers, price, smoothing))
+                shorter = work.stage(_smoothed(followers, states, smoothing))
+                work.discard(followers)
+                gains.append(shorter.select("key", "n", "gain").dropna())
+                gains.append(states.select("context", "total", "escape").toDF("key", "n", "gain"))
+                levels.append(Level(shorter.count(), states.count()))
+                if not levels[-1].n_followers:
+                    break
+            return cls(stage(_merged(vocabulary, gains)), total, pseudo_count, mass, levels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SuffixTree:
         saved = read_manifest(spark, path)
-        arrays = np.load(io.BytesIO(Location(spark, f"{path}/states.npz").read_bytes()))
-        levels = [
-            Level(pd.Index(arrays[f"keys{i}"]), arrays[f"gain{i}"], arrays[f"escape{i}"], n_states)
-            for i, n_states in enumerate(saved["n_states"])
-        ]
-        return cls(
-            vocabulary=spark.read.schema(_COUNTS).parquet(f"{path}/vocabulary"),
-            frequent_tokens=pd.Index(arrays["tokens"]),
-            frequent_scores=arrays["scores"],
-            levels=levels,
-            **saved["root"],
-        )
+        sequences = spark.read.schema(_SEQUENCES).parquet(f"{path}/sequences")
+        return cls(sequences, levels=[Level(**level) for level in saved["levels"]], **saved["root"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_table(self.vocabulary, f"{path}/vocabulary")
-        arrays = {"tokens": self.frequent_tokens, "scores": self.frequent_scores}
-        for i, level in enumerate(self.levels):
-            arrays |= {f"keys{i}": level.keys, f"gain{i}": level.gain, f"escape{i}": level.escape}
-        states = io.BytesIO()
-        np.savez(states, **arrays)
-        Location(spark, f"{path}/states.npz").write_bytes(states.getvalue())
+        write_table(self.sequences, f"{path}/sequences")
         root = {name: getattr(self, name) for name in ("train_tokens", "pseudo_count", "root_mass")}
-        n_states = [level.n_states for level in self.levels]
-        write_manifest(spark, path, "suffix_tree", root=root, n_states=n_states)
+        write_manifest(spark, path, "suffix_tree", root=root, levels=[*map(asdict, self.levels)])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known`` and the log10 probabilities ``root_score, score``."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        in_task = partial(_score_chunk, self.frequent_tokens, self.frequent_scores, self.levels)
+        over_unseen = F.when(F.col("is_word"), F.log10(1 + F.col("n") / self.pseudo_count))
+        sequences = self.sequences.withColumn("over_unseen", over_unseen.otherwise(0.0))
+        in_task = partial(_score_chunk, _Shipped.of(sequences), len(self.levels) + 1)
         with Workspace(docs.sparkSession) as work:
             parts = map_texts(texts, in_task, _PARTS)
             parts = work.stage(parts.withColumn("row", F.monotonically_increasing_id()))
-            known = (
+            # The stored size of the lists says little about the rows that they expand to, so they
+            # must not be chosen for a broadcast.
+            joined = (
                 parts.select("row", F.explode("rare").alias("key"))
-                .join(self.vocabulary, "key")
+                .join(sequences.hint("merge"), "key")
                 .groupBy("row")
                 .agg(
-                    F.count("*").alias("n_rare_known"),
-                    F.sum(F.log10(1 + F.col("n") / self.pseudo_count)).alias("over_unseen"),
+                    F.count_if("is_word").alias("rare_known"),
+                    F.sum("over_unseen").alias("rare_over_unseen"),
+                    F.sum("gain").alias("rare_gain"),
                 )
             )
-            unseen_score = math.log10(self.pseudo_count / self.root_mass)
-            n_rare = F.col("n_tokens") - F.col("n_frequent")
-            root_score = F.col("frequent_score") + n_rare * unseen_score + F.col("over_unseen")
-            rows = parts.join(known, "row", "left").fillna(0, ["n_rare_known", "over_unseen"])
+            all_unseen = F.col("n_tokens") * math.log10(self.pseudo_count / self.root_mass)
+            root_score = all_unseen + F.col("over_unseen") + F.col("rare_over_unseen")
+            rows = parts.join(joined, "row", "left").fillna(0, joined.columns)
             scores = rows.select(
                 "doc_id",
                 "n_tokens",
-                (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
+                (F.col("n_known") + F.col("rare_known")).alias("n_known"),
                 root_score.alias("root_score"),
-                (root_score + F.col("gain")).alias("score"),
+                (root_score + F.col("gain") + F.col("rare_gain")).alias("score"),
             )
             return stage(scores)
 
 
-def _counted(texts: DataFrame, frequent: list[pd.Index]) -> DataFrame:
-    """``key, n`` of all tokens, or of the one-token extensions of the longest frequent ones."""
+def _tokens(chunk: pa.RecordBatch) -> Lists:
+    words = Words.of(chunk["text"]).hashes
+    return Lists(np.insert(words.values, words.bounds[1:], _END), bounds_of(words.sizes + 1))
 
-    def count(chunk: pa.RecordBatch) -> dict:
-        keys = _tokens(chunk).values
-        if frequent:
-            *_, (_, _, extensions) = _walk(keys, frequent)
-            keys = extensions[extensions >= 0]
-        return dict(zip(["key", "n"], np.unique(keys, return_counts=True)))
 
-    partial_counts = map_texts(texts, count, _COUNTS, _COUNTING_CHUNK_BYTES)
-    return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
+def _walk(tokens: np.ndarray, max_length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from 1, the sequences that end with each token.
 
+    They are given by whether they stay inside one text, their context's key and their own key.
+    """
+    inside, keys = np.ones(len(tokens), bool), tokens
+    yield inside, np.full_like(tokens, _ROOT), keys
+    for _ in range(1, max_length):
+        inside, contexts = np.roll(inside & (tokens != _END), 1), np.roll(keys, 1)
+        keys = combine(contexts, tokens)
+        yield inside, contexts, keys
 
-def _fetched(frequent: DataFrame) -> pd.Series:
-    table = frequent.toArrow().sort_by("key")
-    return pd.Series(table["n"].to_numpy(), table["key"].to_numpy())
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    def count(chunk: pa.RecordBatch) -> dict:
+        return dict(zip(["key", "n"], np.unique(signed(_tokens(chunk).values), return_counts=True)))
 
-def _tokens(chunk: pa.RecordBatch) -> Lists:
-    words = Words.of(chunk["text"]).hashes
-    ended = np.insert(signed(words.values), words.bounds[1:], _END)
-    return Lists(ended, bounds_of(words.sizes + 1))
+    partial_counts = map_texts(texts, count, _COUNTS, _COUNTING_CHUNK_BYTES)
+    return partial_counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _walk(tokens: np.ndarray, frequent: Sequence[pd.Index]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length and token: the sequence that ends with it, the one before it, and its key.
+@dataclass(frozen=True)
+class _Buckets:
+    """Counts sequences in even shares of the corpus, of which a larger corpus has more.
 
-    The key of a longer sequence joins the number of its context with that of its last token.
-    Anything that is not frequent, or would reach into the previous text, is -1.
+    Most sequences occur once, and a shuffled row for each would cost more than counting it. So
+    they travel in packed columns, sorted by their last token, which then compresses well. The
+    sequences that end in a hot token are salted over as many buckets as they need.
     """
-    sequences = numbers = frequent[0].get_indexer(tokens)
-    for longer in [*frequent[1:], None]:
-        contexts = np.roll(np.where(tokens == _END, -1, sequences), 1)
-        keys = np.where((contexts >= 0) & (numbers >= 0), contexts * len(frequent[0]) + numbers, -1)
-        yield sequences, contexts, keys
-        if longer is not None:
-            sequences = longer.get_indexer(keys)
 
+    n_buckets: int
+    hot_tokens: pd.Index
+    n_salts: np.ndarray
 
-def _grow(
-    tables: list[pd.Series], n_tokens: int, root: np.ndarray, price: float, smoothing: float
-) -> Iterator[Level]:
-    """Test and smooth the contexts, shortest first.
+    @classmethod
+    def of(cls, vocabulary: DataFrame, n_tokens: int) -> _Buckets:
+        hot = vocabulary.where(F.col("n") >= _TOKENS_PER_SALT).toArrow()
+        # The last entry serves all other tokens, which the index reports as -1.
+        n_salts = np.append(hot["n"].to_numpy() // _TOKENS_PER_SALT + 1, 1).astype(np.uint64)
+        return cls(n_tokens // _TOKENS_PER_BUCKET + 1, pd.Index(hot["key"].to_numpy()), n_salts)
+
+    def followers(self, texts: DataFrame, length: int, min_count: int) -> DataFrame:
+        """``key, context, token, n`` of all frequent sequences of one length."""
+
+        def count(bucket: pa.Table) -> pa.Table:
+            contexts, tokens, counts = (
+                np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
+                for name, kind in [("contexts", np.uint64), ("tokens", np.uint64), ("n", np.uint32)]
+            )
+            keys = combine(contexts, tokens)
+            order = np.argsort(keys)
+            starts = _run_starts(keys[order])
+            counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
+            frequent = counts >= min_count
+            columns = [signed(part[order[starts[frequent]]]) for part in (keys, contexts, tokens)]
+            return pa.table([*columns, counts[frequent]], ["key", "context", "token", "n"])
+
+        packs = map_texts(texts, partial(self._pack, length), _PACKS, _COUNTING_CHUNK_BYTES)
+        return packs.groupBy("bucket").applyInArrow(count, _FOLLOWERS)
+
+    def _pack(self, length: int, chunk: pa.RecordBatch) -> dict:
+        tokens = _tokens(chunk).values
+        *_, (inside, contexts, keys) = _walk(tokens, length)
+        keys, contexts, tokens = keys[inside], contexts[inside], tokens[inside]
+        salts = keys % self.n_salts[self.hot_tokens.get_indexer(signed(tokens))]
+        places = combine(salts, tokens) >> 32
+        order = np.argsort((places << 32) | (keys >> 32))
+        starts = _run_starts(keys[order])
+        distinct, counts = order[starts], np.diff(starts, append=len(order)).astype(np.uint32)
+        buckets = (places[distinct] * self.n_buckets) >> 32
+        cuts = _run_starts(buckets)
+        bounds = list(pairwise([*cuts.tolist(), len(buckets)]))
+        columns = {"contexts": contexts[distinct], "tokens": tokens[distinct], "n": counts}
+        return {"bucket": signed(buckets[cuts])} | {
+            name: [values[start:end].tobytes() for start, end in bounds]
+            for name, values in columns.items()
+        }
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
+
+
+def _with_suffixes(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add each context's ``total``, and the share and chance that its suffix gives the token."""
+    contexts = shorter.select("key", "n", "suffix").toDF("context", "total", "shorter_context")
+    suffixes = shorter.select("context", "token", "key", "share", "chance").toDF(
+        "shorter_context", "token", "suffix", "expected", "inherited"
+    )
+    joined = counts.join(contexts, "context").join(suffixes, ["shorter_context", "token"])
+    return joined.drop("shorter_context").withColumn("share", F.col("n") / F.col("total"))
+
+
+def _states(followers: DataFrame, price: float, smoothing: float) -> DataFrame:
+    """``context, total`` of the contexts that pass the test, and their log10 ``escape`` factor.
 
     A context's followers that are not frequent form one class, which is shared out in the
     proportions that its suffix predicts. So every state's probabilities add up to 1.
     """
-    chances, shares, suffixes = root, tables[0].to_numpy() / max(n_tokens, 1), None
-    for shorter, table in zip(tables, tables[1:]):
-        contexts, tokens = np.divmod(table.index.to_numpy(), len(root))
-        if suffixes is None:
-            suffixes = tokens
-        else:
-            suffixes = shorter.index.get_indexer(suffixes[contexts] * len(root) + tokens)
-        by_context = partial(np.bincount, contexts, minlength=len(shorter))
-        counts, totals = table.to_numpy(), shorter.to_numpy()
-        expected, inherited = shares[suffixes], chances[suffixes]
-        shares, n_others = counts / totals[contexts], totals - by_context(counts)
-        others_expected, others_inherited = (
-            np.maximum(1 - by_context(listed), np.finfo(float).eps)
-            for listed in (expected, inherited)
-        )
-
-        evidence = by_context(counts * np.log(shares / expected))
-        evidence = evidence + n_others * np.log(np.maximum(n_others, 1) / totals / others_expected)
-        is_state = evidence > price * np.maximum(by_context(), 1)
-
-        own = (counts + smoothing * inherited) / (totals[contexts] + smoothing)
-        others = (n_others + smoothing * others_inherited) / (totals + smoothing)
-        chances = np.where(is_state[contexts], own, inherited)
-        escape = np.where(is_state, np.log10(others / others_inherited), 0)
-        yield Level(table.index, np.log10(chances / inherited), escape, int(is_state.sum()))
-
-
-def _score_chunk(
-    frequent_tokens: pd.Index,
-    frequent_scores: np.ndarray,
-    levels: Sequence[Level],
-    chunk: pa.RecordBatch,
-) -> dict:
+    n, total, n_others = F.col("n"), F.col("total"), F.col("n_others")
+    least = F.lit(float(np.finfo(float).eps))
+    contexts = followers.groupBy("context", "total").agg(
+        F.count("*").alias("n_listed"),
+        F.sum(n * F.log(F.col("share") / F.col("expected"))).alias("evidence"),
+        (total - F.sum(n)).alias("n_others"),
+        F.greatest(1 - F.sum("expected"), least).alias("others_expected"),
+        F.greatest(1 - F.sum("inherited"), least).alias("others_inherited"),
+    )
+    surprise = F.log(F.greatest(n_others, F.lit(1)) / total / F.col("others_expected"))
+    is_state = F.col("evidence") + n_others * surprise > price * F.col("n_listed")
+    escape = F.log10((n_others / F.col("others_inherited") + smoothing) / (total + smoothing))
+    return contexts.where(is_state).select("context", "total", escape.alias("escape"))
+
+
+def _smoothed(followers: DataFrame, states: DataFrame, smoothing: float) -> DataFrame:
+    """Each follower's ``chance``, and its ``gain`` if its context is a state.
+
+    A state charges its escape factor wherever it occurs, so a listed follower takes that back.
+    """
+    inherited = F.col("inherited")
+    own = (F.col("n") + smoothing * inherited) / (F.col("total") + smoothing)
+    chance = F.when(F.isnotnull("escape"), own).otherwise(inherited).alias("chance")
+    gain = (F.log10(own / inherited) - F.col("escape")).alias("gain")
+    rows = followers.join(states.drop("total"), "context", "left")
+    return rows.select("key", "context", "token", "suffix", "n", "share", chance, gain)
+
+
+def _merged(vocabulary: DataFrame, gains: Sequence[DataFrame]) -> DataFrame:
+    """One row for each sequence, with the sum of its gains as a follower and as a state."""
+    words = vocabulary.withColumns({"gain": F.lit(0.0), "is_word": F.lit(True)})
+    others = (table.withColumn("is_word", F.lit(False)) for table in gains)
+    by_key = reduce(lambda left, right: left.unionByName(right), others, words).groupBy("key")
+    return by_key.agg(
+        F.max("n").alias("n"), F.max("is_word").alias("is_word"), F.sum("gain").alias("gain")
+    )
+
+
+@dataclass(frozen=True)
+class _Shipped:
+    """The commonest sequences, and a filter that tells which others are worth a join."""
+
+    keys: pd.Index
+    is_word: np.ndarray
+    over_unseen: np.ndarray
+    gain: np.ndarray
+    others: KeyFilter
+
+    @classmethod
+    def of(cls, sequences: DataFrame) -> _Shipped:
+        """Each of the two gets half of the broadcast limit, which has no effect on the scores."""
+        room = settings.BROADCAST_BYTES.get(sequences.sparkSession) // 2
+        spectrum = sequences.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        too_many = np.cumsum(spectrum["count"].to_numpy()) > room // _SHIPPED_ENTRY_BYTES
+        is_common = F.col("n") > int(spectrum["n"].to_numpy()[too_many].max(initial=0))
+        common = sequences.where(is_common).select("key", "is_word", "over_unseen", "gain")
+        keys, *values = (column.to_numpy() for column in common.toArrow().columns)
+        return cls(pd.Index(keys), *values, KeyFilter.of(sequences.where(~is_common), room))
+
+
+def _score_chunk(shipped: _Shipped, max_length: int, chunk: pa.RecordBatch) -> dict:
     """The factors of nested states multiply up to the probability under the longest one."""
     tokens = _tokens(chunk)
-    steps = _walk(tokens.values, [frequent_tokens, *(level.keys for level in levels)])
-    numbers, contexts, _ = next(steps)
-    gains = np.zeros(len(numbers))
-    for level, (sequences, longer_contexts, _) in zip(levels, steps):
-        listed, escaped = sequences >= 0, (sequences < 0) & (contexts >= 0)
-        gains[listed] += level.gain[sequences[listed]]
-        gains[escaped] += level.escape[contexts[escaped]]
-        contexts = longer_contexts
-
-    frequent = Lists(numbers, tokens.bounds).where(numbers >= 0)
+    inside, _, keys = zip(*_walk(tokens.values, max_length))
+    inside = np.concatenate(inside)
+    rows, keys = np.tile(tokens.rows, max_length)[inside], signed(np.concatenate(keys)[inside])
+    places = shipped.keys.get_indexer(keys)
+    rare = np.flatnonzero((places < 0) & shipped.others.may_hold(keys))
+    rare = rare[np.argsort(rows[rare], kind="stable")]
+    n_rare = np.bincount(rows[rare], minlength=len(tokens))
+    by_row = partial(np.bincount, rows[places >= 0], minlength=len(tokens))
+    places = places[places >= 0]
     return {
         "doc_id": chunk["doc_id"],
         "n_tokens": tokens.sizes,
-        "n_frequent": frequent.sizes,
-        "frequent_score": np.bincount(frequent.rows, frequent_scores[frequent.values], len(tokens)),
-        "gain": np.add.reduceat(gains, tokens.bounds[:-1]),
-        "rare": tokens.where(numbers < 0).to_arrow(),
+        "n_known": by_row(shipped.is_word[places]).astype(np.int64),
+        "over_unseen": by_row(shipped.over_unseen[places]),
+        "gain": by_row(shipped.gain[places]),
+        "rare": Lists(keys[rare], bounds_of(n_rare)).to_arrow(),
     }
