@@ -43,6 +43,17 @@ def test_held_out_grades_are_predicted_in_order(trained):
         assert min(row.grade_probabilities) >= 0 and row.toxic == (row.grade > 0)
 
 
+def test_every_telling_term_of_a_large_abusive_vocabulary_gets_a_weight(spark):
+    # Made-up insults, each of which is all that some abusive documents say.
+    insults = [f"insult{number}" for number in range(1_200)]
+    texts = insults * 4 + ["calm"] * 12_000
+    labels = graded(spark, [(i, int(text != "calm")) for i, text in enumerate(texts)])
+    model = SeverityModel.fit(documents(spark, texts), labels)
+    rows = by_id(model.score(documents(spark, [*insults, "calm", ""])))
+    assert [rows[i].toxic for i in range(len(rows))] == [True] * len(insults) + [False] * 2
+    assert sorted(row.feature for row in model.terms.collect()) == list(range(len(insults)))
+
+
 def test_a_saved_model_scores_odd_rows(spark, trained, tmp_path):
     trained[0].save(spark, str(tmp_path))
     model = SeverityModel.load(spark, str(tmp_path))

@@ -23,7 +23,7 @@ from tonemill.llm.rows import labelled_sample
 from tonemill.llm.words import or_empty
 from tonemill.models.recipes import read_manifest, write_manifest
 from tonemill.operators.lexicon import Lexicon
-from tonemill.operators.ordering import top_k
+from tonemill.operators.ordering import with_position
 from tonemill.storage import Workspace, stage, write_table
 
 # The likelihood ratio that chance exceeds once in a hundred times, at one degree of freedom.
@@ -55,18 +55,17 @@ class SeverityModel:
         docs: DataFrame,
         graded: DataFrame,
         max_examples: int = 30_000,
-        max_terms: int = 1_000,
         penalty: float = 0.5,
     ) -> SeverityModel:
         """Learn from ``doc_id, grade``, where 0 is harmless and larger whole numbers are worse.
 
-        At most ``max_examples`` graded documents are drawn, and described by the ``max_terms``
-        terms most tied to abuse. ``penalty`` on the weights' sizes silences the needless ones.
+        At most ``max_examples`` graded documents are drawn, and described by every term that a
+        G-test ties to abuse. ``penalty`` on the weights' sizes silences the needless ones.
         """
         with Workspace(docs.sparkSession) as work:
             sample = labelled_sample(docs, graded, "grade", max_examples)
             sample = work.stage(sample.select("doc_id", "label", _terms("text").alias("terms")))
-            terms = stage(_telling_terms(sample, max_terms))
+            terms = stage(_telling_terms(sample))
             described = _with_features(sample, F.col("terms"), terms)
             examples = described.select("doc_id", "label", "features").toArrow().sort_by("doc_id")
         grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
@@ -173,7 +172,7 @@ def _with_features(df: DataFrame, words: Column, terms: DataFrame) -> DataFrame:
     return coded.withColumn("features", let(tally(F.array_compact("features")), valued))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
+def _telling_terms(sample: DataFrame) -> DataFrame:
     """``term, feature`` for the terms that abusive documents hold more often, by a G-test."""
     abusive = F.col("label") > 0
     total, total_abusive = sample.agg(F.count("*"), F.count_if(abusive)).first()
@@ -192,5 +191,5 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> DataFrame:
     )
     rated = holders.where((k >= 2) & (k > n * rate)).withColumn("evidence", evidence)
     significant = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = top_k(significant, max_terms, [F.desc("evidence"), "term"])
-    return best.select("term", (F.col("rank") - 1).alias("feature"))
+    numbered = with_position(significant, "feature", [F.desc("evidence"), "term"])
+    return numbered.select("term", F.col("feature").cast("int"))
