@@ -41,6 +41,28 @@ def test_items_of_every_size_are_found_in_documents_of_every_size(spark, block_b
     )
 
 
+def test_a_large_benchmark_with_hot_shingles_takes_one_scan(spark, large_scale_plans):
+    rng = random.Random(2)
+    template = random_words(rng, 12)
+    items = [" ".join(template + random_words(rng, size)) for size in range(12)] + ["one", " "]
+    texts = [f"before {item} after" for item in items[::3]] + ["one", "clean", None]
+    rows = [*enumerate(texts), (0, texts[0]), (None, items[5])]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, "documents", rows)
+    found = Decontamination(block_bytes=500).matches(
+        docs.mapInArrow(counted, docs.schema), frame(spark, "benchmark", enumerate(items))
+    )
+    expected = all_containments(dict(rows), dict(enumerate(items)))
+    assert Counter(found.collect()) == Counter(expected)
+    assert n_read.value == len(rows)
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     bits = Decontamination().signature_bits
     assert bits(5, 14) > bits(5, 8) > bits(7, 8)

@@ -10,23 +10,39 @@ costs no more than a short one. Exact containment verifies every candidate.
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import Lists, bounds_of, is_member, map_texts, ranges, shingle_sets
+from tonemill.llm.batches import (
+    Lists,
+    bounds_of,
+    is_member,
+    map_texts,
+    ranges,
+    shingle_sets,
+    signed,
+)
+from tonemill.llm.key_filter import KeyFilter
 from tonemill.operators.joins import fits_broadcast
-from tonemill.operators.ordering import with_total_before
+from tonemill.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tonemill.storage import Workspace, stage
 
 _MATCHES = "doc_id bigint, text_hash bigint, item_id bigint, containment double"
+_SETS = "size_class int, shingles array<bigint>, depths array<tinyint>"
+_ITEM_SETS = f"item_id bigint, n_bytes bigint, needed bigint, {_SETS}"
+_DOC_SETS = f"doc_id bigint, text_hash bigint, probes array<bigint>, {_SETS}"
+
+# A list has fewer than 2 ** 31 entries.
+_SIZE_CLASSES = 31
 
 # What an item takes in a block besides its text.
 _ITEM_OVERHEAD_BYTES = 32
@@ -39,8 +55,9 @@ class Decontamination:
     """Matches a document with each item of which it holds a share ``containment`` of the shingles.
 
     ``miss_chance`` bounds the probability that the signatures overlook a pair on the threshold.
-    Items have ``item_id, text``. They travel to the tasks in blocks of ``block_bytes`` of text,
-    plus one item at most, and the documents are scanned once per block without a shuffle.
+    Items have ``item_id, text``, and tasks compute their signatures. Up to ``block_bytes`` of text,
+    they travel to the documents as one index, without a shuffle. Beyond that, the signatures of
+    both sides are joined. Either way the search reads the documents once.
 
     A null or wordless text matches nothing. A text shorter than a shingle matches only the same
     word sequence. Texts of any length are searched whole. Repeated rows count once, items without
@@ -112,21 +129,99 @@ class Decontamination:
         texts = docs.select(
             F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text"
         )
-        with Workspace(spark) as work:
-            found = [
-                work.stage(map_texts(texts, _ItemIndex(self, block).search, _MATCHES))
-                for block in self._blocks(items)
-            ]
-            none = spark.createDataFrame([], _MATCHES).limit(0)
-            return stage(reduce(DataFrame.union, found, none).distinct())
-
-    def _blocks(self, items: DataFrame) -> Iterator[pa.Table]:
         usable = items.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
-        size = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
-        placed = with_total_before(usable, "offset", size, ["item_id", "text"])
-        block = F.floor(F.col("offset") / self.block_bytes)
-        for (number,) in sorted(placed.select(block).distinct().collect()):
-            yield placed.where(block == number).select("item_id", "text").toArrow()
+        with Workspace(spark) as work:
+            item_sets = map_texts(usable, self._item_sets, _ITEM_SETS).where(F.size("shingles") > 0)
+            item_sets = work.stage(item_sets.withColumn("item", F.monotonically_increasing_id()))
+            n_bytes = item_sets.agg(F.sum(F.col("n_bytes") + _ITEM_OVERHEAD_BYTES)).first()[0]
+            if n_bytes is None:
+                found = spark.createDataFrame([], _MATCHES).limit(0)
+            elif n_bytes <= self.block_bytes:
+                index = _ItemIndex(self, item_sets.toArrow())
+                found = work.stage(map_texts(texts, index.search, _MATCHES))
+            else:
+                found = work.stage(self._joined(texts, item_sets, work))
+            return stage(found.distinct())
+
+    def _item_sets(self, chunk: pa.RecordBatch) -> dict:
+        sets = shingle_sets(chunk["text"], self.shingle_words)
+        depths = _bits_to_lead_a_bin(sets, np.arange(len(sets.values)), sets.rows)
+        return {
+            "item_id": chunk["item_id"],
+            "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
+            "needed": self.needed(sets.sizes),
+            "size_class": _size_class(sets.sizes),
+            "shingles": sets.to_arrow(),
+            "depths": Lists(depths.astype(np.int8), sets.bounds).to_arrow(),
+        }
+
+    def _doc_sets(self, posted: KeyFilter, chunk: pa.RecordBatch) -> dict:
+        """``probes`` are the shingles that some item may hold, and ``depths`` belong to them."""
+        sets = shingle_sets(chunk["text"], self.shingle_words)
+        may_hold = posted.may_hold(signed(sets.values))
+        probes = sets.where(may_hold)
+        depths = _bits_to_lead_a_bin(sets, np.flatnonzero(may_hold), probes.rows)
+        return {
+            "doc_id": chunk["doc_id"],
+            "text_hash": chunk["text_hash"],
+            "probes": probes.to_arrow(),
+            "size_class": _size_class(sets.sizes),
+            "shingles": sets.to_arrow(),
+            "depths": Lists(depths.astype(np.int8), probes.bounds).to_arrow(),
+        }
+
+    def _joined(self, texts: DataFrame, item_sets: DataFrame, work: Workspace) -> DataFrame:
+        """The matches that an index of all items would give, without gathering the items."""
+        posts = _signature_rows(item_sets, "item", "shingles")
+        posted = KeyFilter.of(posts, BROADCAST_BYTES.get(texts.sparkSession) // 2)
+        doc_sets = map_texts(texts, partial(self._doc_sets, posted), _DOC_SETS)
+        doc_sets = doc_sets.where(F.size("probes") > 0)
+        doc_sets = work.stage(doc_sets.withColumn("doc", F.monotonically_increasing_id()))
+
+        classes = range(_SIZE_CLASSES)
+        lengths = json.dumps([[self.signature_bits(i, d) for d in classes] for i in classes])
+        bits = F.from_json(F.lit(lengths), "array<array<int>>")
+        bits = bits[F.col("item_class")][F.col("doc_class")]
+        pairs = _sharing_a_key(_signature_rows(doc_sets, "doc", "probes"), posts, work)
+        pairs = pairs.where(F.greatest("doc_depth", "item_depth") <= bits)
+        candidates = work.stage(pairs.select("doc", "item").distinct())
+
+        wanted = item_sets.select("item", "item_id", "needed", F.col("shingles").alias("wanted"))
+        rows = candidates.join(wanted, "item").join(doc_sets, "doc")
+        rows = rows.withColumn("held", F.size(F.array_intersect("shingles", "wanted")))
+        share = (F.col("held") / F.size("wanted")).alias("containment")
+        verified = rows.where(F.col("held") >= F.col("needed"))
+        return verified.select("doc_id", "text_hash", "item_id", share)
+
+
+def _signature_rows(sets: DataFrame, side: str, keys: str) -> DataFrame:
+    """For each hash: its set's number and size class, its ``key`` and its depth."""
+    entries = F.inline(F.arrays_zip(keys, "depths")).alias("key", f"{side}_depth")
+    return sets.select(side, F.col("size_class").alias(f"{side}_class"), entries)
+
+
+def _sharing_a_key(probes: DataFrame, posts: DataFrame, work: Workspace) -> DataFrame:
+    """Join on ``key``. A key that makes too many pairs for one task is salted on both sides."""
+    pairs_per_task = HOT_KEY_ROWS.get(probes.sparkSession)
+    sizes = probes.groupBy("key").agg(F.count("*").alias("n_docs"))
+    sizes = sizes.join(posts.groupBy("key").agg(F.count("*").alias("n_items")), "key")
+    shares = F.ceil(F.col("n_docs") / pairs_per_task * F.col("n_items"))
+    doc_shares = F.least("n_docs", shares)
+    hot = sizes.where(shares > 1).select(
+        "key", doc_shares.alias("doc_shares"), F.ceil(shares / doc_shares).alias("item_shares")
+    )
+    hot = work.stage(hot)
+    hot = F.broadcast(hot) if fits_broadcast(hot) else hot
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.join(hot, "key", "left").fillna(1, ["doc_shares", "item_shares"])
+        dealt = F.pmod(F.xxhash64(own), F.col(f"{own}_shares")).alias(f"{own}_salt")
+        repeated = F.explode(F.sequence(F.lit(0), F.col(f"{other}_shares") - 1))
+        rows = rows.select("*", dealt, repeated.alias(f"{other}_salt"))
+        return rows.drop("doc_shares", "item_shares")
+
+    probes, posts = salted(probes, "doc", "item"), salted(posts, "item", "doc")
+    return probes.join(posts, ["key", "doc_salt", "item_salt"])
 
 
 def _identity(text_hash: Column) -> Column:
@@ -140,11 +235,12 @@ class _ItemIndex:
     def __init__(self, settings: Decontamination, items: pa.Table):
         self._settings = settings
         self._ids = items["item_id"].to_numpy()
-        self._sets = shingle_sets(items["text"].combine_chunks(), settings.shingle_words)
+        shingles = pc.list_flatten(items["shingles"]).to_numpy().view(np.uint64)
+        self._sets = Lists(shingles, bounds_of(pc.list_value_length(items["shingles"]).to_numpy()))
         self._sizes = self._sets.sizes
         owners = self._sets.rows
         classes = _size_class(self._sizes)[owners]
-        depths = _bits_to_lead_a_bin(self._sets, np.arange(len(owners)), owners)
+        depths = pc.list_flatten(items["depths"]).to_numpy()
         order = np.argsort(self._sets.values, kind="stable")
         self._postings = {}
         for item_class in np.unique(classes).tolist():
