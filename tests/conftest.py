@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from tests import samples
@@ -69,3 +71,19 @@ def large_scale_plans(spark):
     }
     with session_settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def new_shuffle_bytes(spark, monkeypatch):
+    """Measures the shuffle files that the test has made and not freed. Freeing is waited for."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        for folder in manager.localDirsString():
+            for file in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    yield file, file.stat().st_size
+
+    before, free = dict(sizes()), RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda rows: free(rows, blocking=True))
+    return lambda: sum(size for file, size in sizes() if file not in before)
